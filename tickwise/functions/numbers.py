@@ -13,7 +13,9 @@ from tickwise.functions.timecols import floor_div
 
 
 def to_double(text: Column) -> Column:
-    return text.try_cast("double")
+    """Number text as a double; NULL when not a finite number (``NaN`` text included)."""
+    d = text.try_cast("double")
+    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 def to_int_truncated(text: Column) -> Column:
