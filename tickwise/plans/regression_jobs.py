@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.timecols import calendar_day
 from tickwise.operators import bars as B
 from tickwise.operators import regression as R
-from tickwise.plans.bar_jobs import bar_returns, day_pairs
+from tickwise.plans.bar_jobs import bar_returns, day_pairs, merged_bars
 
 PAIR_KEYS = ("ticker",)
 
@@ -84,20 +85,21 @@ def daily_grids(returns: DataFrame, minutes: int = 15) -> DataFrame:
     return B.densify(means, minutes, keys=("ticker", "day"), value_cols=("close", "ret"))
 
 
-def consecutive_dates(returns: DataFrame) -> DataFrame:
-    """Consecutive pairs (feature_day, target_day) of the distinct dates in the table.
+def consecutive_dates(bars: DataFrame) -> DataFrame:
+    """Consecutive pairs (feature_day, target_day) of the distinct dates in the bar table.
 
     The distinct-date table is bounded by the calendar, so ordering it in one
     window is cheap whatever the data volume.
     """
-    dates = returns.select(F.col("_day").alias("target_day")).distinct()
+    dates = bars.select(calendar_day(bars, "ts").alias("target_day")).distinct()
     w = Window.orderBy("target_day")
     return dates.withColumn("feature_day", F.lag("target_day").over(w)).filter(F.col("feature_day").isNotNull())
 
 
-def all_day_pairs(returns: DataFrame, minutes: int = 15) -> DataFrame:
+def all_day_pairs(bars: DataFrame, returns: DataFrame, minutes: int = 15) -> DataFrame:
+    """Feature-day mean returns paired by position with next-date mean closes, per ticker."""
     grids = daily_grids(returns, minutes)
-    dates = consecutive_dates(returns)
+    dates = consecutive_dates(bars)
     feats = grids.select("ticker", F.col("day").alias("feature_day"), "pos", F.col("ret").alias("x"))
     targs = grids.select("ticker", F.col("day").alias("target_day"), "pos", F.col("close").alias("y"))
     return feats.join(F.broadcast(dates), "feature_day").join(targs, ["ticker", "target_day", "pos"])
@@ -105,7 +107,8 @@ def all_day_pairs(returns: DataFrame, minutes: int = 15) -> DataFrame:
 
 def next_day_regression_all_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-day regression for every ticker and every pair of consecutive trading dates."""
-    pairs = all_day_pairs(bar_returns(spark, data_dir))
+    bars = merged_bars(spark, data_dir)
+    pairs = all_day_pairs(bars, B.simple_returns(bars))
     return R.ols_fit(pairs, keys=("ticker", "feature_day", "target_day")) \
         .select("ticker", "feature_day", "target_day", "n", "slope", "intercept", "r2")
 
@@ -116,9 +119,10 @@ def forecast_next_day_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     The line fitted on (d1, d2) is applied to day d2's return grid; the
     prediction is for the trading date after d2, bucket by position.
     """
-    returns = bar_returns(spark, data_dir)
+    bars = merged_bars(spark, data_dir)
+    returns = B.simple_returns(bars)
     grids = daily_grids(returns)
-    pairs = all_day_pairs(returns)
+    pairs = all_day_pairs(bars, returns)
     fits = R.ols_fit(pairs, keys=("ticker", "feature_day", "target_day")).filter(F.col("slope").isNotNull())
     g = grids.select("ticker", F.col("day").alias("target_day"), "pos", "bucket", "ret")
     return (g.join(fits.select("ticker", "target_day", "slope", "intercept"), ["ticker", "target_day"])
