@@ -312,3 +312,33 @@ APPROX_DISTINCT_TICKERS_PER_DAY_SQL = f"""
 SELECT CAST(date_time AS DATE) AS day, count(*) AS trades, count(DISTINCT ticker) AS tickers
 FROM ({DECODED_TRADES_SQL}) WHERE date_time IS NOT NULL GROUP BY ALL
 """
+
+# Batch rebuild of one date's index documents.
+BACKFILL_INDEX_FOR_DATE_SQL = f"""
+SELECT ticker, price, exchange_id, trade_size, date_time FROM ({RUN_DATE_TRADES_SQL})
+"""
+
+# Documents the stream delivers for a run date equal to the session's current date.
+INGEST_TRADES_TO_INDEX_SQL = f"""
+SELECT ticker, price, exchange_id, trade_size, date_time FROM ({DECODE_TRADES_SQL})
+WHERE CAST(date_time AS DATE) = current_date
+"""
+
+# Minute bars over the trades that arrived at most 10 minutes after their trade time.
+STREAM_MINUTE_BARS_SQL = TRADE_MINUTE_BARS_SQL.replace(
+    "WHERE date_time IS NOT NULL AND price IS NOT NULL",
+    "WHERE date_time IS NOT NULL AND price IS NOT NULL"
+    " AND epoch_us(\"timestamp\") - epoch_us(date_time) <= 600000000")
+
+STREAM_LATEST_TRADE_PER_TICKER_SQL = f"""
+WITH t AS (SELECT * FROM ({DECODED_TRADES_SQL}) WHERE date_time IS NOT NULL AND price IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date_time DESC, partition DESC, "offset" DESC) AS rn,
+             count(*) OVER (PARTITION BY ticker) AS trades FROM t)
+SELECT ticker, price, trade_size, exchange_id, date_time, trades FROM r WHERE rn = 1
+"""
+
+STREAM_RUN_DATE_TICKER_COUNTS_SQL = f"""
+SELECT ticker, count(*) AS trades, sum(trade_size) AS volume, sum(price * trade_size) AS notional,
+       min(date_time) AS first_trade, max(date_time) AS last_trade
+FROM ({RUN_DATE_TRADES_SQL}) GROUP BY ticker
+"""
