@@ -42,10 +42,11 @@ def merge_fetches(bars: DataFrame) -> DataFrame:
     as merging them all at once, and re-merging a fetch changes nothing.  It is
     a plain aggregation, so Spark combines map-side before the shuffle.
     """
-    winner = F.max_by(F.struct(*BAR_VALUES, "fetched_at"), F.col("fetched_at"))
-    return (bars.groupBy(KEY, TS).agg(winner.alias("_w"))
-            .select(KEY, TS, *[F.col(f"_w.{c}").alias(c) for c in BAR_VALUES],
-                    F.col("_w.fetched_at").alias("fetched_at")))
+    # Rows sharing (ticker, ts, fetched_at) are identical copies, so taking each
+    # column at the latest fetched_at separately picks one consistent row, and
+    # the fixed-width buffers keep this a hash aggregation.
+    latest = [F.max_by(c, "fetched_at").alias(c) for c in BAR_VALUES]
+    return bars.groupBy(KEY, TS).agg(*latest, F.max("fetched_at").alias("fetched_at"))
 
 
 def _nan_to_null(c: Column) -> Column:
@@ -69,8 +70,9 @@ def with_previous_close(bars: DataFrame, order: str = "asc") -> DataFrame:
     b = (b.withColumn("_rn", F.row_number().over(in_day))
           .withColumn("_lag", F.lag("close").over(in_day)))
     # One row per ticker-day: bar count and close of the day's last bar in this order.
-    last_close = F.max_by("close", TS) if asc else F.min_by("close", TS)
-    days = b.groupBy(KEY, "_day").agg(F.count(F.lit(1)).alias("_n"), last_close.alias("_last"))
+    # Built from the window's output, which is already partitioned by (ticker, day),
+    # so it shares the window's shuffle instead of re-reading the bars.
+    days = b.groupBy(KEY, "_day").agg(F.max("_rn").alias("_n"), F.max_by("close", "_rn").alias("_last"))
     day_order = F.col("_day").asc() if asc else F.col("_day").desc()
     across = Window.partitionBy(KEY).orderBy(day_order)
     days = (days.withColumn("_prev_day_close", F.lag("_last").over(across))
@@ -135,19 +137,26 @@ def densify(means: DataFrame, minutes: int = 15, keys=(KEY,), value_cols=("close
 
     Emits ``pos`` (0-based in bucket order), ``observed`` (false for filled
     buckets) and the value columns with NULL replaced by ``fill``.  The grid is
-    generated per group with ``posexplode(sequence(...))``, so positions need no
-    window; the grid is not padded beyond the observed span.
+    not padded beyond the observed span.
+
+    One aggregation per group gathers the span and a bucket -> values map; the
+    grid is then generated with ``posexplode(sequence(...))`` and looked up in
+    the map, so there is no join back to the means and positions need no
+    window.  A group's map holds only its observed buckets, which the calendar
+    bounds (at most 96 per day for 15-minute buckets).
     """
     keys = list(keys)
-    span = means.groupBy(*keys).agg(F.min("bucket").alias("_lo"), F.max("bucket").alias("_hi"))
-    grid = span.select(*keys, F.posexplode(F.sequence("_lo", "_hi", interval_minutes(minutes)))
-                       .alias("pos", "bucket"))
-    obs = means.select(*keys, "bucket", *value_cols).withColumn("_obs", F.lit(True))
-    out = grid.join(obs, keys + ["bucket"], "left")
-    vals = [F.coalesce(F.col(c), F.lit(fill)).alias(c) if fill is not None else F.col(c)
-            for c in value_cols]
-    return out.select(*keys, "bucket", F.col("pos").cast("int").alias("pos"),
-                      F.coalesce("_obs", F.lit(False)).alias("observed"), *vals)
+    vals = F.struct(*[F.col(c) for c in value_cols])
+    per_group = means.groupBy(*keys).agg(
+        F.min("bucket").alias("_lo"), F.max("bucket").alias("_hi"),
+        F.map_from_entries(F.collect_list(F.struct("bucket", vals))).alias("_obs"))
+    grid = per_group.select(*keys, "_obs", F.posexplode(F.sequence("_lo", "_hi", interval_minutes(minutes)))
+                            .alias("pos", "bucket"))
+    hit = F.element_at(F.col("_obs"), F.col("bucket"))
+    out_vals = [(F.coalesce(hit.getField(c), F.lit(fill)) if fill is not None else hit.getField(c)).alias(c)
+                for c in value_cols]
+    return grid.select(*keys, "bucket", F.col("pos").cast("int").alias("pos"), hit.isNotNull().alias("observed"),
+                       *out_vals)
 
 
 def pair_by_position(features: DataFrame, targets: DataFrame, x: str = "ret", y: str = "close",
@@ -179,6 +188,37 @@ def pair_by_position(features: DataFrame, targets: DataFrame, x: str = "ret", y:
     return pairs.unionByName(failing)
 
 
+def pair_sides(grid: DataFrame, x: str = "ret", y: str = "close", keys=(KEY,), side: str = "side",
+               feature: str = "f", target: str = "t", on_mismatch: str = "truncate") -> DataFrame:
+    """Pair the feature and target rows of one grid by position, without a join.
+
+    ``grid`` holds both sides, told apart by ``side``; one aggregation per
+    (keys, pos) takes x from the feature row and y from the target row, and
+    keeps positions present on both sides.  Same result as
+    :func:`pair_by_position` on the two sides, with one pass over the grid.
+    """
+    keys = list(keys)
+    is_f, is_t = F.col(side) == feature, F.col(side) == target
+    pairs = grid.groupBy(*keys, "pos").agg(
+        F.max(F.when(is_f, F.col(x))).alias("x"), F.max(F.when(is_t, F.col(y))).alias("y"),
+        F.max(is_f.cast("int")).alias("_f"), F.max(is_t.cast("int")).alias("_t"))
+    if on_mismatch == "error":
+        lengths = pairs.groupBy(*keys).agg(F.sum("_f").alias("_nf"), F.sum("_t").alias("_nt"))
+        bad = (lengths.filter((F.col("_nf") > 0) & (F.col("_nt") > 0) & (F.col("_nf") != F.col("_nt")))
+               .agg(F.count(F.lit(1)).alias("_bad"),
+                    F.array_join(F.sort_array(F.collect_list(F.concat_ws("/", *keys))), ", ").alias("_names"))
+               .filter(F.col("_bad") > 0))
+        message = F.concat(F.lit("feature and target sides differ in length for: "), F.col("_names"))
+        failing = bad.select(*[F.lit(None).cast(grid.schema[k].dataType).alias(k) for k in keys],
+                             F.lit(None).cast("int").alias("pos"), F.raise_error(message).cast("double").alias("x"),
+                             F.lit(None).cast("double").alias("y"))
+        both = pairs.filter((F.col("_f") == 1) & (F.col("_t") == 1)).select(*keys, "pos", "x", "y")
+        return both.unionByName(failing)
+    if on_mismatch != "truncate":
+        raise ValueError("on_mismatch must be 'truncate' or 'error'")
+    return pairs.filter((F.col("_f") == 1) & (F.col("_t") == 1)).select(*keys, "pos", "x", "y")
+
+
 def ohlcv(trades: DataFrame, bucket: Column, price: str = "price", size: str = "trade_size",
           order_cols=("date_time", "partition", "offset"), keys=(KEY,)) -> DataFrame:
     """OHLCV bars per key and bucket from trades.

@@ -127,10 +127,21 @@ def bar_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_pairs(returns: DataFrame, feature_day: int = 19, target_day: int = 20,
               on_mismatch: str = "truncate", minutes: int = 15) -> DataFrame:
-    """Feature-day mean returns paired by bucket position with target-day mean closes."""
-    feats = day_grid(returns, feature_day, minutes, value_cols=("ret",))
-    targs = day_grid(returns, target_day, minutes, value_cols=("close",))
-    return B.pair_by_position(feats, targs, x="ret", y="close", on_mismatch=on_mismatch)
+    """Feature-day mean returns paired by bucket position with target-day mean closes.
+
+    Both days run through one pipeline -- one day filter, one resample, one
+    grid keyed by (ticker, side) and one pairing aggregation -- so the bars are
+    read and shuffled once.
+    """
+    if feature_day == target_day:
+        grid = day_grid(returns, feature_day, minutes, value_cols=("close", "ret"))
+        return B.pair_by_position(grid, grid, x="ret", y="close", on_mismatch=on_mismatch)
+    days = returns.filter(F.dayofmonth("_day").isin(int(feature_day), int(target_day)))
+    means = B.resample_mean(days, minutes, ("close", "ret"))
+    side = F.when(F.dayofmonth(F.to_date("bucket") if dict(means.dtypes)["bucket"] == "timestamp_ntz"
+                               else F.col("bucket").cast("date")) == int(feature_day), "f").otherwise("t")
+    grid = B.densify(means.withColumn("side", side), minutes, keys=("ticker", "side"), value_cols=("close", "ret"))
+    return B.pair_sides(grid, x="ret", y="close", on_mismatch=on_mismatch)
 
 
 def pair_days_by_position(spark: SparkSession, data_dir: str, on_mismatch: str = "truncate",

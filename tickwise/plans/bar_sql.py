@@ -125,17 +125,21 @@ SELECT ticker, day, CAST((epoch(hi) - epoch(lo)) / 900 + 1 AS BIGINT) AS buckets
 FROM g
 """
 
-# Every ticker and consecutive pair of table dates: grids per date, paired by position.
-ALL_DAY_PAIRS_SQL = f"""
+# Per ticker and date: zero-filled 15-minute grid of mean close and return.
+DAILY_GRIDS_SQL = f"""
 WITH means AS (
   SELECT ticker, CAST(ts AS DATE) AS day, time_bucket(INTERVAL 15 MINUTE, ts) AS bucket, {_mean('close')}, {_mean('ret')}
   FROM ({BAR_RETURNS_SQL}) GROUP BY ALL),
 span AS (SELECT ticker, day, min(bucket) AS lo, max(bucket) AS hi FROM means GROUP BY ticker, day),
-grid AS (SELECT ticker, day, unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS bucket FROM span),
-grids AS (
-  SELECT g.ticker, g.day, g.bucket, row_number() OVER (PARTITION BY g.ticker, g.day ORDER BY g.bucket) - 1 AS pos,
-         coalesce(m.close, 0) AS close, coalesce(m.ret, 0) AS ret
-  FROM grid g LEFT JOIN means m ON g.ticker = m.ticker AND g.bucket = m.bucket),
+grid AS (SELECT ticker, day, unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS bucket FROM span)
+SELECT g.ticker, g.day, g.bucket, row_number() OVER (PARTITION BY g.ticker, g.day ORDER BY g.bucket) - 1 AS pos,
+       coalesce(m.close, 0) AS close, coalesce(m.ret, 0) AS ret
+FROM grid g LEFT JOIN means m ON g.ticker = m.ticker AND g.bucket = m.bucket
+"""
+
+# Every ticker and consecutive pair of table dates: grids per date, paired by position.
+ALL_DAY_PAIRS_SQL = f"""
+WITH grids AS ({DAILY_GRIDS_SQL}),
 dates AS (SELECT d AS target_day, lag(d) OVER (ORDER BY d) AS feature_day
           FROM (SELECT DISTINCT CAST(date AS DATE) AS d FROM vendor_bars))
 SELECT f.ticker, d.feature_day, d.target_day, f.pos, f.ret AS x, t.close AS y
@@ -153,3 +157,10 @@ SELECT ticker, feature_day, target_day, n, slope, my - slope * mx AS intercept,
        CASE WHEN syy > 0 THEN 1 - greatest(syy - slope * sxy, 0) / syy END AS r2
 FROM f
 """
+
+FORECAST_NEXT_DAY_CLOSES_SQL = f"""
+SELECT g.ticker, g.day AS fitted_on, g.pos, g.bucket, g.ret, f.intercept + f.slope * g.ret AS predicted_close
+FROM ({DAILY_GRIDS_SQL}) g JOIN ({NEXT_DAY_REGRESSION_ALL_DAY_PAIRS_SQL}) f
+  ON f.ticker = g.ticker AND f.target_day = g.day
+WHERE f.slope IS NOT NULL
+"""

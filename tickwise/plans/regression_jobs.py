@@ -15,6 +15,7 @@ from tickwise.functions.timecols import calendar_day
 from tickwise.operators import bars as B
 from tickwise.operators import regression as R
 from tickwise.plans.bar_jobs import bar_returns, day_pairs, merged_bars
+from tickwise.sources.storage import cut_lineage
 
 PAIR_KEYS = ("ticker",)
 
@@ -31,7 +32,7 @@ def next_day_close_regression(spark: SparkSession, data_dir: str, feature_day: i
 
 def ols_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample fitted values and residuals for every ticker with a slope."""
-    pairs = next_day_pairs(spark, data_dir)
+    pairs = cut_lineage(next_day_pairs(spark, data_dir))
     return R.ols_fitted(pairs, R.ols_fit(pairs))
 
 
@@ -47,7 +48,7 @@ def ols_coefficients(spark: SparkSession, data_dir: str, alpha: float = 0.05) ->
 
 def ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residual diagnostics per ticker: Durbin-Watson, normality tests, condition number."""
-    pairs = next_day_pairs(spark, data_dir)
+    pairs = cut_lineage(next_day_pairs(spark, data_dir))
     fitted = R.ols_fitted(pairs, R.ols_fit(pairs))
     return R.ols_diagnostics(fitted, R.ols_moments(pairs))
 
@@ -74,7 +75,7 @@ def regression_report(pairs: DataFrame, alpha: float = 0.05) -> DataFrame:
 
 def next_day_regression_report(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """The full statistical report of the next-day regression, one row per ticker."""
-    return regression_report(next_day_pairs(spark, data_dir), alpha)
+    return regression_report(cut_lineage(next_day_pairs(spark, data_dir)), alpha)
 
 
 def daily_grids(returns: DataFrame, minutes: int = 15) -> DataFrame:
@@ -98,11 +99,32 @@ def consecutive_dates(bars: DataFrame) -> DataFrame:
 
 def all_day_pairs(bars: DataFrame, returns: DataFrame, minutes: int = 15) -> DataFrame:
     """Feature-day mean returns paired by position with next-date mean closes, per ticker."""
-    grids = daily_grids(returns, minutes)
+    return all_day_pairs_from_grids(bars, daily_grids(returns, minutes))
+
+
+def all_day_pairs_from_grids(bars: DataFrame, grids: DataFrame) -> DataFrame:
+    """Pair each date's grid with the next date's, from precomputed daily grids.
+
+    Each date's grid row plays two roles -- feature of the pair starting on its
+    date and target of the pair ending on it -- so one aggregation over
+    (ticker, target_day, pos) pairs every consecutive date pair without a join
+    between grids.
+    """
     dates = consecutive_dates(bars)
-    feats = grids.select("ticker", F.col("day").alias("feature_day"), "pos", F.col("ret").alias("x"))
-    targs = grids.select("ticker", F.col("day").alias("target_day"), "pos", F.col("close").alias("y"))
-    return feats.join(F.broadcast(dates), "feature_day").join(targs, ["ticker", "target_day", "pos"])
+    roles = dates.select(F.col("feature_day").alias("day"), F.col("target_day").alias("_next"),
+                         F.lit(None).cast("date").alias("_prev")).unionByName(
+        dates.select(F.col("target_day").alias("day"), F.lit(None).cast("date").alias("_next"),
+                     F.col("feature_day").alias("_prev")))
+    roles = roles.groupBy("day").agg(F.max("_next").alias("_next"), F.max("_prev").alias("_prev"))
+    g = grids.join(F.broadcast(roles), "day")
+    as_roles = F.array(
+        F.struct(F.col("day").alias("feature_day"), F.col("_next").alias("target_day"),
+                 F.lit("f").alias("side"), F.col("ret").alias("ret"), F.col("close").alias("close")),
+        F.struct(F.col("_prev").alias("feature_day"), F.col("day").alias("target_day"),
+                 F.lit("t").alias("side"), F.col("ret").alias("ret"), F.col("close").alias("close")))
+    exploded = g.select("ticker", "pos", F.inline(as_roles)) \
+        .filter(F.col("feature_day").isNotNull() & F.col("target_day").isNotNull())
+    return B.pair_sides(exploded, x="ret", y="close", keys=("ticker", "feature_day", "target_day"))
 
 
 def next_day_regression_all_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +143,8 @@ def forecast_next_day_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bars = merged_bars(spark, data_dir)
     returns = B.simple_returns(bars)
-    grids = daily_grids(returns)
-    pairs = all_day_pairs(bars, returns)
+    grids = cut_lineage(daily_grids(returns))
+    pairs = all_day_pairs_from_grids(bars, grids)
     fits = R.ols_fit(pairs, keys=("ticker", "feature_day", "target_day")).filter(F.col("slope").isNotNull())
     g = grids.select("ticker", F.col("day").alias("target_day"), "pos", "bucket", "ret")
     return (g.join(fits.select("ticker", "target_day", "slope", "intercept"), ["ticker", "target_day"])

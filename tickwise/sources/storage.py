@@ -32,3 +32,14 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of ``job`` under the checkpoint root (not created here)."""
     run = run_id or uuid.uuid4().hex
     return f"{checkpoint_root(spark).rstrip('/')}/tickwise/{job}/{run}"
+
+
+def cut_lineage(df):
+    """Materialize a small intermediate result once, in the shared checkpoint folder.
+
+    Jobs that read one derived table several times (for example the regression
+    pairs behind a full report) use this so the bars are processed once.  It is
+    a reliable checkpoint, so a lost executor does not force recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -3,15 +3,23 @@
 A trade's identity is (ticker, exchange_id, trade_id, date_time), NULLs
 comparing equal.  A record is dropped when an earlier record with the same
 identity (by arrival time, then partition, then offset) arrived at most
-``horizon`` before it.  State per identity is the arrival of its latest
-record; it expires once the arrival watermark has moved ``horizon`` past it,
-so state stays bounded by the trades of one horizon.
+``horizon`` before it.  Equivalently, a record is emitted when the previous
+copy of its identity arrived more than ``horizon`` earlier, or there is none.
+
+Identities are spread over ``buckets`` hash buckets.  Each bucket's state
+holds the arrival of the latest record of every identity seen within the
+horizon; entries older than the arrival watermark minus the horizon can no
+longer decide anything and are pruned, so state stays bounded by one
+horizon of trades.  Within a bucket the rule is evaluated with vectorised
+pandas operations, so the Python cost is per bucket and micro-batch, not per
+trade.
 """
 
 from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,47 +31,85 @@ from tickwise.sources.tables import TRADE_TOPIC
 from tickwise.sources.topic import landed_stream_source
 from tickwise.streaming.common import decoded_stream, run_available
 
+OUTPUT_COLUMNS = ["partition", "offset", "ticker", "exchange_id", "trade_id", "date_time", "price", "trade_size"]
 OUTPUT = ("partition int, offset bigint, ticker string, exchange_id int, trade_id string, "
           "date_time timestamp, price double, trade_size int")
-STATE = "last_us long"
+STATE = "ids array<string>, last_us array<bigint>"
 IDENTITY = ["ticker", "exchange_id", "trade_id", "date_time"]
+DEFAULT_BUCKETS = 1024
+
+
+def first_copies(pdf: pd.DataFrame, previous: dict, horizon_us: int) -> tuple[np.ndarray, pd.Series]:
+    """Which rows to emit, and the latest arrival per identity.
+
+    ``pdf`` has ``_id`` (identity text), ``_us`` (arrival, microseconds),
+    ``partition`` and ``offset``; ``previous`` maps identities to the arrival of
+    their latest earlier record.
+    """
+    pdf = pdf.sort_values(["_id", "_us", "partition", "offset"], kind="mergesort")
+    prev = pdf.groupby("_id", sort=False)["_us"].shift(1)
+    first = prev.isna()
+    if previous:
+        prev = prev.where(~first, pdf["_id"].map(previous))
+    emit = (prev.isna() | (pdf["_us"] - prev > horizon_us)).to_numpy()
+    latest = pdf.groupby("_id", sort=False)["_us"].max()
+    return pdf.index.to_numpy()[emit], latest
 
 
-def _emitter(horizon_us: int):
-    def emit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _bucket_fn(horizon_us: int):
+    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["_us", "partition", "offset"], kind="mergesort")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for us in pdf["_us"].tolist():
-            keep.append(last is None or us - last > horizon_us)
-            last = us
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int(last // 1000 + horizon_us // 1000 + 1))
-        out = pdf[keep]
+        pdf = pd.concat([b for b in batches if len(b)], ignore_index=True)
+        previous = {}
+        if state.exists:
+            ids, last = state.get
+            previous = dict(zip(ids, last))
+        if len(pdf) == 0:
+            return
+        keep_index, latest = first_copies(pdf, previous, horizon_us)
+        merged = dict(previous)
+        for ident, us in latest.items():
+            us = int(us)
+            if merged.get(ident, -1) < us:
+                merged[ident] = us
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        merged = {k: v for k, v in merged.items() if v >= watermark_us - horizon_us}
+        if merged:
+            state.update((list(merged.keys()), [int(v) for v in merged.values()]))
+            state.setTimeoutTimestamp(int(max(merged.values()) // 1000 + horizon_us // 1000 + 1))
+        else:
+            state.remove()
+        out = pdf.loc[keep_index, OUTPUT_COLUMNS]
         if len(out):
-            yield out[["partition", "offset", "ticker", "exchange_id", "trade_id", "date_time", "price",
-                       "trade_size"]]
-    return emit
+            yield out
+    return run
+
 
+def dedupe_by_identity(trades: DataFrame, horizon_minutes: float = 10, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Streaming identity dedupe; ``trades`` carries arrival ``timestamp`` and ``trade_id``.
 
-def dedupe_by_identity(trades: DataFrame, horizon_minutes: float = 10) -> DataFrame:
-    """Streaming identity dedupe; ``trades`` carries arrival ``timestamp`` and ``trade_id``."""
+    ``trades`` must carry a watermark on ``timestamp`` (arrival).
+    """
     horizon_us = int(horizon_minutes * 60 * MICROS_PER_SECOND)
-    t = trades.filter(F.col("date_time").isNotNull()).withColumn("_us", F.unix_micros("timestamp"))
-    return t.groupBy(*IDENTITY).applyInPandasWithState(
-        _emitter(horizon_us), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    ident = F.to_json(F.struct(*IDENTITY))
+    t = (trades.filter(F.col("date_time").isNotNull())
+         .withColumn("_id", ident)
+         .withColumn("_us", F.unix_micros("timestamp"))
+         .withColumn("_bucket", F.pmod(F.xxhash64("_id"), F.lit(int(buckets))))
+         .select("_bucket", "_id", "_us", "timestamp", *OUTPUT_COLUMNS))
+    return t.groupBy("_bucket").applyInPandasWithState(
+        _bucket_fn(horizon_us), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def stream_trade_dedupe(spark: SparkSession, data_dir: str, horizon_minutes: float = 10,
-                        root: str | None = None, source: dict | None = None) -> DataFrame:
+                        root: str | None = None, source: dict | None = None,
+                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Emit each trade once per horizon from the live stream; returns the emitted records."""
     root = root or job_dir(spark, "trade_dedupe")
     source = source or landed_stream_source(data_dir, TRADE_TOPIC)
     trades = decoded_stream(spark, source, trade_id=True)
-    run_available(dedupe_by_identity(trades, horizon_minutes), f"{root}/checkpoint",
+    run_available(dedupe_by_identity(trades, horizon_minutes, buckets), f"{root}/checkpoint",
                   {"format": "parquet", "path": f"{root}/emitted"})
-    return spark.read.parquet(f"{root}/emitted").select(*[c.split()[0] for c in OUTPUT.split(", ")])
+    return spark.read.parquet(f"{root}/emitted").select(*OUTPUT_COLUMNS)
