@@ -6,11 +6,18 @@ A trade frame looks like::
      "p": 19.62, "s": 57, "t": 1772461819734147514, "c": [29], "z": 3}}
 
 ``data.T`` is the ticker, ``p`` the price, ``x`` the exchange id, ``s`` the
-size, ``t`` the trade time in epoch nanoseconds and ``i`` the trade id.  The
-object is parsed once per record into a ``map<string,string>``: keys stay
-case-sensitive (``T`` and ``t`` are different fields), a quoted value gives
-its text, a number or nested value its JSON text, and JSON ``null`` gives NULL.
-Text that is not a JSON object, truncated text included, parses to NULL.
+size, ``t`` the trade time in epoch nanoseconds and ``i`` the trade id.
+
+A frame is parsed in two steps, each once per record: the envelope as a
+``map<string,string>`` (``stream`` and the payload's JSON text), then the
+payload object as a ``map<string,string>``.  Keys stay case-sensitive (``T``
+and ``t`` are different fields), a quoted value gives its text, a number or
+nested value its JSON text, and JSON ``null`` gives NULL.  Text that is not
+one JSON object, truncated text included, gives a NULL envelope -- and so no
+stream and no payload -- whichever fields a query reads.  (A struct schema
+would not: Spark keeps the fields parsed before a failure inside a nested
+value, and prunes a struct schema to the fields a query uses, so a truncated
+frame could show a stream in one query and none in another.)
 """
 
 from __future__ import annotations
@@ -18,8 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Top level of a frame: the channel name and the payload object.
-FRAME_SCHEMA = "struct<stream:string,data:map<string,string>>"
+# Envelope and payload of a frame, each a JSON object read as text values.
+OBJECT_SCHEMA = "map<string,string>"
 
 # Payload keys of the five trade fields, in output order, with output names.
 TRADE_FIELD_KEYS = (
@@ -42,14 +49,39 @@ def frame_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def parse_envelope(text: Column) -> Column:
+    """Frame text -> envelope map (``stream``, ``data`` as JSON text); NULL if not one JSON object."""
+    return F.from_json(text, OBJECT_SCHEMA)
+
+
+def frame_from_envelope(envelope: Column) -> Column:
+    """``struct<stream, data map>`` from an envelope map; ``data`` NULL unless an object."""
+    return F.struct(envelope.getItem("stream").alias("stream"),
+                    F.from_json(envelope.getItem("data"), OBJECT_SCHEMA).alias("data"))
+
+
 def parse_frame(text: Column) -> Column:
-    """Parse frame text into ``struct<stream, data map>``."""
-    return F.from_json(text, FRAME_SCHEMA)
+    """Parse frame text into ``struct<stream, data map>`` (see :func:`with_parsed_frame`)."""
+    return frame_from_envelope(parse_envelope(text))
 
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object."""
-    return F.from_json(text, "map<string,string>").isNotNull()
+    return parse_envelope(text).isNotNull()
+
+
+def with_parsed_frame(df, text: Column, name: str = "_frame"):
+    """Add the parsed frame ``struct<stream, data map>`` as column ``name``.
+
+    Each parse step runs exactly once per record: it is produced by a
+    generator over a one-element array.  Catalyst may copy an ordinary column
+    expression into every filter and projection that uses it, which would
+    parse the same text once per field; a filter cannot be pushed below a
+    generator's output, so here it cannot.
+    """
+    env = df.select("*", F.explode(F.array(parse_envelope(text))).alias("_envelope"))
+    return env.select("*", F.explode(F.array(frame_from_envelope(F.col("_envelope")))).alias(name)) \
+        .drop("_envelope")
 
 
 def payload_field(frame: Column, key: str) -> Column:

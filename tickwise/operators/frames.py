@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.frames import frame_text, is_control_frame, parse_frame
+from tickwise.functions.frames import frame_text, is_control_frame, parse_envelope, parse_frame
 from tickwise.functions.timecols import MICROS_PER_SECOND, floor_div
 
 RECORD_KEY = ("topic", "partition", "offset")
@@ -24,14 +24,23 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
 
 
 def distinct_records(records: DataFrame, keys=RECORD_KEY) -> DataFrame:
-    """One row per record key; re-landed copies are identical rows."""
-    keys = [k for k in keys if k in records.columns]
-    return records.dropDuplicates(keys)
+    """One row per record key.
+
+    Re-landed copies are identical rows, and every column here is derived
+    from the record alone, so a distinct over the (already narrowed) columns
+    removes exactly the copies.  Unlike ``dropDuplicates(keys)``, whose
+    ``first()`` buffers force a sort-based aggregation for string and binary
+    columns, a distinct is a hash aggregation that also combines map-side.
+    """
+    missing = [k for k in keys if k not in records.columns and k != "topic"]
+    if missing:
+        raise ValueError(f"record key columns missing: {missing}")
+    return records.distinct()
 
 
 def frame_stream(value: Column) -> Column:
     """Top-level ``stream`` of a frame; NULL for NULL, non-JSON or stream-less values."""
-    return F.from_json(frame_text(value), "struct<stream:string>").getField("stream")
+    return parse_envelope(frame_text(value)).getItem("stream")
 
 
 def drop_control_frames(records: DataFrame) -> DataFrame:
@@ -48,6 +57,11 @@ def select_streams(records: DataFrame, streams: DataFrame) -> DataFrame:
     return tagged.join(F.broadcast(streams.select("stream").distinct()), "stream", "left_semi")
 
 
+def frame_stream_once(records: DataFrame, name: str = "stream") -> DataFrame:
+    """Add the top-level ``stream`` of each record's frame, parsing it once."""
+    return records.withColumn(name, frame_stream(F.col("value")))
+
+
 def assign_windows(records: DataFrame, windows: DataFrame, ts: str = "timestamp",
                    start: str = "start", end: str = "end", bucket_seconds: int = 10) -> DataFrame:
     """Range join: attach every window ``[start, end)`` that contains ``records.ts``.

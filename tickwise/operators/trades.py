@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.frames import (CONTROL_STREAMS, TRADE_FIELD_KEYS, TRADE_ID_KEY, frame_text,
-                                       is_json_object, parse_frame, payload_field)
+                                       is_json_object, payload_field, with_parsed_frame)
 from tickwise.functions.numbers import nanos_text_to_long, nanos_to_timestamp, to_double, to_int_truncated
 from tickwise.functions.timecols import MICROS_PER_SECOND, utc_date, utc_floor
 
@@ -36,11 +36,12 @@ KEYWORD_MAX_CHARS = 256
 
 def extract_trade_fields(records: DataFrame, keep=("partition", "offset"), trade_id: bool = False) -> DataFrame:
     """The five trade fields as text (NULL when absent or JSON null); no row dropped."""
-    frame = parse_frame(frame_text(F.col("value")))
+    parsed = with_parsed_frame(records.select(*keep, "value"), frame_text(F.col("value")))
+    frame = F.col("_frame")
     fields = [payload_field(frame, key).alias(name) for name, key in TRADE_FIELD_KEYS]
     if trade_id:
         fields.append(payload_field(frame, TRADE_ID_KEY).alias("trade_id"))
-    return records.select(*keep, *fields)
+    return parsed.select(*keep, *fields)
 
 
 def drop_incomplete(fields: DataFrame) -> DataFrame:
@@ -103,7 +104,8 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
     Records that decode with no NULL field get no row.
     """
     text = frame_text(F.col("value"))
-    frame = parse_frame(text)
+    records = with_parsed_frame(records, text)
+    frame = F.col("_frame")
     raw = {name: payload_field(frame, key) for name, key in TRADE_FIELD_KEYS}
     missing = F.lit(False)
     for c in raw.values():

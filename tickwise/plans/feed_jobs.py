@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.frames import frame_text, is_control_frame, parse_frame, payload_field
+from tickwise.functions.frames import TRADE_FIELD_KEYS as TR_FIELD_KEYS
+from tickwise.functions.frames import frame_text, is_control_frame, payload_field, with_parsed_frame
 from tickwise.functions.timecols import (MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_div, millis_between,
                                          utc_date, utc_floor)
 from tickwise.operators import bars as B
@@ -29,6 +30,14 @@ DEFAULT_RUN_DATE = dt.date(2026, 3, 19)
 RECORD = ["partition", "offset"]
 
 
+def _complete(frame):
+    """True when the payload carries all five trade fields (what decoding keeps)."""
+    ok = F.lit(True)
+    for _, key in TR_FIELD_KEYS:
+        ok = ok & payload_field(frame, key).isNotNull()
+    return ok
+
+
 def zero(c: str):
     """Count column ``c`` with 0 where an outer join found nothing."""
     return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
@@ -95,35 +104,45 @@ def relay_feed_to_topic(spark: SparkSession, data_dir: str, sink: dict | None =
 
 
 def capture_run_summary(spark: SparkSession, data_dir: str, late_seconds: int = 10) -> DataFrame:
-    """Per capture run: records by fate (in window, late, control, unsubscribed, kept, trades)."""
-    recs = FR.distinct_records(trade_records(spark, data_dir).select("partition", "offset", "timestamp", "value"),
-                               RECORD)
+    """Per capture run: records by fate (in window, late, control, unsubscribed, kept, trades).
+
+    Records are tagged while still narrow (control marker, stream, complete
+    payload), matched to run windows extended by the late margin in one range
+    join, reduced to one row per record (its in-window run, or the late zones
+    it falls in when no window holds it), and counted per run.  The feed is
+    read and shuffled once.
+    """
     text = frame_text(F.col("value"))
-    frame = parse_frame(text)
-    complete = F.lit(True)
-    for name, key in (("ticker", "T"), ("price", "p"), ("exchange_id", "x"), ("trade_size", "s"),
-                      ("date_time", "t")):
-        complete = complete & payload_field(frame, key).isNotNull()
-    tagged = recs.select("partition", "offset", "timestamp",
-                         F.coalesce(is_control_frame(text), F.lit(False)).alias("_control"),
-                         FR.frame_stream(F.col("value")).alias("_stream"),
-                         F.coalesce(complete, F.lit(False)).alias("_complete"))
+    frame = F.col("_frame")
+    tagged = with_parsed_frame(trade_records(spark, data_dir), text).select(
+        "partition", "offset", "timestamp",
+        F.coalesce(is_control_frame(text), F.lit(False)).alias("_control"),
+        frame.getField("stream").alias("_stream"),
+        F.coalesce(_complete(frame), F.lit(False)).alias("_complete"))
+    tagged = FR.distinct_records(tagged, RECORD)
     runs = read_table(spark, data_dir, "capture_runs")
     w = FR.run_windows(runs.select("run_id", "started_at", "window_seconds", "streams"), late_seconds)
     hits = FR.assign_windows(tagged, w.select("run_id", "streams", "deadline", "start", "end"))
-    inside = hits.filter(F.col("timestamp") < F.col("deadline"))
-    late = hits.filter(F.col("timestamp") >= F.col("deadline")).join(inside.select(*RECORD), RECORD, "left_anti")
+    inside = F.col("timestamp") < F.col("deadline")
     subscribed = F.coalesce(F.array_contains(F.col("streams"), F.col("_stream")), F.lit(False))
-    unsub = ~F.col("_control") & ~subscribed
-    kept = ~F.col("_control") & subscribed
-    counts = inside.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("in_window"),
-        F.count(F.when(F.col("_control"), 1)).alias("control"),
-        F.count(F.when(unsub, 1)).alias("unsubscribed"),
-        F.count(F.when(kept, 1)).alias("kept"),
-        F.count(F.when(kept & F.col("_complete"), 1)).alias("trades"))
-    late_counts = late.groupBy("run_id").agg(F.count(F.lit(1)).alias("late"))
-    out = runs.select("run_id", "started_at").join(counts, "run_id", "left").join(late_counts, "run_id", "left")
+    per_record = hits.groupBy(*RECORD).agg(
+        F.max(F.when(inside, F.col("run_id"))).alias("_in_run"),
+        F.max(F.when(inside, subscribed)).alias("_sub"),
+        F.collect_set(F.when(~inside, F.col("run_id"))).alias("_late_runs"),
+        F.first("_control").alias("_control"), F.first("_complete").alias("_complete"))
+    role = F.when(F.col("_in_run").isNotNull(),
+                  F.array(F.struct(F.col("_in_run").alias("run_id"), F.lit(True).alias("inside")))) \
+        .otherwise(F.transform("_late_runs", lambda r: F.struct(r.alias("run_id"), F.lit(False).alias("inside"))))
+    c = per_record.select(F.inline(role), "_control", "_sub", "_complete")
+    ins, ctl, sub = F.col("inside"), F.col("_control"), F.coalesce(F.col("_sub"), F.lit(False))
+    counts = c.groupBy("run_id").agg(
+        F.count(F.when(ins, 1)).alias("in_window"),
+        F.count(F.when(~ins, 1)).alias("late"),
+        F.count(F.when(ins & ctl, 1)).alias("control"),
+        F.count(F.when(ins & ~ctl & ~sub, 1)).alias("unsubscribed"),
+        F.count(F.when(ins & ~ctl & sub, 1)).alias("kept"),
+        F.count(F.when(ins & ~ctl & sub & F.col("_complete"), 1)).alias("trades"))
+    out = runs.select("run_id", "started_at").join(counts, "run_id", "left")
     return out.select("run_id", "started_at", zero("in_window"), zero("late"), zero("control"),
                       zero("unsubscribed"), zero("kept"), zero("trades"))
 
@@ -135,14 +154,10 @@ def infer_capture_sessions(spark: SparkSession, data_dir: str, gap_seconds: int
     a cell), then cells are chained into sessions; no step orders the whole feed.
     """
     gap = gap_seconds * MICROS_PER_SECOND
-    recs = FR.distinct_records(trade_records(spark, data_dir).select("partition", "offset", "timestamp", "value"),
-                               RECORD)
-    frame = parse_frame(frame_text(F.col("value")))
-    complete = F.lit(True)
-    for key in ("T", "p", "x", "s", "t"):
-        complete = complete & payload_field(frame, key).isNotNull()
     micros = F.unix_micros(F.col("timestamp"))
-    r = recs.select("partition", micros.alias("_us"), F.coalesce(complete, F.lit(False)).alias("_trade"))
+    tagged = with_parsed_frame(trade_records(spark, data_dir), frame_text(F.col("value"))).select(
+        "partition", "offset", micros.alias("_us"), F.coalesce(_complete(F.col("_frame")), F.lit(False)).alias("_trade"))
+    r = FR.distinct_records(tagged, RECORD).drop("offset")
     r = r.withColumn("_cell", floor_div(F.col("_us"), gap))
     per_part = r.groupBy("_cell", "partition").agg(
         F.min("_us").alias("_min"), F.max("_us").alias("_max"),
@@ -164,7 +179,7 @@ def partition_minute_throughput(spark: SparkSession, data_dir: str) -> DataFrame
     recs = landed_records(spark, data_dir).select(
         "topic", "partition", "offset", utc_floor(F.col("timestamp"), MICROS_PER_MINUTE).alias("minute"),
         F.coalesce(F.length("value"), F.lit(0)).alias("_bytes"))
-    distinct = recs.dropDuplicates(["topic", "partition", "offset"])
+    distinct = recs.distinct()
     return distinct.groupBy("topic", "partition", "minute").agg(
         F.count(F.lit(1)).alias("records"), F.sum("_bytes").cast("long").alias("bytes"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"))

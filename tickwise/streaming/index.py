@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators import frames as FR
 from tickwise.operators import trades as TR
 from tickwise.sources.storage import job_dir
 from tickwise.sources.tables import FEED_FRAMES_SCHEMA, TRADE_TOPIC, table_path
@@ -61,7 +62,7 @@ def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
 
 def backfill_documents(records: DataFrame, run_date) -> DataFrame:
     """Batch form of the stream: decoded, distinct records, trades dated ``run_date``."""
-    t = TR.decode_trades(records).dropDuplicates(["partition", "offset"])
+    t = FR.distinct_records(TR.decode_trades(records), ["partition", "offset"])
     return TR.on_run_date(t, run_date).select(*DOCUMENT_COLUMNS)
 
 
