@@ -82,7 +82,10 @@ def bucket_start(df: DataFrame, col: str, minutes: int) -> Column:
     seconds = F.hour(c) * 3600 + F.minute(c) * 60
     width = minutes * 60
     start = (seconds - F.pmod(seconds, F.lit(width))).cast("int")
-    return F.date_trunc("day", c) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), start)
+    # to_date of a wall-clock value and the cast back are both zone-free, unlike
+    # date_trunc, which would go through the session time zone.
+    midnight = F.to_date(c).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), start)
 
 
 def interval_minutes(minutes: int) -> Column:

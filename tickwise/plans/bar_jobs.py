@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.timecols import calendar_day
 from tickwise.operators import bars as B
 from tickwise.sources.bar_store import write_bar_table
 from tickwise.sources.tables import read_table
@@ -138,8 +139,7 @@ def day_pairs(returns: DataFrame, feature_day: int = 19, target_day: int = 20,
         return B.pair_by_position(grid, grid, x="ret", y="close", on_mismatch=on_mismatch)
     days = returns.filter(F.dayofmonth("_day").isin(int(feature_day), int(target_day)))
     means = B.resample_mean(days, minutes, ("close", "ret"))
-    side = F.when(F.dayofmonth(F.to_date("bucket") if dict(means.dtypes)["bucket"] == "timestamp_ntz"
-                               else F.col("bucket").cast("date")) == int(feature_day), "f").otherwise("t")
+    side = F.when(F.dayofmonth(calendar_day(means, "bucket")) == int(feature_day), "f").otherwise("t")
     grid = B.densify(means.withColumn("side", side), minutes, keys=("ticker", "side"), value_cols=("close", "ret"))
     return B.pair_sides(grid, x="ret", y="close", on_mismatch=on_mismatch)
 

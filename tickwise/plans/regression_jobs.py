@@ -81,8 +81,7 @@ def next_day_regression_report(spark: SparkSession, data_dir: str, alpha: float
 def daily_grids(returns: DataFrame, minutes: int = 15) -> DataFrame:
     """Per ticker and calendar day: zero-filled grid of mean close and mean return."""
     means = B.resample_mean(returns, minutes, ("close", "ret"))
-    means = means.withColumn("day", F.to_date("bucket") if dict(means.dtypes)["bucket"] == "timestamp_ntz"
-                             else F.col("bucket").cast("date"))
+    means = means.withColumn("day", calendar_day(means, "bucket"))
     return B.densify(means, minutes, keys=("ticker", "day"), value_cols=("close", "ret"))
 
 

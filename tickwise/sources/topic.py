@@ -13,9 +13,22 @@ from pyspark.sql import functions as F
 from tickwise.sources.tables import FEED_FRAMES_SCHEMA, TRADE_TOPIC, read_table
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin an input that has fewer partitions than the cluster has cores.
+
+    Frame parsing is CPU-bound.  A large input already arrives in many splits
+    and is returned unchanged; a small file stored as one row group would
+    otherwise be parsed by a single task.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed copy of the topics (table ``feed_frames``)."""
-    return read_table(spark, data_dir, "feed_frames")
+    return spread_small_input(read_table(spark, data_dir, "feed_frames"))
 
 
 def read_topic(spark: SparkSession, source: dict) -> DataFrame:

@@ -25,8 +25,15 @@ DEDUPE_DELAY = "1 hour"
 
 def decoded_stream(spark: SparkSession, source: dict, trade_id: bool = False,
                    dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Decoded trades from the topic stream, re-landed copies removed."""
+    """Decoded trades from the topic stream, re-landed copies removed.
+
+    Landed-file sources deliver a file as one split, so records are spread
+    over the cluster's cores before the CPU-bound parse; a broker source is
+    already split by topic partition (and its ``minPartitions`` option).
+    """
     records = read_topic_stream(spark, source)
+    if source.get("format") != "kafka":
+        records = records.repartition(spark.sparkContext.defaultParallelism)
     decoded = TR.decode_trades(records, keep=("partition", "offset", "timestamp"), trade_id=trade_id)
     return decoded.withWatermark("timestamp", dedupe_delay).dropDuplicates(["partition", "offset", "timestamp"])
 
