@@ -23,6 +23,7 @@ CASES = [
     (regression_jobs.ols_fitted_values, bar_sql.OLS_FITTED_VALUES_SQL),
     (regression_jobs.next_day_regression_all_day_pairs, bar_sql.NEXT_DAY_REGRESSION_ALL_DAY_PAIRS_SQL),
     (regression_jobs.forecast_next_day_closes, bar_sql.FORECAST_NEXT_DAY_CLOSES_SQL),
+    (feed_jobs.next_day_regression_from_trades, bar_sql.NEXT_DAY_REGRESSION_FROM_TRADES_SQL),
     (feed_jobs.extract_trade_fields, feed_sql.EXTRACT_TRADE_FIELDS_SQL),
     (feed_jobs.frame_trade_times, feed_sql.FRAME_TRADE_TIMES_SQL),
     (feed_jobs.decode_trades, feed_sql.DECODE_TRADES_SQL),

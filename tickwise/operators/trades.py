@@ -97,11 +97,11 @@ def to_index_documents(trades: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reasons(records: DataFrame) -> DataFrame:
-    """Records that cannot become complete trades, with the first reason that applies.
+def classify_records(records: DataFrame) -> DataFrame:
+    """Every record with its decoded trade fields and ``reason`` (NULL for a complete trade).
 
-    Order: null_value, not_json, control, missing_field, bad_number, bad_time.
-    Records that decode with no NULL field get no row.
+    Reasons, first that applies: null_value, not_json, control, missing_field,
+    bad_number, bad_time.  One parse serves both the trade fields and the reason.
     """
     text = frame_text(F.col("value"))
     records = with_parsed_frame(records, text)
@@ -119,8 +119,21 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
               .when(missing, "missing_field")
               .when(bad_number, "bad_number")
               .when(bad_time, "bad_time"))
-    return (records.select("partition", "offset", text.alias("value_text"), reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+    return records.select(
+        "partition", "offset", text.alias("value_text"), reason.alias("reason"),
+        raw["ticker"].alias("ticker"), to_double(raw["price"]).alias("price"),
+        to_int_truncated(raw["exchange_id"]).alias("exchange_id"),
+        to_int_truncated(raw["trade_size"]).alias("trade_size"),
+        nanos_to_timestamp(nanos_text_to_long(raw["date_time"])).alias("date_time"))
+
+
+def quarantine_reasons(records: DataFrame) -> DataFrame:
+    """Records that cannot become complete trades, with the first reason that applies.
+
+    Records that decode with no NULL field get no row.
+    """
+    return classify_records(records).filter(F.col("reason").isNotNull()) \
+        .select("partition", "offset", "value_text", "reason")
 
 
 def dedupe_trades(trades: DataFrame) -> DataFrame:

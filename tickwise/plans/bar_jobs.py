@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.timecols import calendar_day
 from tickwise.operators import bars as B
-from tickwise.sources.bar_store import write_bar_table
+from tickwise.sources.bar_store import upsert_fetch, write_bar_table
 from tickwise.sources.tables import read_table
 from tickwise.sources.storage import job_dir
 
@@ -37,9 +37,15 @@ def load_bar_history(spark: SparkSession, data_dir: str, symbols=None, output_di
     return write_bar_table(vendor_bars(spark, data_dir, symbols), out)
 
 
-def merge_bar_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One bar per (ticker, ts) with the values of the latest fetch."""
-    return merged_bars(spark, data_dir)
+def merge_bar_fetches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Upsert the landed vendor fetches into the bar table; one bar per (ticker, ts).
+
+    The latest ``fetched_at`` wins.  The merge is associative and idempotent,
+    so all landed fetches go in as one upsert; later fetches can be upserted
+    one at a time into the same store (:func:`tickwise.sources.bar_store.upsert_fetch`).
+    Returns the stored table.
+    """
+    return upsert_fetch(spark, store_dir or job_dir(spark, "bar_store"), vendor_bars(spark, data_dir))
 
 
 def profile_bar_columns(spark: SparkSession, data_dir: str) -> DataFrame:

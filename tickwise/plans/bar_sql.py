@@ -5,6 +5,8 @@ of the Spark plans (which split windows by day).  NaN is excluded explicitly
 where the rules skip it, because DuckDB orders NaN above every number.
 """
 
+from tickwise.plans.feed_sql import TRADE_MINUTE_BARS_SQL
+
 MERGED_BARS_SQL = """
 SELECT ticker, date AS ts, open, high, low, close, volume, fetched_at FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC) AS rn FROM vendor_bars)
@@ -26,9 +28,10 @@ UNION ALL SELECT 7, 'volume', 'double', count(*), count(volume) FROM vendor_bars
 UNION ALL SELECT 8, 'fetched_at', 'timestamp', count(*), count(fetched_at) FROM vendor_bars
 """
 
-# Ascending returns with 0-based position; rows of every bar, first included.
-ALL_RETURNS_SQL = f"""
-WITH m AS ({MERGED_BARS_SQL}),
+def all_returns_sql(bars_sql: str) -> str:
+    """Ascending returns with 0-based position over any bar table; every bar, first included."""
+    return f"""
+WITH m AS ({bars_sql}),
 r AS (SELECT *, row_number() OVER w - 1 AS pos, lag(close) OVER w AS prev_close
       FROM m WINDOW w AS (PARTITION BY ticker ORDER BY ts))
 SELECT *, CASE WHEN close IS NULL OR isnan(close) OR prev_close IS NULL OR isnan(prev_close)
@@ -36,6 +39,9 @@ SELECT *, CASE WHEN close IS NULL OR isnan(close) OR prev_close IS NULL OR isnan
 FROM r
 """
 
+
+ALL_RETURNS_SQL = all_returns_sql(MERGED_BARS_SQL)
+
 BAR_RETURNS_SQL = f"SELECT * FROM ({ALL_RETURNS_SQL}) WHERE pos > 0"
 
 BAR_SIMPLE_RETURNS_SQL = f"SELECT ticker, ts, pos, close, prev_close, ret FROM ({BAR_RETURNS_SQL})"
@@ -66,12 +72,12 @@ FROM ({BAR_RETURNS_SQL}) WHERE day(ts) = 20 GROUP BY ticker, hour
 """
 
 
-def day_grid_sql(day: int) -> str:
+def day_grid_sql(day: int, returns_sql: str = BAR_RETURNS_SQL) -> str:
     """Zero-filled 15-minute grid of mean close and return for one day of month."""
     return f"""
 WITH means AS (
   SELECT ticker, time_bucket(INTERVAL 15 MINUTE, ts) AS bucket, {_mean('close')}, {_mean('ret')}
-  FROM ({BAR_RETURNS_SQL}) WHERE day(ts) = {int(day)} GROUP BY ALL),
+  FROM ({returns_sql}) WHERE day(ts) = {int(day)} GROUP BY ALL),
 span AS (SELECT ticker, min(bucket) AS lo, max(bucket) AS hi FROM means GROUP BY ticker),
 grid AS (SELECT ticker, unnest(generate_series(lo, hi, INTERVAL 15 MINUTE)) AS bucket FROM span)
 SELECT g.ticker, g.bucket, CAST(row_number() OVER (PARTITION BY g.ticker ORDER BY g.bucket) - 1 AS INTEGER) AS pos,
@@ -82,23 +88,33 @@ FROM grid g LEFT JOIN means m ON g.ticker = m.ticker AND g.bucket = m.bucket
 
 DENSIFY_BUCKETS_SQL = day_grid_sql(20)
 
-PAIR_DAYS_BY_POSITION_SQL = f"""
+def pairs_sql(returns_sql: str = BAR_RETURNS_SQL) -> str:
+    """Day-19 mean returns paired by position with day-20 mean closes."""
+    return f"""
 SELECT f.ticker, f.pos, f.ret AS x, t.close AS y
-FROM ({day_grid_sql(19)}) f JOIN ({day_grid_sql(20)}) t ON f.ticker = t.ticker AND f.pos = t.pos
+FROM ({day_grid_sql(19, returns_sql)}) f JOIN ({day_grid_sql(20, returns_sql)}) t
+  ON f.ticker = t.ticker AND f.pos = t.pos
 """
 
-# Least-squares line per ticker from regr_* moments.
-NEXT_DAY_CLOSE_REGRESSION_SQL = f"""
+
+def fit_sql(pairs: str) -> str:
+    """Least-squares line per ticker from regr_* moments."""
+    return f"""
 WITH m AS (
   SELECT ticker, count(*) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy,
          avg(x) AS mx, avg(y) AS my
-  FROM ({PAIR_DAYS_BY_POSITION_SQL}) GROUP BY ticker),
+  FROM ({pairs}) GROUP BY ticker),
 f AS (SELECT *, CASE WHEN sxx > 0 THEN sxy / sxx END AS slope FROM m)
 SELECT ticker, n, slope, my - slope * mx AS intercept,
        CASE WHEN syy > 0 THEN 1 - greatest(syy - slope * sxy, 0) / syy END AS r2
 FROM f
 """
 
+
+PAIR_DAYS_BY_POSITION_SQL = pairs_sql()
+
+NEXT_DAY_CLOSE_REGRESSION_SQL = fit_sql(PAIR_DAYS_BY_POSITION_SQL)
+
 OLS_FITTED_VALUES_SQL = f"""
 SELECT p.ticker, p.pos, p.x, p.y, r.intercept + r.slope * p.x AS fitted, p.y - (r.intercept + r.slope * p.x) AS residual
 FROM ({PAIR_DAYS_BY_POSITION_SQL}) p JOIN ({NEXT_DAY_CLOSE_REGRESSION_SQL}) r USING (ticker)
@@ -164,3 +180,7 @@ FROM ({DAILY_GRIDS_SQL}) g JOIN ({NEXT_DAY_REGRESSION_ALL_DAY_PAIRS_SQL}) f
   ON f.ticker = g.ticker AND f.target_day = g.day
 WHERE f.slope IS NOT NULL
 """
+
+# The same regression over one-minute bars built from the decoded trades (UTC).
+NEXT_DAY_REGRESSION_FROM_TRADES_SQL = fit_sql(pairs_sql(
+    f"SELECT * FROM ({all_returns_sql(TRADE_MINUTE_BARS_SQL)}) WHERE pos > 0"))

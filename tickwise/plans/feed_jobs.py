@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -214,11 +215,25 @@ def validate_trade_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Trade-topic records that cannot become complete trades, written to a quarantine table."""
-    bad = FR.distinct_records(TR.quarantine_reasons(trade_records(spark, data_dir)), RECORD)
+    """Split trade-topic records into a trades table and a quarantine table.
+
+    Each distinct record is classified once and lands in exactly one table:
+    ``<output_dir>/trades`` holds complete trades (no NULL field) and
+    ``<output_dir>/quarantine`` the rest with the first reason that applies.
+    Returns the quarantine table as written.
+    """
     out = output_dir or job_dir(spark, "quarantine")
-    bad.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out).select("partition", "offset", "value_text", "reason")
+    classified = FR.distinct_records(TR.classify_records(trade_records(spark, data_dir)), RECORD)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    complete = F.col("reason").isNull()
+    for c in TR.TRADE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    classified.filter(complete).select("partition", "offset", *TR.TRADE_COLUMNS) \
+        .write.mode("errorifexists").parquet(f"{out}/trades")
+    classified.filter(~complete).select("partition", "offset", "value_text", "reason") \
+        .write.mode("errorifexists").parquet(f"{out}/quarantine")
+    classified.unpersist()
+    return spark.read.parquet(f"{out}/quarantine").select("partition", "offset", "value_text", "reason")
 
 
 def run_date_trades(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
