@@ -60,11 +60,30 @@ def duck_rows(con, sql: str, columns, digits: int = 9):
     return rows_of(recs, columns, digits)
 
 
-def diff(spark_df, con, sql: str, digits: int = 9, limit: int = 5):
-    """Return a description of differences, or '' when the results agree."""
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def _sort_key(row):
+    # Align rows on their exact (non-float) values first, then on rounded floats.
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    approx = tuple(f"{x:.6g}" for x in row if isinstance(x, float))
+    return exact + approx
+
+
+def diff(spark_df, con, sql: str, digits: int = 15, limit: int = 5, rel: float = 1e-9):
+    """Return a description of differences, or '' when the results agree.
+
+    Floats agree within a relative tolerance: sums may differ in their last
+    bits between engines because addition order differs.
+    """
     cols, got = spark_rows(spark_df, digits)
     want = duck_rows(con, sql, cols, digits)
-    if got == want:
+    got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    if len(got) == len(want) and all(
+            len(g) == len(w) and all(_close(a, b, rel) for a, b in zip(g, w)) for g, w in zip(got, want)):
         return ""
     gs, ws = set(got), set(want)
     extra = [r for r in got if r not in ws][:limit]

@@ -323,6 +323,21 @@ def trade_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select("ticker", F.col("_bucket").alias("ts"), "open", "high", "low", "close", "volume", "trades")
 
 
+def trade_vwap_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted average price and notional per ticker and UTC minute.
+
+    Over decoded trades with a trade time, price and size: ``volume`` sums
+    sizes, ``notional`` sums price * size, and ``vwap`` = notional / volume
+    (NULL when the volume is 0).  A plain aggregation, combined map-side.
+    """
+    t = decoded_trades(spark, data_dir).filter(
+        F.col("date_time").isNotNull() & F.col("price").isNotNull() & F.col("trade_size").isNotNull())
+    g = t.groupBy("ticker", utc_floor(F.col("date_time"), MICROS_PER_MINUTE).alias("ts")).agg(
+        F.count(F.lit(1)).alias("trades"), F.sum(F.col("trade_size").cast("long")).alias("volume"),
+        F.sum(F.col("price") * F.col("trade_size")).alias("notional"))
+    return g.withColumn("vwap", F.when(F.col("volume") != 0, F.col("notional") / F.col("volume")))
+
+
 def trade_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLCV bars per ticker and UTC trade date from the decoded trades."""
     t = decoded_trades(spark, data_dir).filter(F.col("date_time").isNotNull() & F.col("price").isNotNull())

@@ -342,3 +342,12 @@ SELECT ticker, count(*) AS trades, sum(trade_size) AS volume, sum(price * trade_
        min(date_time) AS first_trade, max(date_time) AS last_trade
 FROM ({RUN_DATE_TRADES_SQL}) GROUP BY ticker
 """
+
+TRADE_VWAP_MINUTE_BARS_SQL = f"""
+SELECT ticker, date_trunc('minute', date_time) AS ts, count(*) AS trades, sum(trade_size) AS volume,
+       sum(price * trade_size) AS notional,
+       CASE WHEN sum(trade_size) <> 0 THEN sum(price * trade_size) / sum(trade_size) END AS vwap
+FROM ({DECODED_TRADES_SQL})
+WHERE date_time IS NOT NULL AND price IS NOT NULL AND trade_size IS NOT NULL
+GROUP BY ALL
+"""
