@@ -57,11 +57,6 @@ def select_streams(records: DataFrame, streams: DataFrame) -> DataFrame:
     return tagged.join(F.broadcast(streams.select("stream").distinct()), "stream", "left_semi")
 
 
-def frame_stream_once(records: DataFrame, name: str = "stream") -> DataFrame:
-    """Add the top-level ``stream`` of each record's frame, parsing it once."""
-    return records.withColumn(name, frame_stream(F.col("value")))
-
-
 def assign_windows(records: DataFrame, windows: DataFrame, ts: str = "timestamp",
                    start: str = "start", end: str = "end", bucket_seconds: int = 10) -> DataFrame:
     """Range join: attach every window ``[start, end)`` that contains ``records.ts``.

@@ -20,7 +20,7 @@ from tickwise.operators import trades as TR
 from tickwise.sources.storage import job_dir
 from tickwise.sources.tables import TRADE_TOPIC
 from tickwise.sources.topic import landed_stream_source
-from tickwise.streaming.common import batch_log_writer, decoded_stream, ordering_key, run_available
+from tickwise.streaming.common import decoded_stream, ordering_key, run_available
 
 BAR_PARTIAL = ("ticker string, ts timestamp, open_key struct<date_time:timestamp,partition:int,offset:bigint>, "
                "open double, close_key struct<date_time:timestamp,partition:int,offset:bigint>, close double, "

@@ -7,7 +7,7 @@ and a copy landing later than that is older than the watermark and is
 dropped as late.
 
 Stateful results are kept as *batch logs*: every micro-batch writes its
-partial aggregate into ``<root>/batch=<id>``, overwriting that folder, so a
+partial aggregate into ``<root>/batch=<id>`` with mode ``overwrite``, so a
 batch replayed after a restart replaces its own output instead of adding to
 it.  Readers combine the partials with associative aggregates.
 """
@@ -57,31 +57,6 @@ def run_available(stream: DataFrame, checkpoint: str, sink, trigger_once: bool =
     return q
 
 
-def batch_log_writer(root: str):
-    """``foreachBatch`` function that writes each batch into its own folder, idempotently."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-    return write
-
-
-def read_batch_log(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """All partial rows written so far, with their ``batch`` id."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
-
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def ordering_key() -> F.Column:
     """Order of trades within a symbol: trade time, then partition, then offset."""
     return F.struct("date_time", "partition", "offset")
