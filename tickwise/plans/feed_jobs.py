@@ -23,7 +23,7 @@ from tickwise.operators import regression as R
 from tickwise.operators import sequences as SQ
 from tickwise.operators import trades as TR
 from tickwise.plans.bar_jobs import day_pairs, merged_bars
-from tickwise.sources.storage import job_dir
+from tickwise.sources.storage import cut_lineage, job_dir
 from tickwise.sources.tables import CHECK_TOPIC, TRADE_TOPIC, read_table
 from tickwise.sources.topic import landed_records, publish_frames
 
@@ -160,9 +160,11 @@ def infer_capture_sessions(spark: SparkSession, data_dir: str, gap_seconds: int
         "partition", "offset", micros.alias("_us"), F.coalesce(_complete(F.col("_frame")), F.lit(False)).alias("_trade"))
     r = FR.distinct_records(tagged, RECORD).drop("offset")
     r = r.withColumn("_cell", floor_div(F.col("_us"), gap))
-    per_part = r.groupBy("_cell", "partition").agg(
+    # One row per (cell, partition): bounded by the time span, not by the
+    # number of records, and read by several steps below, so it is materialized once.
+    per_part = cut_lineage(r.groupBy("_cell", "partition").agg(
         F.min("_us").alias("_min"), F.max("_us").alias("_max"),
-        F.count(F.lit(1)).alias("_records"), F.count(F.when(F.col("_trade"), 1)).alias("_trades"))
+        F.count(F.lit(1)).alias("_records"), F.count(F.when(F.col("_trade"), 1)).alias("_trades")))
     cells = per_part.groupBy("_cell").agg(F.min("_min").alias("_min"), F.max("_max").alias("_max"))
     sessions = SQ.sessionize(cells, gap).select("_cell", "_session")
     j = per_part.join(sessions, "_cell")
