@@ -20,10 +20,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     and is returned unchanged; a small file stored as one row group would
     otherwise be parsed by a single task.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) leave splitting to the server.
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)
 
 
 def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
