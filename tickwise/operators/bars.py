@@ -86,6 +86,20 @@ def with_previous_close(bars: DataFrame, order: str = "asc") -> DataFrame:
                .drop("_rn", "_lag", "_prev_day_close", "_before"))
 
 
+def add_position(bars: DataFrame, order: str = "asc") -> DataFrame:
+    """Add ``pos``, the 0-based rank of each bar within its ticker by ts.
+
+    Ranks within each (ticker, day) are offset by the bar counts of the
+    ticker's earlier days, so no window spans a whole ticker.
+    """
+    return with_previous_close(bars, order).drop("prev_close", "_day_first", "_day")
+
+
+def fill_missing(df: DataFrame, value: float = 0.0, subset=None) -> DataFrame:
+    """Replace NULL in numeric columns (or ``subset``) with ``value``."""
+    return df.na.fill(value, subset=list(subset) if subset else None)
+
+
 def simple_return(close: Column, prev_close: Column) -> Column:
     """(close - prev) / prev; NULL when either is NULL or NaN, or prev is 0."""
     c, p = _nan_to_null(close), _nan_to_null(prev_close)

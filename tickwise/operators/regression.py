@@ -102,6 +102,17 @@ def ols_coefficients(pairs: DataFrame, keys=("ticker",), alpha: float = 0.05) ->
                        (F.col("estimate") + F.col("_q") * F.col("std_err")).alias("ci_high"))
 
 
+def design_matrix(pairs: DataFrame, x: str = "x", y: str = "y", keys=("ticker",)) -> DataFrame:
+    """Regression input: keys, ``pos``, feature and target as double, and a constant column."""
+    return pairs.select(*keys, "pos", F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
+                        F.lit(1.0).alias("const"))
+
+
+def ols_predict(pairs: DataFrame, fit: DataFrame, keys=("ticker",)) -> DataFrame:
+    """In-sample predictions ``intercept + slope * x`` with residuals (see :func:`ols_fitted`)."""
+    return ols_fitted(pairs, fit, keys)
+
+
 def ols_fitted(pairs: DataFrame, fit: DataFrame, keys=("ticker",)) -> DataFrame:
     """In-sample fitted values and residuals for groups with a non-NULL slope."""
     keys = list(keys)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.timecols import calendar_day
 from tickwise.operators import bars as B
-from tickwise.sources.bar_store import upsert_fetch, write_bar_table
-from tickwise.sources.tables import read_table
+from tickwise.sources.bar_store import read_bars, upsert_fetch, write_bar_table
+from tickwise.sources.tables import read_table, table_path
 from tickwise.sources.storage import job_dir
 
 OHLCV = list(B.BAR_VALUES)
@@ -20,7 +20,7 @@ OHLCV = list(B.BAR_VALUES)
 
 def vendor_bars(spark: SparkSession, data_dir: str, symbols=None) -> DataFrame:
     """Vendor rows as a long bar table, nothing removed or merged."""
-    return B.select_symbols(B.normalize_vendor_bars(read_table(spark, data_dir, "vendor_bars")), symbols)
+    return read_bars(spark, table_path(data_dir, "vendor_bars"), "parquet", symbols)
 
 
 def merged_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tickwise.operators.bars import BAR_VALUES, merge_fetches
+from tickwise.operators.bars import BAR_VALUES, merge_fetches, normalize_vendor_bars, select_symbols
+from tickwise.sources.tables import VENDOR_BARS_SCHEMA
 
 BAR_TABLE_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampNTZType()),
@@ -23,6 +24,24 @@ BAR_TABLE_SCHEMA = T.StructType([
 COLUMNS = ["ticker", "ts", *BAR_VALUES, "fetched_at"]
 
 
+def read_bars(spark: SparkSession, path: str, fmt: str = "parquet", symbols=None) -> DataFrame:
+    """Read landed vendor bars (parquet, CSV with header, or JSON lines) with the declared schema.
+
+    Returns the long bar table ``ticker, ts, open, high, low, close, volume,
+    fetched_at``; ``symbols`` keeps only those tickers (matched exactly).
+    """
+    reader = spark.read.schema(VENDOR_BARS_SCHEMA)
+    if fmt == "csv":
+        raw = reader.option("header", True).csv(path)
+    elif fmt == "json":
+        raw = reader.json(path)
+    elif fmt == "parquet":
+        raw = reader.parquet(path)
+    else:
+        raise ValueError(f"unsupported bar format: {fmt}")
+    return select_symbols(normalize_vendor_bars(raw), symbols)
+
+
 def write_bar_table(bars: DataFrame, path: str) -> DataFrame:
     """Write bars partitioned by ticker and return the table read back."""
     bars.select(*COLUMNS).write.mode("errorifexists").partitionBy("ticker").parquet(path)

@@ -38,6 +38,17 @@ def index_stream(spark: SparkSession, source: dict, run_date) -> DataFrame:
     return TR.on_run_date(trades, run_date).select(*DOCUMENT_COLUMNS)
 
 
+def write_index(documents: DataFrame, sink: dict, checkpoint: str, available_now: bool = True):
+    """Append documents to an index sink, checkpointed; returns the streaming query.
+
+    ``sink`` is ``{"format": ..., "path": ..., "options": ...}``: a folder format
+    such as parquet or json, ``console`` for inspection, or a search-index
+    connector's format when it is on the classpath.  With ``available_now`` the
+    call processes what is available and waits; otherwise the query keeps running.
+    """
+    return run_available(documents, checkpoint, sink, trigger_once=available_now)
+
+
 def ingest_trades_to_index(spark: SparkSession, data_dir: str, run_date=None, index_dir: str | None = None,
                            checkpoint: str | None = None, source: dict | None = None,
                            sink: dict | None = None) -> DataFrame:
@@ -52,7 +63,7 @@ def ingest_trades_to_index(spark: SparkSession, data_dir: str, run_date=None, in
     checkpoint = checkpoint or f"{base}/checkpoint"
     source = source or landed_stream_source(data_dir, TRADE_TOPIC)
     target = sink or {"format": "parquet", "path": index_dir}
-    run_available(index_stream(spark, source, run_date), checkpoint, target)
+    write_index(index_stream(spark, source, run_date), target, checkpoint)
     return read_index(spark, index_dir)
 
 
