@@ -60,9 +60,14 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+# The odd-rows folder is also checked with DuckDB in another time zone: the
+# reference SQL takes every date and bucket in UTC explicitly.
+FOLDERS = [("sf0.01", "UTC"), ("odd", "America/New_York")]
+
+
+@pytest.mark.parametrize("folder,duck_zone", FOLDERS, ids=[f[0] for f in FOLDERS])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_reference_sql(spark, data_root, folder, duck_zone, job, sql):
     data_dir = f"{data_root}/{folder}"
-    problems = oracle.diff(job(spark, data_dir), oracle.duck(data_dir), sql)
+    problems = oracle.diff(job(spark, data_dir), oracle.duck(data_dir, duck_zone), sql)
     assert not problems, problems

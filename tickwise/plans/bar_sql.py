@@ -182,5 +182,7 @@ WHERE f.slope IS NOT NULL
 """
 
 # The same regression over one-minute bars built from the decoded trades (UTC).
+_TRADE_BARS_UTC_SQL = f"SELECT ticker, timezone('UTC', ts) AS ts, close FROM ({TRADE_MINUTE_BARS_SQL})"
+
 NEXT_DAY_REGRESSION_FROM_TRADES_SQL = fit_sql(pairs_sql(
-    f"SELECT * FROM ({all_returns_sql(TRADE_MINUTE_BARS_SQL)}) WHERE pos > 0"))
+    f"SELECT * FROM ({all_returns_sql(_TRADE_BARS_UTC_SQL)}) WHERE pos > 0"))

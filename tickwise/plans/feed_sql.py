@@ -2,8 +2,9 @@
 
 Each constant states what one job returns, written directly from the
 rules in the job's docstring and independently of the Spark plan.  Tables
-are read as views named after the landed tables.  Timestamps assume a
-UTC DuckDB session.
+are read as views named after the landed tables.  Every date, minute and
+hour is taken in UTC explicitly (``timezone('UTC', ...)``), so the SQL does
+not depend on the DuckDB session's time zone.
 """
 
 # Distinct trade-topic records.
@@ -32,7 +33,7 @@ SELECT partition, "offset", ticker, price, exchange_id, trade_size, date_time FR
 
 FRAME_TRADE_TIMES_SQL = f"""
 SELECT partition, "offset", TRY_CAST(date_time AS BIGINT) AS trade_ns,
-       make_timestamp(TRY_CAST(date_time AS BIGINT) // 1000)::TIMESTAMPTZ AS date_time
+       timezone('UTC', make_timestamp(TRY_CAST(date_time AS BIGINT) // 1000)) AS date_time
 FROM ({TRADE_FIELD_TEXT_SQL})
 """
 
@@ -42,7 +43,7 @@ SELECT partition, "offset", "timestamp", ticker,
        CASE WHEN isfinite(TRY_CAST(price AS DOUBLE)) THEN TRY_CAST(price AS DOUBLE) END AS price,
        TRY_CAST(trunc(TRY_CAST(exchange_id AS DOUBLE)) AS INTEGER) AS exchange_id,
        TRY_CAST(trunc(TRY_CAST(trade_size AS DOUBLE)) AS INTEGER) AS trade_size,
-       make_timestamp(TRY_CAST(date_time AS BIGINT) // 1000)::TIMESTAMPTZ AS date_time,
+       timezone('UTC', make_timestamp(TRY_CAST(date_time AS BIGINT) // 1000)) AS date_time,
        trade_id
 FROM ({TRADE_FIELD_TEXT_SQL})
 WHERE ticker IS NOT NULL AND price IS NOT NULL AND exchange_id IS NOT NULL
@@ -54,13 +55,13 @@ SELECT partition, "offset", ticker, price, exchange_id, trade_size, date_time FR
 """
 
 RUN_DATE_TRADES_SQL = f"""
-SELECT * FROM ({DECODE_TRADES_SQL}) WHERE CAST(date_time AS DATE) = DATE '2026-03-19'
+SELECT * FROM ({DECODE_TRADES_SQL}) WHERE CAST(timezone('UTC', date_time) AS DATE) = DATE '2026-03-19'
 """
 
 INDEX_DOCUMENTS_SQL = f"""
 SELECT partition, "offset", ticker, CASE WHEN length(ticker) <= 256 THEN ticker END AS ticker_keyword,
        CAST(price AS FLOAT) AS price, CAST(exchange_id AS BIGINT) AS exchange_id,
-       CAST(trade_size AS BIGINT) AS trade_size, date_trunc('millisecond', date_time) AS date_time
+       CAST(trade_size AS BIGINT) AS trade_size, timezone('UTC', date_trunc('millisecond', timezone('UTC', date_time))) AS date_time
 FROM ({RUN_DATE_TRADES_SQL})
 """
 
@@ -147,7 +148,7 @@ FROM marked GROUP BY session
 
 PARTITION_MINUTE_THROUGHPUT_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM feed_frames)
-SELECT topic, partition, date_trunc('minute', "timestamp") AS minute, count(*) AS records,
+SELECT topic, partition, timezone('UTC', date_trunc('minute', timezone('UTC', "timestamp"))) AS minute, count(*) AS records,
        sum(coalesce(octet_length(value), 0)) AS bytes, min("offset") AS min_offset, max("offset") AS max_offset
 FROM r GROUP BY ALL
 """
@@ -193,11 +194,11 @@ GROUP BY ticker, exchange_id, trade_id, date_time
 LATE_TRADE_REPORT_SQL = f"""
 SELECT partition, "offset", ticker, date_time, "timestamp" AS arrival,
        (epoch_us("timestamp") - epoch_us(date_time)) / 1000.0 AS delay_ms,
-       CAST("timestamp" AS DATE) <> CAST(date_time AS DATE) AS other_date
+       CAST(timezone('UTC', "timestamp") AS DATE) <> CAST(timezone('UTC', date_time) AS DATE) AS other_date
 FROM ({DECODED_TRADES_SQL})
 WHERE date_time IS NOT NULL
   AND ((epoch_us("timestamp") - epoch_us(date_time)) / 1000.0 >= 60000
-       OR CAST("timestamp" AS DATE) <> CAST(date_time AS DATE))
+       OR CAST(timezone('UTC', "timestamp") AS DATE) <> CAST(timezone('UTC', date_time) AS DATE))
 """
 
 UNKNOWN_TICKER_FRAMES_SQL = f"""
@@ -208,14 +209,14 @@ GROUP BY ticker
 """
 
 EXCHANGE_DAILY_ACTIVITY_SQL = f"""
-WITH t AS (SELECT *, CAST(date_time AS DATE) AS day FROM ({DECODED_TRADES_SQL}) WHERE date_time IS NOT NULL)
+WITH t AS (SELECT *, CAST(timezone('UTC', date_time) AS DATE) AS day FROM ({DECODED_TRADES_SQL}) WHERE date_time IS NOT NULL)
 SELECT exchange_id, day, count(*) AS trades, sum(trade_size) AS volume, count(DISTINCT ticker) AS tickers,
        count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
 FROM t GROUP BY exchange_id, day
 """
 
 TOP_TICKERS_BY_TRADES_SQL = f"""
-WITH t AS (SELECT *, CAST(date_time AS DATE) AS day FROM ({DECODED_TRADES_SQL}) WHERE date_time IS NOT NULL),
+WITH t AS (SELECT *, CAST(timezone('UTC', date_time) AS DATE) AS day FROM ({DECODED_TRADES_SQL}) WHERE date_time IS NOT NULL),
 g AS (SELECT day, ticker, count(*) AS trades, coalesce(sum(trade_size), 0) AS volume FROM t GROUP BY day, ticker),
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY trades DESC, volume DESC,
                                    encode(ticker) ASC) AS rank FROM g)
@@ -225,10 +226,10 @@ SELECT day, rank, ticker, trades, volume FROM r WHERE rank <= 10
 # One-minute and daily trade bars; first/last by (date_time, partition, offset).
 TRADE_MINUTE_BARS_SQL = f"""
 WITH t AS (SELECT * FROM ({DECODED_TRADES_SQL}) WHERE date_time IS NOT NULL AND price IS NOT NULL),
-o AS (SELECT *, date_trunc('minute', date_time) AS ts,
-             row_number() OVER (PARTITION BY ticker, date_trunc('minute', date_time)
+o AS (SELECT *, timezone('UTC', date_trunc('minute', timezone('UTC', date_time))) AS ts,
+             row_number() OVER (PARTITION BY ticker, timezone('UTC', date_trunc('minute', timezone('UTC', date_time)))
                                 ORDER BY date_time, partition, "offset") AS rn_first,
-             row_number() OVER (PARTITION BY ticker, date_trunc('minute', date_time)
+             row_number() OVER (PARTITION BY ticker, timezone('UTC', date_trunc('minute', timezone('UTC', date_time)))
                                 ORDER BY date_time DESC, partition DESC, "offset" DESC) AS rn_last FROM t)
 SELECT ticker, ts, max(price) FILTER (WHERE rn_first = 1) AS open, max(price) AS high, min(price) AS low,
        max(price) FILTER (WHERE rn_last = 1) AS close, sum(trade_size) AS volume, count(*) AS trades
@@ -236,7 +237,7 @@ FROM o GROUP BY ticker, ts
 """
 
 TRADE_DAILY_BARS_SQL = f"""
-WITH t AS (SELECT *, CAST(date_time AS DATE) AS day FROM ({DECODED_TRADES_SQL})
+WITH t AS (SELECT *, CAST(timezone('UTC', date_time) AS DATE) AS day FROM ({DECODED_TRADES_SQL})
            WHERE date_time IS NOT NULL AND price IS NOT NULL),
 o AS (SELECT *, row_number() OVER (PARTITION BY ticker, day ORDER BY date_time, partition, "offset") AS rn_first,
              row_number() OVER (PARTITION BY ticker, day ORDER BY date_time DESC, partition DESC, "offset" DESC)
@@ -248,7 +249,7 @@ FROM o GROUP BY ticker, day
 """
 
 WATCHLIST_ACTIVITY_SQL = f"""
-WITH t AS (SELECT ticker, count(*) AS trades, count(DISTINCT CAST(date_time AS DATE)) AS trade_days,
+WITH t AS (SELECT ticker, count(*) AS trades, count(DISTINCT CAST(timezone('UTC', date_time) AS DATE)) AS trade_days,
                   max(date_time) AS last_trade FROM ({DECODED_TRADES_SQL}) GROUP BY ticker),
 b AS (SELECT ticker, count(*) AS bars, count(DISTINCT CAST(date AS DATE)) AS bar_days
       FROM (SELECT DISTINCT ticker, date FROM vendor_bars) GROUP BY ticker)
@@ -302,14 +303,14 @@ FROM keys k LEFT JOIN a USING (topic, partition) LEFT JOIN b USING (topic, parti
 """
 
 SEND_OUTCOME_SUMMARY_SQL = """
-SELECT topic, date_trunc('hour', sent_at) AS hour, error, count(*) AS sends,
+SELECT topic, timezone('UTC', date_trunc('hour', timezone('UTC', sent_at))) AS hour, error, count(*) AS sends,
        max((epoch_us(acked_at) - epoch_us(sent_at)) / 1000.0) AS max_ack_ms,
        avg((epoch_us(acked_at) - epoch_us(sent_at)) / 1000.0) AS mean_ack_ms
 FROM send_receipts GROUP BY ALL
 """
 
 APPROX_DISTINCT_TICKERS_PER_DAY_SQL = f"""
-SELECT CAST(date_time AS DATE) AS day, count(*) AS trades, count(DISTINCT ticker) AS tickers
+SELECT CAST(timezone('UTC', date_time) AS DATE) AS day, count(*) AS trades, count(DISTINCT ticker) AS tickers
 FROM ({DECODED_TRADES_SQL}) WHERE date_time IS NOT NULL GROUP BY ALL
 """
 
@@ -321,7 +322,7 @@ SELECT ticker, price, exchange_id, trade_size, date_time FROM ({RUN_DATE_TRADES_
 # Documents the stream delivers for a run date equal to the session's current date.
 INGEST_TRADES_TO_INDEX_SQL = f"""
 SELECT ticker, price, exchange_id, trade_size, date_time FROM ({DECODE_TRADES_SQL})
-WHERE CAST(date_time AS DATE) = current_date
+WHERE CAST(timezone('UTC', date_time) AS DATE) = CAST(timezone('UTC', current_timestamp) AS DATE)
 """
 
 # Minute bars over the trades that arrived at most 10 minutes after their trade time.
@@ -344,7 +345,7 @@ FROM ({RUN_DATE_TRADES_SQL}) GROUP BY ticker
 """
 
 TRADE_VWAP_MINUTE_BARS_SQL = f"""
-SELECT ticker, date_trunc('minute', date_time) AS ts, count(*) AS trades, sum(trade_size) AS volume,
+SELECT ticker, timezone('UTC', date_trunc('minute', timezone('UTC', date_time))) AS ts, count(*) AS trades, sum(trade_size) AS volume,
        sum(price * trade_size) AS notional,
        CASE WHEN sum(trade_size) <> 0 THEN sum(price * trade_size) / sum(trade_size) END AS vwap
 FROM ({DECODED_TRADES_SQL})
