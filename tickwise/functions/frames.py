@@ -89,6 +89,20 @@ def payload_field(frame: Column, key: str) -> Column:
     return frame.getField("data").getItem(key)
 
 
+def literal_number_text(text: Column, key: str, parsed: Column) -> Column:
+    """The field's number exactly as written in the frame, where the parser reprinted it.
+
+    Spark's JSON reader reprints an unquoted number (``1e3`` becomes
+    ``1000.0``).  The literal is taken from the raw text -- the first bare
+    number after ``"<key>":`` -- and used only when it is numerically equal to
+    the parsed value, so it can never replace a different field's value.
+    Quoted values and everything else keep the parsed text.
+    """
+    lit = F.regexp_extract(text, '"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = (lit != "") & (lit.try_cast("double") == parsed.try_cast("double"))
+    return F.when(same, lit).otherwise(parsed)
+
+
 def is_control_frame(text: Column) -> Column:
     """True when the first line of the text contains the control marker.
 

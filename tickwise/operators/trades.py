@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.frames import (CONTROL_STREAMS, TRADE_FIELD_KEYS, TRADE_ID_KEY, frame_text,
-                                       is_json_object, payload_field, with_parsed_frame)
+                                       is_json_object, literal_number_text, payload_field, with_parsed_frame)
 from tickwise.functions.numbers import nanos_text_to_long, nanos_to_timestamp, to_double, to_int_truncated
 from tickwise.functions.timecols import MICROS_PER_SECOND, utc_date, utc_floor
 
@@ -34,11 +34,21 @@ TRADE_SCHEMA = T.StructType([
 KEYWORD_MAX_CHARS = 256
 
 
-def extract_trade_fields(records: DataFrame, keep=("partition", "offset"), trade_id: bool = False) -> DataFrame:
-    """The five trade fields as text (NULL when absent or JSON null); no row dropped."""
+def extract_trade_fields(records: DataFrame, keep=("partition", "offset"), trade_id: bool = False,
+                         literal_numbers: bool = False) -> DataFrame:
+    """The five trade fields as text (NULL when absent or JSON null); no row dropped.
+
+    With ``literal_numbers`` an unquoted number keeps its exact literal text
+    (``1e3`` rather than ``1000.0``); the decoded values are the same either way.
+    """
     parsed = with_parsed_frame(records.select(*keep, "value"), frame_text(F.col("value")))
     frame = F.col("_frame")
-    fields = [payload_field(frame, key).alias(name) for name, key in TRADE_FIELD_KEYS]
+    if literal_numbers:
+        text = frame_text(F.col("value"))
+        fields = [literal_number_text(text, key, payload_field(frame, key)).alias(name)
+                  for name, key in TRADE_FIELD_KEYS]
+    else:
+        fields = [payload_field(frame, key).alias(name) for name, key in TRADE_FIELD_KEYS]
     if trade_id:
         fields.append(payload_field(frame, TRADE_ID_KEY).alias("trade_id"))
     return parsed.select(*keep, *fields)

@@ -13,8 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.frames import TRADE_FIELD_KEYS as TR_FIELD_KEYS
-from tickwise.functions.frames import frame_text, is_control_frame, payload_field, with_parsed_frame
+from tickwise.functions.frames import (TRADE_FIELD_KEYS, frame_text, is_control_frame, payload_field,
+                                       with_parsed_frame)
 from tickwise.functions.timecols import (MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_div, millis_between,
                                          utc_date, utc_floor)
 from tickwise.operators import bars as B
@@ -34,7 +34,7 @@ RECORD = ["partition", "offset"]
 def _complete(frame):
     """True when the payload carries all five trade fields (what decoding keeps)."""
     ok = F.lit(True)
-    for _, key in TR_FIELD_KEYS:
+    for _, key in TRADE_FIELD_KEYS:
         ok = ok & payload_field(frame, key).isNotNull()
     return ok
 
@@ -197,8 +197,11 @@ def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- decoding jobs ---------------------------------------------------------------------
 
 def extract_trade_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five trade fields of every trade-topic record as text; nothing dropped."""
-    return FR.distinct_records(TR.extract_trade_fields(trade_records(spark, data_dir)), RECORD)
+    """The five trade fields of every trade-topic record as text; nothing dropped.
+
+    Numbers keep their literal text as written in the frame.
+    """
+    return FR.distinct_records(TR.extract_trade_fields(trade_records(spark, data_dir), literal_numbers=True), RECORD)
 
 
 def frame_trade_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,17 @@ SELECT partition, "offset", "timestamp", v,
 FROM obj
 """
 
+def _literal(key: str, col: str) -> str:
+    """A bare number's text exactly as written, when it equals the parsed value."""
+    lit = f"""regexp_extract(v, '"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)"""
+    return (f"CASE WHEN {lit} <> '' AND TRY_CAST({lit} AS DOUBLE) = TRY_CAST({col} AS DOUBLE) "
+            f"THEN {lit} ELSE {col} END AS {col}")
+
+
 EXTRACT_TRADE_FIELDS_SQL = f"""
-SELECT partition, "offset", ticker, price, exchange_id, trade_size, date_time FROM ({TRADE_FIELD_TEXT_SQL})
+SELECT partition, "offset", {_literal('T', 'ticker')}, {_literal('p', 'price')}, {_literal('x', 'exchange_id')},
+       {_literal('s', 'trade_size')}, {_literal('t', 'date_time')}
+FROM ({TRADE_FIELD_TEXT_SQL})
 """
 
 FRAME_TRADE_TIMES_SQL = f"""
