@@ -79,3 +79,15 @@ def test_bar_store_upsert_is_idempotent(spark, odd):
     stored = rows(latest_bars(spark, root).select("ticker", "ts", "close", "fetched_at"))
     merged = rows(bar_jobs.merge_bar_fetches(spark, odd).select("ticker", "ts", "close", "fetched_at"))
     assert [tuple(map(str, r)) for r in stored] == [tuple(map(str, r)) for r in merged]
+
+
+def test_too_late_side_output_is_exact(spark, odd):
+    root = tempfile.mkdtemp(prefix="late-")
+    aggregates.stream_minute_bars(spark, odd, lateness_minutes=10, root=root)
+    side = spark.read.parquet(f"{root}/too_late").select("partition", "offset")
+    t = feed_jobs.decoded_trades(spark, odd, arrival=True) \
+        .filter(F.col("date_time").isNotNull() & F.col("price").isNotNull())
+    late = t.filter(F.unix_micros("timestamp") - F.unix_micros("date_time") > 10 * 60 * 1_000_000) \
+        .select("partition", "offset")
+    assert side.count() == late.count()
+    assert side.exceptAll(late).count() == 0
