@@ -91,3 +91,27 @@ def test_too_late_side_output_is_exact(spark, odd):
         .select("partition", "offset")
     assert side.count() == late.count()
     assert side.exceptAll(late).count() == 0
+
+
+def test_streams_over_an_empty_source_return_empty_tables(spark):
+    empty = tempfile.mkdtemp(prefix="no-frames-")
+    source = {"format": "parquet", "path": empty, "glob": "feed_frames.parquet", "topic": "trades.live"}
+    bars = aggregates.stream_minute_bars(spark, empty, root=tempfile.mkdtemp(), source=source)
+    assert bars.count() == 0 and bars.columns == ["ticker", "ts", "open", "high", "low", "close", "volume", "trades"]
+    docs = index.ingest_trades_to_index(spark, empty, run_date=RUN_DATE, source=source,
+                                        index_dir=tempfile.mkdtemp() + "/docs", checkpoint=tempfile.mkdtemp())
+    assert docs.count() == 0
+    emitted = dedupe.stream_trade_dedupe(spark, empty, root=tempfile.mkdtemp(), source=source)
+    assert emitted.count() == 0
+
+
+def test_bar_store_skips_a_failed_snapshot(spark, odd):
+    root = tempfile.mkdtemp(prefix="store-")
+    bars = bar_jobs.vendor_bars(spark, odd)
+    first = upsert_fetch(spark, root, bars).count()
+    # A snapshot folder without a commit marker stands for a write that died halfway.
+    os.makedirs(f"{root}/snapshot=1")
+    again = upsert_fetch(spark, root, bars)
+    assert again.count() == first
+    assert sorted(os.listdir(root)) == ["snapshot=0", "snapshot=1", "snapshot=2"]
+    assert latest_bars(spark, root).count() == first

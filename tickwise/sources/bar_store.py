@@ -52,7 +52,8 @@ def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BAR_TABLE_SCHEMA).parquet(path).select(*COLUMNS)
 
 
-def _snapshots(spark: SparkSession, root: str) -> list[int]:
+def _snapshots(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
+    """Snapshot numbers under ``root``; by default only those whose write committed."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(root)
@@ -62,9 +63,11 @@ def _snapshots(spark: SparkSession, root: str) -> list[int]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("snapshot=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
+        if not (st.isDirectory() and name.startswith("snapshot=")):
+            continue
+        if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            continue
+        out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
@@ -78,6 +81,8 @@ def upsert_fetch(spark: SparkSession, root: str, fetch: DataFrame) -> DataFrame:
     current = latest_bars(spark, root)
     incoming = fetch.select(*COLUMNS)
     merged = merge_fetches(incoming if current is None else current.unionByName(incoming))
-    snaps = _snapshots(spark, root)
-    nxt = (snaps[-1] + 1) if snaps else 0
+    # Number past every attempt, committed or not, so a write that died
+    # halfway is never reused or read.
+    attempts = _snapshots(spark, root, complete_only=False)
+    nxt = (attempts[-1] + 1) if attempts else 0
     return write_bar_table(merged, f"{root}/snapshot={nxt}")

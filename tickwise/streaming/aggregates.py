@@ -20,7 +20,7 @@ from tickwise.operators import trades as TR
 from tickwise.sources.storage import job_dir
 from tickwise.sources.tables import TRADE_TOPIC
 from tickwise.sources.topic import landed_stream_source
-from tickwise.streaming.common import decoded_stream, ordering_key, run_available
+from tickwise.streaming.common import decoded_stream, ordering_key, read_output, run_available
 
 BAR_PARTIAL = ("ticker string, ts timestamp, open_key struct<date_time:timestamp,partition:int,offset:bigint>, "
                "open double, close_key struct<date_time:timestamp,partition:int,offset:bigint>, close double, "
@@ -75,7 +75,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str, lateness_minutes: flo
 
 
 def read_minute_bars(spark: SparkSession, bars_log: str) -> DataFrame:
-    return merge_minute_partials(spark.read.schema(BAR_PARTIAL).parquet(bars_log)) \
+    return merge_minute_partials(read_output(spark, bars_log, BAR_PARTIAL)) \
         .select("ticker", "ts", "open", "high", "low", "close", "volume", "trades")
 
 
@@ -97,7 +97,7 @@ def stream_latest_trade_per_ticker(spark: SparkSession, data_dir: str, root: str
          .write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}"))
 
     run_available(trades, f"{root}/checkpoint", write)
-    parts = spark.read.schema(LATEST_PARTIAL).parquet(f"{root}/partials")
+    parts = read_output(spark, f"{root}/partials", LATEST_PARTIAL)
     merged = parts.groupBy("ticker").agg(F.max_by("latest", "latest.key").alias("l"),
                                          F.sum("trades").alias("trades"))
     return merged.select("ticker", F.col("l.price").alias("price"), F.col("l.trade_size").alias("trade_size"),
@@ -126,7 +126,7 @@ def stream_run_date_ticker_counts(spark: SparkSession, data_dir: str, run_date=d
          .write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}"))
 
     run_available(trades, f"{root}/checkpoint", write)
-    parts = spark.read.schema(COUNTS_PARTIAL).parquet(f"{root}/partials")
+    parts = read_output(spark, f"{root}/partials", COUNTS_PARTIAL)
     return parts.groupBy("ticker").agg(
         F.sum("trades").cast("long").alias("trades"), F.sum("volume").cast("long").alias("volume"),
         F.sum("notional").alias("notional"), F.min("first_trade").alias("first_trade"),

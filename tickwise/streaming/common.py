@@ -57,6 +57,15 @@ def run_available(stream: DataFrame, checkpoint: str, sink, trigger_once: bool =
     return q
 
 
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a folder a stream wrote, with its declared schema; empty if nothing was written yet."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def ordering_key() -> F.Column:
     """Order of trades within a symbol: trade time, then partition, then offset."""
     return F.struct("date_time", "partition", "offset")

@@ -29,7 +29,7 @@ from tickwise.functions.timecols import MICROS_PER_SECOND
 from tickwise.sources.storage import job_dir
 from tickwise.sources.tables import TRADE_TOPIC
 from tickwise.sources.topic import landed_stream_source
-from tickwise.streaming.common import decoded_stream, run_available
+from tickwise.streaming.common import decoded_stream, read_output, run_available
 
 OUTPUT_COLUMNS = ["partition", "offset", "ticker", "exchange_id", "trade_id", "date_time", "price", "trade_size"]
 OUTPUT = ("partition int, offset bigint, ticker string, exchange_id int, trade_id string, "
@@ -112,4 +112,4 @@ def stream_trade_dedupe(spark: SparkSession, data_dir: str, horizon_minutes: flo
     trades = decoded_stream(spark, source, trade_id=True)
     run_available(dedupe_by_identity(trades, horizon_minutes, buckets), f"{root}/checkpoint",
                   {"format": "parquet", "path": f"{root}/emitted"})
-    return spark.read.parquet(f"{root}/emitted").select(*OUTPUT_COLUMNS)
+    return read_output(spark, f"{root}/emitted", OUTPUT).select(*OUTPUT_COLUMNS)

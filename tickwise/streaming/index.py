@@ -21,7 +21,7 @@ from tickwise.operators import trades as TR
 from tickwise.sources.storage import job_dir
 from tickwise.sources.tables import FEED_FRAMES_SCHEMA, TRADE_TOPIC, table_path
 from tickwise.sources.topic import landed_stream_source
-from tickwise.streaming.common import decoded_stream, run_available
+from tickwise.streaming.common import decoded_stream, read_output, run_available
 
 DOCUMENT_COLUMNS = list(TR.TRADE_COLUMNS)
 
@@ -68,7 +68,7 @@ def ingest_trades_to_index(spark: SparkSession, data_dir: str, run_date=None, in
 
 
 def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
-    return spark.read.parquet(index_dir).select(*DOCUMENT_COLUMNS)
+    return read_output(spark, index_dir, TR.TRADE_SCHEMA).select(*DOCUMENT_COLUMNS)
 
 
 def backfill_documents(records: DataFrame, run_date) -> DataFrame:
