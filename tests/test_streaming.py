@@ -35,7 +35,8 @@ def test_backfill_replaces_only_its_date(spark, odd):
     assert a == b and len(a) > 0
     everything = spark.read.parquet(root)
     assert everything.count() == len(a) + len(other)
-    assert sorted(os.listdir(root)) == ["trade_date=2026-03-19", "trade_date=2026-03-20"]
+    assert sorted(d for d in os.listdir(root) if not d.startswith(("_", "."))) == [
+        "trade_date=2026-03-19", "trade_date=2026-03-20"]
 
 
 def test_minute_bars_stream_equals_batch_and_restart(spark, odd):

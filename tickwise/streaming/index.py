@@ -78,9 +78,15 @@ def backfill_documents(records: DataFrame, run_date) -> DataFrame:
 
 
 def write_date_partition(docs: DataFrame, index_root: str, run_date) -> None:
-    """Replace the ``trade_date=<run_date>`` folder of the index, leaving other dates alone."""
-    day = (run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))).isoformat()
-    docs.write.mode("overwrite").parquet(f"{index_root}/trade_date={day}")
+    """Replace the ``trade_date=<run_date>`` partition of the index, leaving other dates alone.
+
+    Dynamic partition overwrite stages the new files and swaps in only the
+    partitions present in the output, so other dates are never touched.
+    """
+    day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
+    (docs.withColumn("trade_date", F.lit(day))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("trade_date").parquet(index_root))
 
 
 def backfill_index_for_date(spark: SparkSession, data_dir: str, run_date=dt.date(2026, 3, 19),
