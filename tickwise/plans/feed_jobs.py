@@ -368,8 +368,12 @@ def approx_distinct_tickers_per_day(spark: SparkSession, data_dir: str, rsd: flo
                                 F.approx_count_distinct("ticker", rsd).alias("tickers"))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate 5th, 50th and 95th price percentiles per ticker and UTC date."""
+def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Approximate 5th, 50th and 95th price percentiles per ticker and UTC date.
+
+    ``percentile_approx`` keeps a mergeable sketch per group whose rank error
+    is at most 1/accuracy (0.1% by default); sketches combine map-side.
+    """
     t = dated_trades(spark, data_dir).filter(F.col("price").isNotNull())
     q = F.percentile_approx("price", [0.05, 0.5, 0.95], accuracy)
     g = t.groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("trades"), q.alias("_q"))
@@ -377,8 +381,11 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
                     F.col("_q")[2].alias("p95"))
 
 
-def approx_arrival_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentiles of arrival delay per ticker and UTC date."""
+def approx_arrival_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of arrival delay per ticker and UTC date.
+
+    Rank error at most 1/accuracy (0.1% by default), from mergeable sketches.
+    """
     t = dated_trades(spark, data_dir, arrival=True) \
         .withColumn("delay_ms", millis_between("timestamp", "date_time"))
     q = F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy)
