@@ -93,3 +93,17 @@ def test_schema_check_rejects_wrong_types(spark):
     assert TR.check_trade_schema(good) is good
     with pytest.raises(TypeError, match="price"):
         TR.check_trade_schema(good.withColumn("price", good["price"].cast("string")))
+
+
+def test_every_truncation_gives_no_stream_and_no_trade(spark):
+    from pyspark.sql import functions as F
+
+    from tickwise.functions.frames import frame_text, with_parsed_frame
+    prefixes = [GOOD[:i] for i in range(1, len(GOOD))]
+    df = frames(spark, prefixes)
+    assert TR.decode_trades(df).count() == 0
+    assert df.select(FR.frame_stream(F.col("value")).alias("s")).filter(F.col("s").isNotNull()).count() == 0
+    parsed = with_parsed_frame(df, frame_text(F.col("value")))
+    assert parsed.filter(F.col("_frame").getField("stream").isNotNull()).count() == 0
+    reasons = {r["reason"] for r in TR.quarantine_reasons(df).collect()}
+    assert reasons == {"not_json"}
