@@ -78,6 +78,11 @@ def test_pairing_error_names_tickers(spark):
         B.pair_by_position(f, t, on_mismatch="error").collect()
     same = spark.createDataFrame([("A", 0, 5.0), ("A", 1, 6.0), ("B", 0, 7.0)], "ticker string, pos int, close double")
     assert B.pair_by_position(f, same, on_mismatch="error").count() == 3
+    grid = f.select("ticker", "pos", "ret", F.lit(None).cast("double").alias("close"), F.lit("f").alias("side")) \
+        .unionByName(t.select("ticker", "pos", F.lit(None).cast("double").alias("ret"), "close", F.lit("t").alias("side")))
+    assert B.pair_sides(grid).count() == 2
+    with pytest.raises(Exception, match="A, B"):
+        B.pair_sides(grid, on_mismatch="error").collect()
 
 
 def test_merge_fetches_order_free_and_idempotent(spark):

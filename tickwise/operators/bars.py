@@ -190,16 +190,7 @@ def pair_by_position(features: DataFrame, targets: DataFrame, x: str = "ret", y:
         raise ValueError("on_mismatch must be 'truncate' or 'error'")
     fl = f.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nf"))
     tl = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nt"))
-    bad = (fl.join(tl, keys, "inner").filter(F.col("_nf") != F.col("_nt"))
-           .agg(F.count(F.lit(1)).alias("_bad"),
-                F.array_join(F.sort_array(F.collect_list(F.concat_ws("/", *keys))), ", ").alias("_names"))
-           .filter(F.col("_bad") > 0))
-    message = F.concat(F.lit("feature and target sides differ in length for: "), F.col("_names"))
-    failing = bad.select(*[F.lit(None).cast(pairs.schema[k].dataType).alias(k) for k in keys],
-                         F.lit(None).cast("int").alias("pos"),
-                         F.raise_error(message).cast("double").alias("x"),
-                         F.lit(None).cast("double").alias("y"))
-    return pairs.unionByName(failing)
+    return _fail_on_length_mismatch(pairs, fl.join(tl, keys, "inner"), keys)
 
 
 def pair_sides(grid: DataFrame, x: str = "ret", y: str = "close", keys=(KEY,), side: str = "side",
@@ -216,21 +207,31 @@ def pair_sides(grid: DataFrame, x: str = "ret", y: str = "close", keys=(KEY,), s
     pairs = grid.groupBy(*keys, "pos").agg(
         F.max(F.when(is_f, F.col(x))).alias("x"), F.max(F.when(is_t, F.col(y))).alias("y"),
         F.max(is_f.cast("int")).alias("_f"), F.max(is_t.cast("int")).alias("_t"))
-    if on_mismatch == "error":
-        lengths = pairs.groupBy(*keys).agg(F.sum("_f").alias("_nf"), F.sum("_t").alias("_nt"))
-        bad = (lengths.filter((F.col("_nf") > 0) & (F.col("_nt") > 0) & (F.col("_nf") != F.col("_nt")))
-               .agg(F.count(F.lit(1)).alias("_bad"),
-                    F.array_join(F.sort_array(F.collect_list(F.concat_ws("/", *keys))), ", ").alias("_names"))
-               .filter(F.col("_bad") > 0))
-        message = F.concat(F.lit("feature and target sides differ in length for: "), F.col("_names"))
-        failing = bad.select(*[F.lit(None).cast(grid.schema[k].dataType).alias(k) for k in keys],
-                             F.lit(None).cast("int").alias("pos"), F.raise_error(message).cast("double").alias("x"),
-                             F.lit(None).cast("double").alias("y"))
-        both = pairs.filter((F.col("_f") == 1) & (F.col("_t") == 1)).select(*keys, "pos", "x", "y")
-        return both.unionByName(failing)
-    if on_mismatch != "truncate":
+    if on_mismatch not in ("truncate", "error"):
         raise ValueError("on_mismatch must be 'truncate' or 'error'")
-    return pairs.filter((F.col("_f") == 1) & (F.col("_t") == 1)).select(*keys, "pos", "x", "y")
+    both = pairs.filter((F.col("_f") == 1) & (F.col("_t") == 1)).select(*keys, "pos", "x", "y")
+    if on_mismatch == "truncate":
+        return both
+    lengths = pairs.groupBy(*keys).agg(F.sum("_f").alias("_nf"), F.sum("_t").alias("_nt")) \
+        .filter((F.col("_nf") > 0) & (F.col("_nt") > 0))
+    return _fail_on_length_mismatch(both, lengths, keys)
+
+
+def _fail_on_length_mismatch(pairs: DataFrame, lengths: DataFrame, keys) -> DataFrame:
+    """``pairs``, failing when evaluated if any group's ``_nf`` and ``_nt`` differ.
+
+    The check is lazy: one aggregate collects the names of all mismatched
+    groups (bounded by the number of groups) into the error message.
+    """
+    bad = (lengths.filter(F.col("_nf") != F.col("_nt"))
+           .agg(F.count(F.lit(1)).alias("_bad"),
+                F.array_join(F.sort_array(F.collect_list(F.concat_ws("/", *keys))), ", ").alias("_names"))
+           .filter(F.col("_bad") > 0))
+    message = F.concat(F.lit("feature and target sides differ in length for: "), F.col("_names"))
+    failing = bad.select(*[F.lit(None).cast(pairs.schema[k].dataType).alias(k) for k in keys],
+                         F.lit(None).cast("int").alias("pos"), F.raise_error(message).cast("double").alias("x"),
+                         F.lit(None).cast("double").alias("y"))
+    return pairs.unionByName(failing)
 
 
 def ohlcv(trades: DataFrame, bucket: Column, price: str = "price", size: str = "trade_size",
