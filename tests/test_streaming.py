@@ -1,6 +1,7 @@
 """Streaming jobs: results equal the batch jobs, and restarts add nothing."""
 
 import datetime as dt
+import math
 import os
 import tempfile
 
@@ -116,3 +117,20 @@ def test_bar_store_skips_a_failed_snapshot(spark, odd):
     assert again.count() == first
     assert sorted(os.listdir(root)) == ["snapshot=0", "snapshot=1", "snapshot=2"]
     assert latest_bars(spark, root).count() == first
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, odd):
+    folder = tempfile.mkdtemp(prefix="landed-")
+    spark.read.parquet(f"{odd}/feed_frames.parquet").repartition(3).write.parquet(f"{folder}/feed_frames.parquet")
+    got = {r["ticker"]: r for r in
+           aggregates.stream_run_date_ticker_counts(spark, folder, RUN_DATE, root=tempfile.mkdtemp()).collect()}
+    want = {r["ticker"]: r for r in
+            aggregates.stream_run_date_ticker_counts(spark, odd, RUN_DATE, root=tempfile.mkdtemp()).collect()}
+    assert got.keys() == want.keys() and len(got) > 0
+    for t, w in want.items():
+        g = got[t]
+        assert (g["trades"], g["volume"], g["first_trade"], g["last_trade"]) == \
+            (w["trades"], w["volume"], w["first_trade"], w["last_trade"])
+        # Sums of doubles may differ in the last bits when the input is split differently.
+        assert (g["notional"] is None and w["notional"] is None) or math.isclose(g["notional"], w["notional"],
+                                                                                 rel_tol=1e-12)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.sources.tables import FEED_FRAMES_SCHEMA, TRADE_TOPIC, read_table
+from tickwise.sources.tables import FEED_FRAMES_SCHEMA, TRADE_TOPIC, read_table, table_path
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
@@ -73,11 +73,26 @@ def read_topic_stream(spark: SparkSession, source: dict) -> DataFrame:
     return reader.parquet(source["path"]).filter(F.col("topic") == F.lit(topic))
 
 
-def landed_stream_source(data_dir: str, topic: str = TRADE_TOPIC) -> dict:
-    """Stream source over the landed ``feed_frames`` table of a data folder."""
+def landed_stream_source(data_dir: str, topic: str = TRADE_TOPIC, spark: SparkSession | None = None) -> dict:
+    """Stream source over the landed ``feed_frames`` table of a data folder.
+
+    A table stored as a folder of part files (the usual layout at scale) is
+    streamed as that folder, each new part file becoming new input; a table
+    stored as a single file is picked out of the data folder by name.
+    """
+    path = table_path(data_dir, "feed_frames")
+    if spark is not None and _is_directory(spark, path):
+        return {"format": "parquet", "path": path, "topic": topic}
     return {"format": "parquet", "path": data_dir, "glob": "feed_frames.parquet", "topic": topic}
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def publish_frames(frames: DataFrame, sink: dict) -> None:
     """Append frames (column ``value``, bytes or text) to a topic as unkeyed UTF-8 records.
 

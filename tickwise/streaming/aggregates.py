@@ -59,7 +59,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str, lateness_minutes: flo
     too-late trades are in ``<root>/too_late``.
     """
     root = root or job_dir(spark, "minute_bars")
-    source = source or landed_stream_source(data_dir, TRADE_TOPIC)
+    source = source or landed_stream_source(data_dir, TRADE_TOPIC, spark)
     trades = decoded_stream(spark, source).filter(F.col("date_time").isNotNull() & F.col("price").isNotNull())
     bars_log, late_log = f"{root}/partials", f"{root}/too_late"
 
@@ -87,7 +87,7 @@ def stream_latest_trade_per_ticker(spark: SparkSession, data_dir: str, root: str
                                    source: dict | None = None) -> DataFrame:
     """Keep the latest trade per symbol; a trade dated earlier never replaces a newer one."""
     root = root or job_dir(spark, "latest_trade")
-    source = source or landed_stream_source(data_dir, TRADE_TOPIC)
+    source = source or landed_stream_source(data_dir, TRADE_TOPIC, spark)
     trades = decoded_stream(spark, source).filter(F.col("date_time").isNotNull() & F.col("price").isNotNull())
     key = ordering_key()
     latest = F.struct(key.alias("key"), "price", "trade_size", "exchange_id", "date_time")
@@ -113,7 +113,7 @@ def stream_run_date_ticker_counts(spark: SparkSession, data_dir: str, run_date=d
                                   root: str | None = None, source: dict | None = None) -> DataFrame:
     """Running per-symbol trade count, volume and notional of the run date's trades."""
     root = root or job_dir(spark, "run_date_counts")
-    source = source or landed_stream_source(data_dir, TRADE_TOPIC)
+    source = source or landed_stream_source(data_dir, TRADE_TOPIC, spark)
     trades = TR.on_run_date(decoded_stream(spark, source), run_date)
     notional = F.when(F.col("price").isNotNull() & F.col("trade_size").isNotNull(),
                       F.col("price") * F.col("trade_size"))

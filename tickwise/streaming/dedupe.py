@@ -108,7 +108,7 @@ def stream_trade_dedupe(spark: SparkSession, data_dir: str, horizon_minutes: flo
                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Emit each trade once per horizon from the live stream; returns the emitted records."""
     root = root or job_dir(spark, "trade_dedupe")
-    source = source or landed_stream_source(data_dir, TRADE_TOPIC)
+    source = source or landed_stream_source(data_dir, TRADE_TOPIC, spark)
     trades = decoded_stream(spark, source, trade_id=True)
     run_available(dedupe_by_identity(trades, horizon_minutes, buckets), f"{root}/checkpoint",
                   {"format": "parquet", "path": f"{root}/emitted"})

@@ -61,7 +61,7 @@ def ingest_trades_to_index(spark: SparkSession, data_dir: str, run_date=None, in
     base = job_dir(spark, "index")
     index_dir = index_dir or f"{base}/documents"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    source = source or landed_stream_source(data_dir, TRADE_TOPIC)
+    source = source or landed_stream_source(data_dir, TRADE_TOPIC, spark)
     target = sink or {"format": "parquet", "path": index_dir}
     write_index(index_stream(spark, source, run_date), target, checkpoint)
     return read_index(spark, index_dir)
