@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.frames import (TRADE_FIELD_KEYS, frame_text, is_control_frame, payload_field,
                                        with_parsed_frame)
+from tickwise.functions.numbers import nanos_text_to_long, nanos_to_timestamp
 from tickwise.functions.timecols import (MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_div, millis_between,
                                          utc_date, utc_floor)
 from tickwise.operators import bars as B
@@ -104,22 +105,26 @@ def relay_feed_to_topic(spark: SparkSession, data_dir: str, sink: dict | None =
     return spark.read.parquet(target["path"]).select("run_id", "value", "arrival")
 
 
-def capture_run_summary(spark: SparkSession, data_dir: str, late_seconds: int = 10) -> DataFrame:
-    """Per capture run: records by fate (in window, late, control, unsubscribed, kept, trades).
+def capture_run_stats(spark: SparkSession, data_dir: str, late_seconds: int = 10,
+                      accuracy: int = 1000) -> DataFrame:
+    """Per capture run: records by fate, plus arrival-delay sketches of the kept trades.
 
     Records are tagged while still narrow (control marker, stream, complete
-    payload), matched to run windows extended by the late margin in one range
-    join, reduced to one row per record (its in-window run, or the late zones
-    it falls in when no window holds it), and counted per run.  The feed is
-    read and shuffled once.
+    payload, arrival delay), matched to run windows extended by the late
+    margin in one range join, reduced to one row per record (its in-window
+    run, or the late zones it falls in when no window holds it), and counted
+    per run.  The feed is read and shuffled once; columns a caller does not
+    select are pruned from the plan.
     """
     text = frame_text(F.col("value"))
     frame = F.col("_frame")
+    trade_time = nanos_to_timestamp(nanos_text_to_long(payload_field(frame, "t")))
     tagged = with_parsed_frame(trade_records(spark, data_dir), text).select(
         "partition", "offset", "timestamp",
         F.coalesce(is_control_frame(text), F.lit(False)).alias("_control"),
         frame.getField("stream").alias("_stream"),
-        F.coalesce(_complete(frame), F.lit(False)).alias("_complete"))
+        F.coalesce(_complete(frame), F.lit(False)).alias("_complete"),
+        millis_between(F.col("timestamp"), trade_time).alias("_delay_ms"))
     tagged = FR.distinct_records(tagged, RECORD)
     runs = read_table(spark, data_dir, "capture_runs")
     w = FR.run_windows(runs.select("run_id", "started_at", "window_seconds", "streams"), late_seconds)
@@ -130,11 +135,12 @@ def capture_run_summary(spark: SparkSession, data_dir: str, late_seconds: int =
         F.max(F.when(inside, F.col("run_id"))).alias("_in_run"),
         F.max(F.when(inside, subscribed)).alias("_sub"),
         F.collect_set(F.when(~inside, F.col("run_id"))).alias("_late_runs"),
-        F.first("_control").alias("_control"), F.first("_complete").alias("_complete"))
+        F.first("_control").alias("_control"), F.first("_complete").alias("_complete"),
+        F.first("_delay_ms").alias("_delay_ms"))
     role = F.when(F.col("_in_run").isNotNull(),
                   F.array(F.struct(F.col("_in_run").alias("run_id"), F.lit(True).alias("inside")))) \
         .otherwise(F.transform("_late_runs", lambda r: F.struct(r.alias("run_id"), F.lit(False).alias("inside"))))
-    c = per_record.select(F.inline(role), "_control", "_sub", "_complete")
+    c = per_record.select(F.inline(role), "_control", "_sub", "_complete", "_delay_ms")
     ins, ctl, sub = F.col("inside"), F.col("_control"), F.coalesce(F.col("_sub"), F.lit(False))
     counts = c.groupBy("run_id").agg(
         F.count(F.when(ins, 1)).alias("in_window"),
@@ -142,12 +148,38 @@ def capture_run_summary(spark: SparkSession, data_dir: str, late_seconds: int =
         F.count(F.when(ins & ctl, 1)).alias("control"),
         F.count(F.when(ins & ~ctl & ~sub, 1)).alias("unsubscribed"),
         F.count(F.when(ins & ~ctl & sub, 1)).alias("kept"),
-        F.count(F.when(ins & ~ctl & sub & F.col("_complete"), 1)).alias("trades"))
-    out = runs.select("run_id", "started_at").join(counts, "run_id", "left")
+        F.count(F.when(ins & ~ctl & sub & F.col("_complete"), 1)).alias("trades"),
+        F.percentile_approx(F.when(ins & ~ctl & sub & F.col("_complete"), F.col("_delay_ms")),
+                            [0.5, 0.9, 0.99], accuracy).alias("_delay_q"))
+    return runs.select("run_id", "started_at").join(counts, "run_id", "left")
+
+
+def capture_run_summary(spark: SparkSession, data_dir: str, late_seconds: int = 10) -> DataFrame:
+    """Per capture run: records by fate (in window, late, control, unsubscribed, kept, trades)."""
+    out = capture_run_stats(spark, data_dir, late_seconds)
     return out.select("run_id", "started_at", zero("in_window"), zero("late"), zero("control"),
                       zero("unsubscribed"), zero("kept"), zero("trades"))
 
 
+def capture_run_latency_report(spark: SparkSession, data_dir: str, late_seconds: int = 10) -> DataFrame:
+    """Per capture run: how late its kept trades arrived, and how much came after the deadline.
+
+    ``trades`` counts the run's kept records that decode to a complete trade;
+    ``p50_delay_ms``, ``p90_delay_ms`` and ``p99_delay_ms`` are approximate
+    percentiles (rank error at most 0.1%) of arrival minus trade time over those
+    trades that have a trade time; ``late_share`` is the share of the run's
+    records that arrived within ``late_seconds`` after the deadline, out of all
+    it received in the window or then (NULL when none).  Use it to size capture
+    windows.
+    """
+    out = capture_run_stats(spark, data_dir, late_seconds)
+    received = F.coalesce(F.col("in_window"), F.lit(0)) + F.coalesce(F.col("late"), F.lit(0))
+    return out.select("run_id", "started_at", zero("trades"),
+                      F.col("_delay_q")[0].alias("p50_delay_ms"), F.col("_delay_q")[1].alias("p90_delay_ms"),
+                      F.col("_delay_q")[2].alias("p99_delay_ms"),
+                      F.when(received > 0, F.coalesce(F.col("late"), F.lit(0)) / received).alias("late_share"))
+
+
 def infer_capture_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 10) -> DataFrame:
     """Capture sessions rebuilt from arrival times, split where arrivals pause longer than the gap.
 
