@@ -90,3 +90,15 @@ def bucket_start(df: DataFrame, col: str, minutes: int) -> Column:
 
 def interval_minutes(minutes: int) -> Column:
     return F.expr(f"INTERVAL {int(minutes)} MINUTES")
+
+
+def wall_clock_to_instant(ts, zone: str) -> Column:
+    """Instant of a wall-clock ``timestamp_ntz`` read in time zone ``zone`` (DST-aware).
+
+    ``convert_timezone`` moves the wall-clock value to UTC; the UTC wall-clock
+    value is then turned into epoch microseconds by a zone-free difference, so
+    the session time zone plays no part.
+    """
+    utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(ts))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, utc_wall))

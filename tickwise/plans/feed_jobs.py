@@ -17,7 +17,7 @@ from tickwise.functions.frames import (TRADE_FIELD_KEYS, frame_text, is_control_
                                        with_parsed_frame)
 from tickwise.functions.numbers import nanos_text_to_long, nanos_to_timestamp
 from tickwise.functions.timecols import (MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_div, millis_between,
-                                         utc_date, utc_floor)
+                                         utc_date, utc_floor, wall_clock_to_instant)
 from tickwise.operators import bars as B
 from tickwise.operators import frames as FR
 from tickwise.operators import regression as R
@@ -383,6 +383,34 @@ def trade_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
                        "trades", "first_trade", "last_trade")
 
 
+# Zone of the vendor's wall-clock bar times (the exchange's local time).
+VENDOR_TIME_ZONE = "America/New_York"
+
+
+def bar_trade_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 0.01,
+                             vendor_zone: str = VENDOR_TIME_ZONE) -> DataFrame:
+    """Vendor one-minute closes against closes of bars built from the live trades.
+
+    Vendor bar times are wall-clock times in ``vendor_zone`` and are turned
+    into UTC instants; one row per ticker and minute present on both sides:
+    vendor_close, trade_close, diff = trade_close - vendor_close, rel_diff =
+    diff / vendor_close (NULL when the vendor close is 0, NULL or NaN) and
+    mismatch = |rel_diff| > tolerance.  Both sides are aggregates keyed by
+    (ticker, minute), so the join is an equi-join of two bar tables.
+    """
+    vendor = merged_bars(spark, data_dir).select(
+        "ticker", wall_clock_to_instant(F.col("ts"), vendor_zone).alias("minute"),
+        F.col("close").alias("vendor_close"))
+    trades = trade_minute_bars(spark, data_dir).select("ticker", F.col("ts").alias("minute"),
+                                                       F.col("close").alias("trade_close"))
+    j = vendor.join(trades, ["ticker", "minute"])
+    vc = F.col("vendor_close")
+    diff = F.col("trade_close") - vc
+    rel = F.when((vc != 0) & ~F.isnan(vc), diff / vc)
+    return j.select("ticker", "minute", "vendor_close", "trade_close", diff.alias("diff"), rel.alias("rel_diff"),
+                    F.coalesce(F.abs(rel) > F.lit(float(tolerance)), F.lit(False)).alias("mismatch"))
+
+
 def next_day_regression_from_trades(spark: SparkSession, data_dir: str, feature_day: int = 19,
                                     target_day: int = 20) -> DataFrame:
     """The next-day regression over one-minute bars built from the live trades (UTC times)."""
