@@ -47,6 +47,7 @@ CASES = [
     (feed_jobs.trade_minute_bars, feed_sql.TRADE_MINUTE_BARS_SQL),
     (feed_jobs.trade_daily_bars, feed_sql.TRADE_DAILY_BARS_SQL),
     (feed_jobs.trade_vwap_minute_bars, feed_sql.TRADE_VWAP_MINUTE_BARS_SQL),
+    (feed_jobs.bar_trade_reconciliation, bar_sql.BAR_TRADE_RECONCILIATION_SQL),
     (feed_jobs.watchlist_activity, feed_sql.WATCHLIST_ACTIVITY_SQL),
     (feed_jobs.profile_trade_columns, feed_sql.PROFILE_TRADE_COLUMNS_SQL),
     (delivery_jobs.duplicate_frame_report, feed_sql.DUPLICATE_FRAME_REPORT_SQL),

@@ -186,3 +186,15 @@ _TRADE_BARS_UTC_SQL = f"SELECT ticker, timezone('UTC', ts) AS ts, close FROM ({T
 
 NEXT_DAY_REGRESSION_FROM_TRADES_SQL = fit_sql(pairs_sql(
     f"SELECT * FROM ({all_returns_sql(_TRADE_BARS_UTC_SQL)}) WHERE pos > 0"))
+
+# Vendor closes (New York wall-clock read as instants) against trade-bar closes, per ticker and minute.
+BAR_TRADE_RECONCILIATION_SQL = f"""
+WITH v AS (SELECT ticker, timezone('America/New_York', ts) AS minute, close AS vendor_close FROM ({MERGED_BARS_SQL})),
+t AS (SELECT ticker, ts AS minute, close AS trade_close FROM ({TRADE_MINUTE_BARS_SQL}))
+SELECT ticker, minute, vendor_close, trade_close, trade_close - vendor_close AS diff,
+       CASE WHEN vendor_close <> 0 AND NOT isnan(vendor_close)
+            THEN (trade_close - vendor_close) / vendor_close END AS rel_diff,
+       coalesce(abs(CASE WHEN vendor_close <> 0 AND NOT isnan(vendor_close)
+                         THEN (trade_close - vendor_close) / vendor_close END) > 0.01, false) AS mismatch
+FROM v JOIN t USING (ticker, minute)
+"""
