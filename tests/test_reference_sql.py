@@ -18,6 +18,7 @@ CASES = [
     (bar_jobs.densify_buckets, bar_sql.DENSIFY_BUCKETS_SQL),
     (bar_jobs.pair_days_by_position, bar_sql.PAIR_DAYS_BY_POSITION_SQL),
     (bar_jobs.bar_daily_summary, bar_sql.BAR_DAILY_SUMMARY_SQL),
+    (bar_jobs.bar_fetch_revisions, bar_sql.BAR_FETCH_REVISIONS_SQL),
     (bar_jobs.empty_bucket_report, bar_sql.EMPTY_BUCKET_REPORT_SQL),
     (regression_jobs.next_day_close_regression, bar_sql.NEXT_DAY_CLOSE_REGRESSION_SQL),
     (regression_jobs.ols_fitted_values, bar_sql.OLS_FITTED_VALUES_SQL),

@@ -155,3 +155,24 @@ def pair_days_by_position(spark: SparkSession, data_dir: str, on_mismatch: str =
     """The i-th feature-day bucket matched with the i-th target-day bucket, per ticker."""
     return day_pairs(bar_returns(spark, data_dir), feature_day, target_day, on_mismatch) \
         .select("ticker", "pos", "x", "y")
+
+
+def bar_fetch_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars a later vendor fetch revised: earliest and latest fetched values per (ticker, ts).
+
+    One row per (ticker, ts) fetched at two or more distinct times whose
+    earliest and latest values differ in any of open, high, low, close or volume
+    (NULL and NaN compare equal to themselves).  ``changed`` lists the columns
+    that differ.  A single aggregation, combined map-side.
+    """
+    bars = vendor_bars(spark, data_dir)
+    first = [F.min_by(c, "fetched_at").alias(f"first_{c}") for c in OHLCV]
+    last = [F.max_by(c, "fetched_at").alias(f"last_{c}") for c in OHLCV]
+    g = bars.groupBy("ticker", "ts").agg(
+        F.count_distinct("fetched_at").alias("fetches"), F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"), *first, *last)
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"first_{c}").eqNullSafe(F.col(f"last_{c}")), F.lit(c)) for c in OHLCV]))
+    out = g.filter(F.col("fetches") > 1).withColumn("changed", changed).filter(F.size("changed") > 0)
+    return out.select("ticker", "ts", "fetches", "first_fetched_at", "last_fetched_at",
+                      *[f"first_{c}" for c in OHLCV], *[f"last_{c}" for c in OHLCV], "changed")

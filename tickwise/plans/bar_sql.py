@@ -198,3 +198,26 @@ SELECT ticker, minute, vendor_close, trade_close, trade_close - vendor_close AS
                          THEN (trade_close - vendor_close) / vendor_close END) > 0.01, false) AS mismatch
 FROM v JOIN t USING (ticker, minute)
 """
+
+# Bars whose earliest and latest fetch differ; NaN equals NaN as in Spark's null-safe equality.
+BAR_FETCH_REVISIONS_SQL = """
+WITH g AS (
+  SELECT ticker, date AS ts, count(DISTINCT fetched_at) AS fetches, min(fetched_at) AS first_fetched_at,
+         max(fetched_at) AS last_fetched_at,
+         list(open ORDER BY fetched_at)[1] AS first_open, list(high ORDER BY fetched_at)[1] AS first_high,
+         list(low ORDER BY fetched_at)[1] AS first_low, list(close ORDER BY fetched_at)[1] AS first_close,
+         list(volume ORDER BY fetched_at)[1] AS first_volume,
+         list(open ORDER BY fetched_at DESC)[1] AS last_open, list(high ORDER BY fetched_at DESC)[1] AS last_high,
+         list(low ORDER BY fetched_at DESC)[1] AS last_low, list(close ORDER BY fetched_at DESC)[1] AS last_close,
+         list(volume ORDER BY fetched_at DESC)[1] AS last_volume
+  FROM vendor_bars GROUP BY ticker, date),
+c AS (
+  SELECT *, list_filter([
+      CASE WHEN first_open IS DISTINCT FROM last_open THEN 'open' END,
+      CASE WHEN first_high IS DISTINCT FROM last_high THEN 'high' END,
+      CASE WHEN first_low IS DISTINCT FROM last_low THEN 'low' END,
+      CASE WHEN first_close IS DISTINCT FROM last_close THEN 'close' END,
+      CASE WHEN first_volume IS DISTINCT FROM last_volume THEN 'volume' END], lambda x: x IS NOT NULL) AS changed
+  FROM g WHERE fetches > 1)
+SELECT * FROM c WHERE len(changed) > 0
+"""
