@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import UnionFind, connected_components
-from tickwise.llm.tables import materialize, read_table
+from tickwise.llm.tables import materialize, read_table, with_id
 from tickwise.llm.words import WordHashes, shingle_set
 
 SKETCH = 64
@@ -139,9 +139,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
     sets = materialize(texts.mapInArrow(
-        sketch_batches, f"doc_id {id_type}, n_shingles bigint, digest binary, sketch array<bigint>"), "near-dedup")
+        sketch_batches, with_id(texts, "n_shingles bigint, digest binary, sketch array<bigint>")), "near-dedup")
     named = sets.filter("digest is not null and doc_id is not null")
     first = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("bigint").alias("class")
     owners = materialize(named.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "near-dedup")

@@ -21,3 +21,8 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = job_dir(df.sparkSession, job)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_id(docs: DataFrame, columns: str) -> str:
+    """A schema that starts with the ``doc_id`` of ``docs``."""
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}"
