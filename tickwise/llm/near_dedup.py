@@ -155,7 +155,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("digest", "doc_id", F.struct(
             "near", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int").alias("block"), "blocks").alias("place"))
     members = materialize(members, "near-dedup")
-    full = texts.join(members, "doc_id").select("digest", "place", "text")
+    # Members grow with the documents, so they are never broadcast, however few they are.
+    full = texts.join(members.hint("merge"), "doc_id").select("digest", "place", "text")
     full = full.mapInArrow(set_batches, full.drop("text").schema.add("hashes", "binary"))
     full = full.dropDuplicates(["digest"]).select("digest", "hashes", "place.*")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
