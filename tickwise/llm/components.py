@@ -1,4 +1,4 @@
-"""Distributed union-find over a table of links."""
+"""Candidate pairs from inverted lists, and distributed union-find over links."""
 
 from __future__ import annotations
 
@@ -66,3 +66,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         if step.filter("changed").isEmpty():
             return parents
         links = step.select("node", "root")
+
+
+def elected_pairs(listed: DataFrame) -> DataFrame:
+    """Pairs (class, elected) of classes that share a value; ``listed`` has (class, value).
+
+    Each value elects one of its classes, another for each value, and pairs the
+    others with it: as many pairs as members, however long the list.
+    """
+    # XOR with a hash of the value orders each list anew and can be undone.
+    order = F.col("class").bitwiseXOR(F.xxhash64("value"))
+    elected = listed.groupBy("value").agg(F.min(order).alias("first"), F.max(order).alias("last")) \
+        .filter("first != last").select("value", F.col("first").bitwiseXOR(F.xxhash64("value")).alias("elected"))
+    return listed.join(elected, "value").filter("class != elected").select("class", "elected").distinct()

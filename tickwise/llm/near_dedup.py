@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.components import UnionFind, connected_components
+from tickwise.llm.components import UnionFind, connected_components, elected_pairs
 from tickwise.llm.tables import materialize, read_table, with_id
 from tickwise.llm.words import WordHashes, shingle_set
 
@@ -111,11 +111,7 @@ def candidate_neighbourhoods(classes: DataFrame) -> DataFrame:
     ``classes`` has a 64-bit ``class`` and its ``sketch``.
     """
     listed = classes.select("class", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
-    # XOR with a hash of the value orders each list anew and can be undone.
-    order = F.col("class").bitwiseXOR(F.xxhash64("value"))
-    elected = listed.groupBy("value").agg(F.min(order).alias("first"), F.max(order).alias("last")) \
-        .filter("first != last").select("value", F.col("first").bitwiseXOR(F.xxhash64("value")).alias("elected"))
-    pairs = listed.join(elected, "value").filter("class != elected").select("class", "elected").distinct()
+    pairs = elected_pairs(listed)
     other = classes.select(F.col("class").alias("elected"), F.col("sketch").alias("other"))
     union = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("sketch", "other"), union))
