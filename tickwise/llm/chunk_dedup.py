@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.tables import materialize, read_table, with_id
 
-#: Chunks have over 20 bytes and about 41 on average.
-REACH = 20
-#: Shorter stretches than this (about 15 words) repeat by chance.
-LEAST_BYTES = 96
+#: Chunks have over 20 bytes and about 41 on average.  Where a text repeats itself at a shorter
+#: distance, each repeat is a chunk of its own, or several are, of 8 bytes together.
+REACH, LEAST_CHUNK = 20, 8
+#: Shorter stretches than this (about 25 words) are no passages but turns of phrase.
+LEAST_BYTES = 170
 ROWS_AT_ONCE = 100_000
 
 GEAR = np.random.default_rng(2016).integers(0, 2**32, size=256, dtype=np.uint32)
@@ -48,7 +49,13 @@ def chunk_ends(text: bytes) -> np.ndarray:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     around = np.minimum(least[:n - REACH + 1], least[REACH - width:])  # over REACH bytes from each place on
     middle = h[REACH:n - REACH]
-    cuts = np.flatnonzero((middle < around[:n - 2 * REACH]) & (middle <= around[REACH + 1:])) + REACH + 1
+    cuts = np.flatnonzero((middle <= around[:n - 2 * REACH]) & (middle <= around[REACH + 1:])) + REACH + 1
+    if len(cuts) > 1 and np.diff(cuts).min() < LEAST_CHUNK:
+        spaced = [int(cuts[0])]
+        for cut in cuts.tolist():
+            if cut - spaced[-1] >= LEAST_CHUNK:
+                spaced.append(cut)
+        cuts = np.array(spaced)
     return np.append(cuts, n)
 
 
