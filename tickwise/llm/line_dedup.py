@@ -60,7 +60,7 @@ def band_hashes(lines: list[str]) -> np.ndarray:
     out = np.zeros((len(lines), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for i in range(BAND_ROWS):
         out = out * np.uint64(MULTIPLIER) + filled[:, i::BAND_ROWS]
-    return mix(out).view(np.int64)
+    return (mix(out) >> np.uint64(20)).view(np.int64)  # 44 bits: chance matches are rare, and are checked
 
 
 def comparable_lines(text: str | None) -> Iterator[tuple[int, str]]:
@@ -130,7 +130,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         F.col(text_col).cast("string").alias("text")).dropna()
     lines = materialize(texts.mapInArrow(
         sign_lines, with_id(texts, "text_key bigint, line int, digest binary, bands array<bigint>")), "line-dedup")
-    short = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("bigint").alias("class")
+    short = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("bigint").alias("class")
     distinct = lines.select("digest", "bands").dropDuplicates(["digest"])
     pairs = materialize(elected_pairs(distinct.select(short, F.explode("bands").alias("value"))), "line-dedup")
 
