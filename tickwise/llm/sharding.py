@@ -54,15 +54,14 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", tex
 
     Returns one row per input row: ``doc_id``, ``size`` (UTF-8 bytes of the text
     plus 16), ``text_crc32``, ``shard`` and ``slot`` (its place in the shard, from 0
-    without gaps).  A null text has no bytes and shares a group with other null
-    texts.  Repeated rows get places of their own.  If one text's copies exceed a
+    without gaps).  A null text counts as an empty one.  Repeated rows get places of their own.  If one text's copies exceed a
     fair share, their shard is that large and the others share the rest.  Other
     columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     sized = materialize(texts.select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES).alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), text_group(F.col("text")).alias("part")), "shards")
+        "doc_id", (F.octet_length("text").cast("bigint") + ROW_BYTES).alias("size"),
+        F.crc32("text").alias("text_crc32"), text_group(F.col("text")).alias("part")), "shards")
     sizes = [0] * GROUPS
     for row in sized.groupBy("part").agg(F.sum("size").alias("size")).collect():
         sizes[row["part"]] = row["size"]

@@ -177,9 +177,12 @@ class ToxicityNetwork:
         return sigmoid(np.clip(self.worst_windows(inputs, np.concatenate(windows), owner, len(texts))[0], -700, None))
 
 
-def train(texts: list[bytes], labels: list[int], epochs: int = 8, batch: int = 64, rate: float = 0.01,
+def train(texts: list[bytes], labels: list[int], steps: int = 500, batch: int = 64, rate: float = 0.01,
           seed: int = 7) -> ToxicityNetwork:
-    """Fit a network by Adam.  The first two epochs take random windows, the others each document's worst."""
+    """Fit a network by Adam, in about ``steps`` steps, so that few documents are seen more often.
+
+    The first quarter takes random windows, the rest each document's worst.
+    """
     net, rng, batches, step = ToxicityNetwork(seed), np.random.default_rng(seed), [], 0
     order = [i for i in rng.permutation(len(texts)) if texts[i].split()]
     for start in range(0, len(order), batch):
@@ -189,13 +192,14 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 8, batch: int = 6
     if not batches:
         net.weights["judge_bias"][:] = -5
         return net
+    epochs = -(-steps // len(batches))
     mean = {k: np.zeros_like(v) for k, v in net.weights.items()}
     square = {k: np.zeros_like(v) for k, v in net.weights.items()}
     for epoch in range(epochs):
         for i in rng.permutation(len(batches)):
             features, windows, y = batches[i]
             vectors = net.word_vectors(features)
-            if epoch < 2:
+            if 4 * epoch < epochs:
                 chosen = np.concatenate([w[rng.integers(len(w), size=4)] for w in windows])
                 y = np.repeat(y, 4)
             else:
