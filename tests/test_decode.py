@@ -10,7 +10,7 @@ import pytest
 from tickwise.operators import frames as FR
 from tickwise.operators import trades as TR
 
-GOOD = '{"stream":"T.AAPL","data":{"ev":"T","T":"AAPL","i":"3041","x":2,"p":389.32,"s":1,"t":1596126853339000000,"c":[37],"z":3}}'
+GOOD = '{"stream":"T.QRSX","data":{"ev":"T","T":"QRSX","i":"77120","x":2,"p":41.75,"s":1,"t":1773153005250000000,"c":[12],"z":1}}'
 
 
 def frames(spark, texts):
@@ -25,25 +25,25 @@ def decode(spark, texts):
 def test_good_frame_and_exact_time(spark):
     out = decode(spark, [GOOD])
     r = out[0]
-    assert (r["ticker"], r["price"], r["exchange_id"], r["trade_size"]) == ("AAPL", 389.32, 2, 1)
-    assert r["date_time"] == dt.datetime(2020, 7, 30, 16, 34, 13, 339000)
-    t = decode(spark, [GOOD.replace("1596126853339000000", "1772461819734147514")])[0]
+    assert (r["ticker"], r["price"], r["exchange_id"], r["trade_size"]) == ("QRSX", 41.75, 2, 1)
+    assert r["date_time"] == dt.datetime(2026, 3, 10, 14, 30, 5, 250000)
+    t = decode(spark, [GOOD.replace("1773153005250000000", "1772461819734147514")])[0]
     assert t["date_time"] == dt.datetime(2026, 3, 2, 14, 30, 19, 734147)
 
 
 def test_incomplete_and_broken_frames_dropped(spark):
     texts = [None, "not json", GOOD[:40], "{}", '{"data":"T"}', "null",
-             GOOD.replace('"p":389.32,', ""), GOOD.replace('"T":"AAPL"', '"T":null'),
-             GOOD.replace('"t":1596126853339000000', '"t":null'),
+             GOOD.replace('"p":41.75,', ""), GOOD.replace('"T":"QRSX"', '"T":null'),
+             GOOD.replace('"t":1773153005250000000', '"t":null'),
              '{"stream":"authorization","data":{"action":"authenticate","status":"authorized"}}']
     assert decode(spark, texts) == {}
 
 
 def test_bad_values_become_null_and_row_stays(spark):
-    texts = [GOOD.replace("389.32", '"abc"'), GOOD.replace('"x":2', '"x":1.5'),
+    texts = [GOOD.replace("41.75", '"abc"'), GOOD.replace('"x":2', '"x":1.5'),
              GOOD.replace('"x":2', '"x":"2"'), GOOD.replace('"s":1,', '"s":3000000000,'),
-             GOOD.replace('"s":1,', '"s":"1e3",'), GOOD.replace("1596126853339000000", '"abc"'),
-             GOOD.replace('"T":"AAPL"', '"T":""'), GOOD.replace("389.32", '"NaN"')]
+             GOOD.replace('"s":1,', '"s":"1e3",'), GOOD.replace("1773153005250000000", '"abc"'),
+             GOOD.replace('"T":"QRSX"', '"T":""'), GOOD.replace("41.75", '"NaN"')]
     out = decode(spark, texts)
     assert out[0]["price"] is None
     assert out[1]["exchange_id"] == 1 and out[2]["exchange_id"] == 2
@@ -72,8 +72,8 @@ def test_control_frames_first_line_only(spark):
 
 def test_quarantine_reasons_partition_records(spark):
     texts = [None, "nope", '{"stream":"listening","data":{"streams":["T.A"]}}',
-             GOOD.replace('"s":1,', ""), GOOD.replace("389.32", '"n/a"'),
-             GOOD.replace("1596126853339000000", '"2026-03-19T15:00:00Z"'), GOOD]
+             GOOD.replace('"s":1,', ""), GOOD.replace("41.75", '"n/a"'),
+             GOOD.replace("1773153005250000000", '"2026-03-19T15:00:00Z"'), GOOD]
     reasons = {r["offset"]: r["reason"] for r in TR.quarantine_reasons(frames(spark, texts)).collect()}
     assert reasons == {0: "null_value", 1: "not_json", 2: "control", 3: "missing_field", 4: "bad_number",
                        5: "bad_time"}
@@ -81,11 +81,11 @@ def test_quarantine_reasons_partition_records(spark):
 
 def test_index_documents_shape(spark):
     long_ticker = "X" * 257
-    texts = [GOOD, GOOD.replace('"T":"AAPL"', f'"T":"{long_ticker}"')]
+    texts = [GOOD, GOOD.replace('"T":"QRSX"', f'"T":"{long_ticker}"')]
     docs = {r["offset"]: r for r in TR.to_index_documents(TR.decode_trades(frames(spark, texts))).collect()}
-    assert docs[0]["ticker_keyword"] == "AAPL" and docs[1]["ticker_keyword"] is None
-    assert docs[0]["price"] == pytest.approx(389.32000732421875)
-    assert docs[0]["date_time"] == dt.datetime(2020, 7, 30, 16, 34, 13, 339000)
+    assert docs[0]["ticker_keyword"] == "QRSX" and docs[1]["ticker_keyword"] is None
+    assert docs[0]["price"] == pytest.approx(41.75000732421875)
+    assert docs[0]["date_time"] == dt.datetime(2026, 3, 10, 14, 30, 5, 250000)
 
 
 def test_schema_check_rejects_wrong_types(spark):
@@ -107,3 +107,21 @@ def test_every_truncation_gives_no_stream_and_no_trade(spark):
     assert parsed.filter(F.col("_frame").getField("stream").isNotNull()).count() == 0
     reasons = {r["reason"] for r in TR.quarantine_reasons(df).collect()}
     assert reasons == {"not_json"}
+
+
+def test_only_whole_standard_json_decodes(spark):
+    # Deliberately corrupted frames, made up for the test.
+    texts = [GOOD + " junk", GOOD + GOOD, GOOD + "," + GOOD, GOOD + "]", GOOD + "],[" + GOOD,
+             GOOD.replace('"', "'"), GOOD.replace("41.75", "NaN"), "  " + GOOD + "\n"]
+    assert set(decode(spark, texts)) == {7}
+
+
+def test_java_number_suffixes_are_not_numbers(spark):
+    out = decode(spark, [GOOD.replace("41.75", '"12d"'), GOOD.replace('"x":2', '"x":"7f"')])
+    assert out[0]["price"] is None and out[1]["exchange_id"] is None
+
+
+def test_number_literal_comes_from_the_payload(spark):
+    text = '{"s":1000,' + GOOD[1:].replace('"s":1,', '"s":1e3,')
+    row = TR.extract_trade_fields(frames(spark, [text]), literal_numbers=True).first()
+    assert row["trade_size"] == "1e3"

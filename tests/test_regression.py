@@ -109,3 +109,22 @@ def test_t_distribution_closed_forms():
     assert np.allclose(t_two_sided_p(t, np.ones(3)), 1 - 2 / math.pi * np.arctan(t), atol=1e-14)
     assert np.allclose(t_two_sided_p(t, np.full(3, 2.0)), 1 - t / np.sqrt(t * t + 2), atol=1e-14)
     assert t_quantile(np.array([0.975]), np.array([1]))[0] == pytest.approx(12.706205, abs=1e-6)
+
+
+def test_few_pairs_and_flat_features_give_nulls(spark):
+    rows = [(f"n{n}", i, float(i), float((i * 7) % 5)) for n in (2, 3, 7, 8) for i in range(n)]
+    rows += [("flat", i, 2.0, float(i)) for i in range(5)]
+    pairs = spark.createDataFrame(rows, "ticker string, pos int, x double, y double")
+    fitted = R.ols_fitted(pairs, R.ols_fit(pairs))
+    found = {r["ticker"]: r for r in R.ols_diagnostics(fitted, R.ols_moments(pairs)).collect()}
+    assert {k: r["omnibus"] is None for k, r in found.items()} == {"n2": True, "n3": True, "n7": True, "n8": False}
+    flat = R.ols_summary(pairs).filter("ticker = 'flat'").first()
+    assert (flat["sse"], flat["r2"], flat["adj_r2"], flat["f"]) == (None, None, None, None)
+
+
+def test_tail_probabilities_keep_their_precision():
+    # One degree of freedom: 2/pi * atan(1/t).  Two: 1 - t / sqrt(2 + t^2), written without cancellation.
+    t = np.array([0.5, 1e3, 1e6])
+    one, root = 2 / np.pi * np.arctan(1 / t), np.sqrt(2 + t * t)
+    np.testing.assert_allclose(t_two_sided_p(t, np.ones(3)), one, rtol=1e-9)
+    np.testing.assert_allclose(t_two_sided_p(t, np.full(3, 2.0)), 2 / (root * (root + t)), rtol=1e-9)

@@ -134,3 +134,37 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, odd):
         # Sums of doubles may differ in the last bits when the input is split differently.
         assert (g["notional"] is None and w["notional"] is None) or math.isclose(g["notional"], w["notional"],
                                                                                  rel_tol=1e-12)
+
+
+def test_records_that_arrive_hours_late_are_kept(spark):
+    # Trades made up for the test: partition 1 lands after partition 0, with arrivals two hours older.
+    frame = ('{{"stream":"T.QRSX","data":{{"T":"QRSX","i":"{0}","x":2,"p":4{0}.5,"s":{1},"t":{2}}}}}').format
+    noon = dt.datetime(2026, 3, 19, 12, tzinfo=dt.timezone.utc)
+
+    def landed(partition, offsets, arrival):
+        return spark.createDataFrame(
+            [("trades.live", partition, o, arrival + dt.timedelta(seconds=o), 0, None,
+              frame(o, partition + 1, int(arrival.timestamp()) * 10**9 + o * 1000).encode()) for o in offsets],
+            "topic string, partition int, offset bigint, timestamp timestamp, timestampType int, key binary, value binary"
+        ).coalesce(1)
+
+    data = tempfile.mkdtemp(prefix="late-")
+    roots = [tempfile.mkdtemp() for _ in range(5)]
+
+    def results():
+        return [rows(index.ingest_trades_to_index(spark, data, run_date=RUN_DATE, index_dir=f"{roots[0]}/docs",
+                                                  checkpoint=f"{roots[0]}/ck")),
+                rows(aggregates.stream_minute_bars(spark, data, root=roots[1])),
+                rows(aggregates.stream_latest_trade_per_ticker(spark, data, root=roots[2])),
+                rows(aggregates.stream_run_date_ticker_counts(spark, data, RUN_DATE, root=roots[3])),
+                rows(dedupe.stream_trade_dedupe(spark, data, root=roots[4]))]
+
+    table = f"{data}/feed_frames.parquet"
+    landed(0, range(5), noon).write.parquet(table)
+    assert [len(r) for r in results()] == [5, 1, 1, 1, 5]
+    late = landed(1, range(3), noon - dt.timedelta(hours=2)).union(landed(0, [4], noon))  # and a copy
+    late.coalesce(1).write.mode("append").parquet(table)
+    docs, bars, latest, counts, emitted = results()
+    assert docs == rows(feed_jobs.run_date_trades(spark, data, RUN_DATE).select(*index.DOCUMENT_COLUMNS))
+    assert bars == rows(feed_jobs.trade_minute_bars(spark, data))
+    assert (len(docs), len(emitted), latest[0][-1], counts[0][1]) == (8, 8, 8, 8)

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 # Envelope and payload of a frame, each a JSON object read as text values.
 OBJECT_SCHEMA = "map<string,string>"
+# Standard JSON only: no single quotes, no bare NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Payload keys of the five trade fields, in output order, with output names.
 TRADE_FIELD_KEYS = (
@@ -50,14 +52,20 @@ def frame_text(value: Column) -> Column:
 
 
 def parse_envelope(text: Column) -> Column:
-    """Frame text -> envelope map (``stream``, ``data`` as JSON text); NULL if not one JSON object."""
-    return F.from_json(text, OBJECT_SCHEMA)
+    """Frame text -> envelope map (``stream``, ``data`` as JSON text); NULL if not one JSON object.
+
+    The JSON reader stops after a first complete value.  As the first of two
+    items of a list, text with anything behind its object does not parse, or
+    gives another number of items.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{OBJECT_SCHEMA}>", STRICT)
+    return F.when(F.size(listed) == 2, listed[0])
 
 
 def frame_from_envelope(envelope: Column) -> Column:
     """``struct<stream, data map>`` from an envelope map; ``data`` NULL unless an object."""
     return F.struct(envelope.getItem("stream").alias("stream"),
-                    F.from_json(envelope.getItem("data"), OBJECT_SCHEMA).alias("data"))
+                    F.from_json(envelope.getItem("data"), OBJECT_SCHEMA, STRICT).alias("data"))
 
 
 def parse_frame(text: Column) -> Column:
@@ -94,11 +102,11 @@ def literal_number_text(text: Column, key: str, parsed: Column) -> Column:
 
     Spark's JSON reader reprints an unquoted number (``1e3`` becomes
     ``1000.0``).  The literal is taken from the raw text -- the first bare
-    number after ``"<key>":`` -- and used only when it is numerically equal to
+    number after ``"<key>":`` within the payload -- and used only when it is numerically equal to
     the parsed value, so it can never replace a different field's value.
     Quoted values and everything else keep the parsed text.
     """
-    lit = F.regexp_extract(text, '"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    lit = F.regexp_extract(text, r'"data"\s*:\s*\{[^{}]*?"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     same = (lit != "") & (lit.try_cast("double") == parsed.try_cast("double"))
     return F.when(same, lit).otherwise(parsed)
 

@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 from tickwise.functions.timecols import floor_div
 
 
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def number_text(text: Column) -> Column:
+    """The text if it is a decimal number; a plain cast would also take ``12d`` and ``7f``."""
+    return F.when(text.rlike(NUMBER), text)
+
+
 def to_double(text: Column) -> Column:
     """Number text as a double; NULL when not a finite number (``NaN`` text included)."""
-    d = text.try_cast("double")
+    d = number_text(text).try_cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
@@ -23,7 +31,7 @@ def to_int_truncated(text: Column) -> Column:
 
     Going through ``double`` accepts ``1.5`` (-> 1) and ``1e3`` (-> 1000).
     """
-    return text.try_cast("double").try_cast("int")
+    return number_text(text).try_cast("double").try_cast("int")
 
 
 def nanos_text_to_long(text: Column) -> Column:

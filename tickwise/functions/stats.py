@@ -1,9 +1,8 @@
 """Student's t distribution for regression inference.
 
-Spark SQL has no t distribution.  These helpers evaluate it exactly for the
-integer degrees of freedom a least-squares fit produces (n - 2), using the
-closed-form finite series for P(|T| < t) (Abramowitz and Stegun 26.7.3-4),
-and find quantiles by bisection.  They run as Arrow-batched pandas UDFs on
+Spark SQL has no t distribution.  These helpers evaluate its upper
+tail through the incomplete beta function, so that the p-values of strong fits
+keep their precision, and find quantiles by bisection.  They run as Arrow-batched pandas UDFs on
 the fit table, which has one row per symbol, so they never touch per-bar data.
 """
 
@@ -17,51 +16,53 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def t_central_prob(t: np.ndarray, dof: np.ndarray) -> np.ndarray:
-    """P(|T| < |t|) for Student's t with integer ``dof`` >= 1 (vectorised)."""
-    t = np.abs(np.asarray(t, dtype=float))
-    dof = np.asarray(dof, dtype=float)
-    out = np.full(t.shape, np.nan)
-    ok = np.isfinite(t) & np.isfinite(dof) & (dof >= 1) & (dof == np.floor(dof))
-    if not ok.any():
-        return out
-    tt, nu = t[ok], dof[ok]
-    theta = np.arctan(tt / np.sqrt(nu))
-    s, c = np.sin(theta), np.cos(theta)
-    c2 = c * c
-    even = (nu % 2) == 0
-    # Even dof: sin(theta) * (1 + c^2/2 + (1*3)/(2*4) c^4 + ... up to c^(nu-2)).
-    # Odd dof: (2/pi) * (theta + sin(theta) * (c + (2/3) c^3 + ... up to c^(nu-2))).
-    term = np.where(even, 1.0, c)
-    total = term.copy()
-    k_max = int(np.max(nu))
-    power = np.where(even, 0, 1)
-    while True:
-        nxt = power + 2
-        active = nxt <= nu - 2
-        if not active.any() or nxt.min() > k_max:
+def incomplete_beta(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Regularised incomplete beta function for ``x`` up to ``(a + 1) / (a + b + 2)``.
+
+    Evaluates the continued fraction by Lentz's method, which keeps its relative
+    precision however small the result is.
+    """
+    tiny = 1e-300
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    with np.errstate(divide="ignore"):
+        front = np.exp(log_gamma(a + b) - log_gamma(a) - log_gamma(b) + a * np.log(x) + b * np.log1p(-x)) / a
+    guard = lambda v: np.where(np.abs(v) < tiny, tiny, v)
+    c = np.ones_like(x)
+    d = 1.0 / guard(1.0 - (a + b) * x / (a + 1.0))
+    h = d.copy()
+    for m in range(1, 5000):
+        even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        for term in (even, odd):
+            d = 1.0 / guard(1.0 + term * d)
+            c = guard(1.0 + term / c)
+            h = h * d * c
+        if np.all(np.abs(d * c - 1.0) < 1e-15):
             break
-        # ratio from c^power to c^(power+2): even (power+1)/(power+2), odd (power+1)/(power+2)
-        ratio = (power + 1.0) / (power + 2.0)
-        term = np.where(active, term * ratio * c2, term)
-        total = np.where(active, total + term, total)
-        power = np.where(active, nxt, power)
-    odd_sum = np.where(nu >= 3, total, 0.0)
-    res = np.where(even, s * total, (2.0 / math.pi) * (theta + s * odd_sum))
-    out[ok] = np.clip(res, 0.0, 1.0)
-    return out
+    return front * h
 
 
 def t_two_sided_p(t: np.ndarray, dof: np.ndarray) -> np.ndarray:
-    """Two-sided tail probability P(|T| >= |t|)."""
-    return 1.0 - t_central_prob(t, dof)
+    """Two-sided tail probability P(|T| >= |t|) for ``dof`` >= 1, from the tail itself."""
+    t, dof = np.broadcast_arrays(np.abs(np.asarray(t, dtype=float)), np.asarray(dof, dtype=float))
+    out = np.full(t.shape, np.nan)
+    ok = np.isfinite(t) & np.isfinite(dof) & (dof >= 1)
+    tt, nu = t[ok], dof[ok]
+    a, b = nu / 2.0, np.full_like(nu, 0.5)
+    total = nu + tt * tt
+    tail = nu / total < (a + 1.0) / (a + b + 2.0)
+    res = np.empty_like(tt)
+    res[tail] = incomplete_beta((nu / total)[tail], a[tail], b[tail])
+    res[~tail] = 1.0 - incomplete_beta((tt * tt / total)[~tail], b[~tail], a[~tail])
+    out[ok] = res
+    return out
 
 
 def t_quantile(prob: np.ndarray, dof: np.ndarray) -> np.ndarray:
     """Upper quantile q with P(T <= q) = prob, for prob in (0.5, 1), by bisection."""
     prob = np.asarray(prob, dtype=float)
     dof = np.asarray(dof, dtype=float)
-    target = 2.0 * prob - 1.0  # required P(|T| < q)
+    target = 2.0 * (1.0 - prob)  # required P(|T| >= q)
     out = np.full(prob.shape, np.nan)
     ok = np.isfinite(prob) & (prob > 0.5) & (prob < 1.0) & (dof >= 1)
     if not ok.any():
@@ -70,13 +71,13 @@ def t_quantile(prob: np.ndarray, dof: np.ndarray) -> np.ndarray:
     lo = np.zeros_like(tgt)
     hi = np.ones_like(tgt)
     for _ in range(200):
-        short = t_central_prob(hi, nu) < tgt
+        short = t_two_sided_p(hi, nu) > tgt
         if not short.any():
             break
         hi = np.where(short, hi * 2.0, hi)
-    for _ in range(200):
+    for _ in range(100):
         mid = 0.5 * (lo + hi)
-        below = t_central_prob(mid, nu) < tgt
+        below = t_two_sided_p(mid, nu) > tgt
         lo = np.where(below, mid, lo)
         hi = np.where(below, hi, mid)
     out[ok] = 0.5 * (lo + hi)

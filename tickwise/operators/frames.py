@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.frames import frame_text, is_control_frame, parse_envelope, parse_frame
+from tickwise.functions.frames import frame_text, is_control_frame, parse_envelope
 from tickwise.functions.timecols import MICROS_PER_SECOND, floor_div
 
 RECORD_KEY = ("topic", "partition", "offset")
@@ -51,10 +51,10 @@ def drop_control_frames(records: DataFrame) -> DataFrame:
 def select_streams(records: DataFrame, streams: DataFrame) -> DataFrame:
     """Keep records whose top-level ``stream`` equals one of ``streams.stream`` exactly.
 
-    ``streams`` must be small and bounded (a watch list); it is broadcast.
+    Spark broadcasts ``streams`` if it is small enough.
     """
     tagged = records.withColumn("stream", frame_stream(F.col("value")))
-    return tagged.join(F.broadcast(streams.select("stream").distinct()), "stream", "left_semi")
+    return tagged.join(streams.select("stream").distinct(), "stream", "left_semi")
 
 
 def assign_windows(records: DataFrame, windows: DataFrame, ts: str = "timestamp",
@@ -99,8 +99,3 @@ def relay_frames(records: DataFrame, runs: DataFrame) -> DataFrame:
     inside = drop_control_frames(frames_in_runs(records, runs))
     stream = frame_stream(F.col("value"))
     return inside.filter(F.coalesce(F.array_contains(F.col("streams"), stream), F.lit(False)))
-
-
-def parse_stream_and_payload(records: DataFrame) -> DataFrame:
-    """Add ``_frame`` (parsed stream and payload map) from the record value."""
-    return records.withColumn("_frame", parse_frame(frame_text(F.col("value"))))

@@ -42,7 +42,8 @@ def ols_moments(pairs: DataFrame, keys=("ticker",), x: str = "x", y: str = "y")
     slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
     m = m.withColumn("slope", slope) \
          .withColumn("intercept", F.col("mean_y") - F.col("slope") * F.col("mean_x")) \
-         .withColumn("sse", F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))) \
+         .withColumn("sse", F.when(
+             F.col("slope").isNotNull(), F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0)))) \
          .withColumn("r2", F.when(F.col("syy") > 0, 1.0 - F.col("sse") / F.col("syy")))
     return m
 
@@ -50,7 +51,7 @@ def ols_moments(pairs: DataFrame, keys=("ticker",), x: str = "x", y: str = "y")
 def ols_fit(pairs: DataFrame, keys=("ticker",)) -> DataFrame:
     """Per group: ``n``, ``slope``, ``intercept``, ``r2``.
 
-    slope and intercept are NULL when all x are equal; r2 is NULL when all y
+    slope, intercept and r2 are NULL when all x are equal; r2 also when all y
     are equal.
     """
     return ols_moments(pairs, keys).select(*keys, F.col("n").cast("long").alias("n"),
@@ -108,11 +109,6 @@ def design_matrix(pairs: DataFrame, x: str = "x", y: str = "y", keys=("ticker",)
                         F.lit(1.0).alias("const"))
 
 
-def ols_predict(pairs: DataFrame, fit: DataFrame, keys=("ticker",)) -> DataFrame:
-    """In-sample predictions ``intercept + slope * x`` with residuals (see :func:`ols_fitted`)."""
-    return ols_fitted(pairs, fit, keys)
-
-
 def ols_fitted(pairs: DataFrame, fit: DataFrame, keys=("ticker",)) -> DataFrame:
     """In-sample fitted values and residuals for groups with a non-NULL slope."""
     keys = list(keys)
@@ -124,6 +120,7 @@ def ols_fitted(pairs: DataFrame, fit: DataFrame, keys=("ticker",)) -> DataFrame:
 
 def _omnibus(n: Column, g: Column, k: Column) -> Column:
     """D'Agostino-Pearson K² from population skewness ``g`` and kurtosis ``k`` (normal = 3)."""
+    n = F.when(n >= 8, n)  # below, the formulas divide by zero
     # Skewness test (D'Agostino 1970).
     y = g * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
     beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))

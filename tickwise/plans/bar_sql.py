@@ -106,7 +106,7 @@ WITH m AS (
   FROM ({pairs}) GROUP BY ticker),
 f AS (SELECT *, CASE WHEN sxx > 0 THEN sxy / sxx END AS slope FROM m)
 SELECT ticker, n, slope, my - slope * mx AS intercept,
-       CASE WHEN syy > 0 THEN 1 - greatest(syy - slope * sxy, 0) / syy END AS r2
+       CASE WHEN syy > 0 AND sxx > 0 THEN 1 - greatest(syy - slope * sxy, 0) / syy END AS r2
 FROM f
 """
 
@@ -170,7 +170,7 @@ WITH m AS (
   FROM ({ALL_DAY_PAIRS_SQL}) GROUP BY ALL),
 f AS (SELECT *, CASE WHEN sxx > 0 THEN sxy / sxx END AS slope FROM m)
 SELECT ticker, feature_day, target_day, n, slope, my - slope * mx AS intercept,
-       CASE WHEN syy > 0 THEN 1 - greatest(syy - slope * sxy, 0) / syy END AS r2
+       CASE WHEN syy > 0 AND sxx > 0 THEN 1 - greatest(syy - slope * sxy, 0) / syy END AS r2
 FROM f
 """
 

@@ -262,7 +262,7 @@ def quarantine_bad_frames(spark: SparkSession, data_dir: str, output_dir: str |
     out = output_dir or job_dir(spark, "quarantine")
     classified = FR.distinct_records(TR.classify_records(trade_records(spark, data_dir)), RECORD)
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    complete = F.col("reason").isNull()
+    complete = F.lit(True)
     for c in TR.TRADE_COLUMNS:
         complete = complete & F.col(c).isNotNull()
     classified.filter(complete).select("partition", "offset", *TR.TRADE_COLUMNS) \
@@ -307,7 +307,7 @@ def profile_trade_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_ticker_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded trades whose ticker text is not on the watch list, grouped by ticker."""
     wl = read_table(spark, data_dir, "watchlist").select("ticker").distinct()
-    t = decoded_trades(spark, data_dir, arrival=True).join(F.broadcast(wl), "ticker", "left_anti")
+    t = decoded_trades(spark, data_dir, arrival=True).join(wl, "ticker", "left_anti")
     return t.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("trades"), F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen")).withColumn("ticker_length", F.char_length("ticker"))
@@ -461,6 +461,6 @@ def approx_heavy_hitter_tickers(spark: SparkSession, data_dir: str, share: float
     per ticker and partition; the counts are exact, which meets any error bound.
     """
     counts = decoded_trades(spark, data_dir).groupBy("ticker").agg(F.count(F.lit(1)).alias("est_trades"))
-    total = F.sum("est_trades").over(Window.partitionBy(F.lit(0)))
-    return counts.withColumn("_n", total).filter(F.col("est_trades") >= F.lit(share) * F.col("_n")) \
+    total = counts.agg(F.sum("est_trades").alias("_n"))  # one row
+    return counts.crossJoin(F.broadcast(total)).filter(F.col("est_trades") >= F.lit(share) * F.col("_n")) \
         .select("ticker", "est_trades")

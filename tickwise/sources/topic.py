@@ -13,25 +13,9 @@ from pyspark.sql import functions as F
 from tickwise.sources.tables import FEED_FRAMES_SCHEMA, TRADE_TOPIC, read_table, table_path
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin an input that has fewer partitions than the cluster has cores.
-
-    Frame parsing is CPU-bound.  A large input already arrives in many splits
-    and is returned unchanged; a small file stored as one row group would
-    otherwise be parsed by a single task.
-    """
-    try:
-        want = df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) leave splitting to the server.
-        return df
-    return df if have >= want else df.repartition(want)
-
-
 def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed copy of the topics (table ``feed_frames``)."""
-    return spread_small_input(read_table(spark, data_dir, "feed_frames"))
+    return read_table(spark, data_dir, "feed_frames")
 
 
 def read_topic(spark: SparkSession, source: dict) -> DataFrame:
@@ -44,8 +28,11 @@ def read_topic(spark: SparkSession, source: dict) -> DataFrame:
     """
     topics = source.get("topics", TRADE_TOPIC)
     if source.get("format") == "kafka":
-        opts = {"subscribe": topics if isinstance(topics, str) else ",".join(topics),
-                "startingOffsets": "earliest", "endingOffsets": "latest"}
+        opts = {"startingOffsets": "earliest", "endingOffsets": "latest"}
+        if topics is None:
+            opts["subscribePattern"] = ".*"
+        else:
+            opts["subscribe"] = topics if isinstance(topics, str) else ",".join(topics)
         opts.update(source.get("options", {}))
         return spark.read.format("kafka").options(**opts).load()
     df = spark.read.schema(FEED_FRAMES_SCHEMA).parquet(source["path"])

@@ -1,10 +1,9 @@
 """Shared pieces of the streaming jobs.
 
-Landed copies of one record carry the same (partition, offset, timestamp),
-so they are removed with a watermark on the arrival timestamp: the state
-for a record is dropped once arrivals have moved ``dedupe_delay`` past it,
-and a copy landing later than that is older than the watermark and is
-dropped as late.
+A broker source delivers each offset once.  Landed folders may hold copies of a
+record; they carry the same (partition, offset), by which they are removed
+however late they land.  No record is dropped for its arrival time, so that
+state keeps every landed position: use the RocksDB state store for long streams.
 
 Stateful results are kept as *batch logs*: every micro-batch writes its
 partial aggregate into ``<root>/batch=<id>`` with mode ``overwrite``, so a
@@ -20,22 +19,12 @@ from pyspark.sql import functions as F
 from tickwise.operators import trades as TR
 from tickwise.sources.topic import read_topic_stream
 
-DEDUPE_DELAY = "1 hour"
 
-
-def decoded_stream(spark: SparkSession, source: dict, trade_id: bool = False,
-                   dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Decoded trades from the topic stream, re-landed copies removed.
-
-    Landed-file sources deliver a file as one split, so records are spread
-    over the cluster's cores before the CPU-bound parse; a broker source is
-    already split by topic partition (and its ``minPartitions`` option).
-    """
+def decoded_stream(spark: SparkSession, source: dict, trade_id: bool = False) -> DataFrame:
+    """Decoded trades from the topic stream, re-landed copies removed."""
     records = read_topic_stream(spark, source)
-    if source.get("format") != "kafka":
-        records = records.repartition(spark.sparkContext.defaultParallelism)
     decoded = TR.decode_trades(records, keep=("partition", "offset", "timestamp"), trade_id=trade_id)
-    return decoded.withWatermark("timestamp", dedupe_delay).dropDuplicates(["partition", "offset", "timestamp"])
+    return decoded if source.get("format") == "kafka" else decoded.dropDuplicates(["partition", "offset"])
 
 
 def run_available(stream: DataFrame, checkpoint: str, sink, trigger_once: bool = True):

@@ -7,10 +7,9 @@ identity (by arrival time, then partition, then offset) arrived at most
 copy of its identity arrived more than ``horizon`` earlier, or there is none.
 
 Identities are spread over ``buckets`` hash buckets.  Each bucket's state
-holds the arrival of the latest record of every identity seen within the
-horizon; entries older than the arrival watermark minus the horizon can no
-longer decide anything and are pruned, so state stays bounded by one
-horizon of trades.  Within a bucket the rule is evaluated with vectorised
+holds the arrival of the latest record of every identity, and how far each
+topic partition has come.  Entries that the slowest partition has left behind by
+more than the horizon are pruned; no record is dropped because it arrived late.  Within a bucket the rule is evaluated with vectorised
 pandas operations, so the Python cost is per bucket and micro-batch, not per
 trade.
 """
@@ -34,7 +33,7 @@ from tickwise.streaming.common import decoded_stream, read_output, run_available
 OUTPUT_COLUMNS = ["partition", "offset", "ticker", "exchange_id", "trade_id", "date_time", "price", "trade_size"]
 OUTPUT = ("partition int, offset bigint, ticker string, exchange_id int, trade_id string, "
           "date_time timestamp, price double, trade_size int")
-STATE = "ids array<string>, last_us array<bigint>"
+STATE = "ids array<string>, last_us array<bigint>, partitions array<int>, reached array<bigint>"
 IDENTITY = ["ticker", "exchange_id", "trade_id", "date_time"]
 DEFAULT_BUCKETS = 1024
 
@@ -51,21 +50,18 @@ def first_copies(pdf: pd.DataFrame, previous: dict, horizon_us: int) -> tuple[np
     first = prev.isna()
     if previous:
         prev = prev.where(~first, pdf["_id"].map(previous))
-    emit = (prev.isna() | (pdf["_us"] - prev > horizon_us)).to_numpy()
+    emit = (prev.isna() | ((pdf["_us"] - prev).abs() > horizon_us)).to_numpy()
     latest = pdf.groupby("_id", sort=False)["_us"].max()
     return pdf.index.to_numpy()[emit], latest
 
 
 def _bucket_fn(horizon_us: int):
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         pdf = pd.concat([b for b in batches if len(b)], ignore_index=True)
-        previous = {}
+        previous, reached = {}, {}
         if state.exists:
-            ids, last = state.get
-            previous = dict(zip(ids, last))
+            ids, last, partitions, until = state.get
+            previous, reached = dict(zip(ids, last)), dict(zip(partitions, until))
         if len(pdf) == 0:
             return
         keep_index, latest = first_copies(pdf, previous, horizon_us)
@@ -74,13 +70,11 @@ def _bucket_fn(horizon_us: int):
             us = int(us)
             if merged.get(ident, -1) < us:
                 merged[ident] = us
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        merged = {k: v for k, v in merged.items() if v >= watermark_us - horizon_us}
-        if merged:
-            state.update((list(merged.keys()), [int(v) for v in merged.values()]))
-            state.setTimeoutTimestamp(int(max(merged.values()) // 1000 + horizon_us // 1000 + 1))
-        else:
-            state.remove()
+        for partition, us in pdf.groupby("partition")["_us"].max().items():
+            reached[int(partition)] = max(int(us), reached.get(int(partition), 0))
+        slowest = min(reached.values())
+        merged = {k: v for k, v in merged.items() if v >= slowest - horizon_us}
+        state.update((list(merged), [int(v) for v in merged.values()], list(reached), list(reached.values())))
         out = pdf.loc[keep_index, OUTPUT_COLUMNS]
         if len(out):
             yield out
@@ -88,19 +82,17 @@ def _bucket_fn(horizon_us: int):
 
 
 def dedupe_by_identity(trades: DataFrame, horizon_minutes: float = 10, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Streaming identity dedupe; ``trades`` carries arrival ``timestamp`` and ``trade_id``.
-
-    ``trades`` must carry a watermark on ``timestamp`` (arrival).
-    """
+    """Streaming identity dedupe; ``trades`` carries arrival ``timestamp`` and ``trade_id``."""
     horizon_us = int(horizon_minutes * 60 * MICROS_PER_SECOND)
-    ident = F.to_json(F.struct(*IDENTITY))
+    # JSON would cut a timestamp to milliseconds, so the time enters in microseconds.
+    ident = F.to_json(F.struct(*IDENTITY[:3], F.unix_micros("date_time").alias("us")))
     t = (trades.filter(F.col("date_time").isNotNull())
          .withColumn("_id", ident)
          .withColumn("_us", F.unix_micros("timestamp"))
          .withColumn("_bucket", F.pmod(F.xxhash64("_id"), F.lit(int(buckets))))
          .select("_bucket", "_id", "_us", "timestamp", *OUTPUT_COLUMNS))
     return t.groupBy("_bucket").applyInPandasWithState(
-        _bucket_fn(horizon_us), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        _bucket_fn(horizon_us), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def stream_trade_dedupe(spark: SparkSession, data_dir: str, horizon_minutes: float = 10,

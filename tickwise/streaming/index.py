@@ -64,6 +64,9 @@ def ingest_trades_to_index(spark: SparkSession, data_dir: str, run_date=None, in
     source = source or landed_stream_source(data_dir, TRADE_TOPIC, spark)
     target = sink or {"format": "parquet", "path": index_dir}
     write_index(index_stream(spark, source, run_date), target, checkpoint)
+    if sink and sink.get("path"):
+        return spark.read.format(sink.get("format", "parquet")).schema(TR.TRADE_SCHEMA) \
+            .options(**sink.get("options", {})).load(sink["path"]).select(*DOCUMENT_COLUMNS)
     return read_index(spark, index_dir)
 
 
