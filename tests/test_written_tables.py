@@ -1,10 +1,13 @@
 """Jobs that write tables: outputs partition their input and read back unchanged."""
 
+import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from tickwise.plans import bar_jobs, feed_jobs
+from tickwise.sources.bar_store import latest_bars, read_bars, upsert_fetch
 
 
 def test_quarantine_and_trades_partition_the_records(spark, odd):
@@ -30,3 +33,40 @@ def test_bar_history_is_partitioned_by_ticker_and_complete(spark, odd):
     some = [r["ticker"] for r in raw.select("ticker").distinct().limit(2).collect()]
     picked = bar_jobs.load_bar_history(spark, odd, symbols=some, output_dir=out + "2")
     assert picked.count() == raw.filter(F.col("ticker").isin(some)).count()
+
+
+def bars_of(spark, rows):
+    """Bars (ticker, time, close, day of the fetch), all made up for the test."""
+    return spark.createDataFrame(
+        [(t, datetime.fromisoformat(ts), c, c, c, c, 1.0, datetime(2024, 3, day)) for t, ts, c, day in rows],
+        "ticker string, ts timestamp_ntz, open double, high double, low double, close double, volume double, "
+        "fetched_at timestamp")
+
+
+def test_a_fetch_rewrites_only_the_partitions_it_touches(spark):
+    root = tempfile.mkdtemp(prefix="store-") + "/bars"
+    upsert_fetch(spark, root, bars_of(spark, [
+        ("", "2024-01-02T10:00", 1.0, 1), ("A", "2024-01-02T10:00", 2.0, 1), ("A", "2024-02-02T10:00", 3.0, 1),
+        (None, "2024-01-02T10:00", 4.0, 1)]))
+    fetch = bars_of(spark, [("A", "2024-02-02T10:00", 3.5, 2), ("", "2024-01-02T10:01", 5.0, 2)])
+    want = {("", "10:00", 1.0), ("", "10:01", 5.0), ("A", "10:00", 2.0), ("A", "10:00", 3.5), (None, "10:00", 4.0)}
+    for _ in range(2):
+        table = upsert_fetch(spark, root, fetch).collect()
+        assert len(table) == 5 and {(r["ticker"], f"{r['ts']:%H:%M}", r["close"]) for r in table} == want
+    written = {f"{s}/{m}" for s in os.listdir(f"{root}/snapshot=1") if s.startswith("symbol=")
+               for m in os.listdir(f"{root}/snapshot=1/{s}")}
+    assert written == {"symbol=_A/month=2024-02", "symbol=_/month=2024-01"}
+    assert latest_bars(spark, root).count() == 5
+
+
+def test_numbered_vendor_names_load_from_csv_and_json(spark):
+    folder = tempfile.mkdtemp(prefix="vendor-")
+    # Made up for the test; volume comes first to show that order does not matter.
+    with open(f"{folder}/bars.csv", "w") as f:
+        f.write("5. volume,ticker,date,1. open,2. high,3. low,4. close\n70,A,2024-01-02 10:00:00,1.5,4,1,2.5\n")
+    with open(f"{folder}/bars.json", "w") as f:
+        f.write('{"ticker":"A","date":"2024-01-02T10:00:00","1. open":1.5,"2. high":4.0,"3. low":1.0,'
+                '"4. close":2.5,"5. volume":70.0}\n')
+    for fmt in ("csv", "json"):
+        assert [tuple(r) for r in read_bars(spark, f"{folder}/bars.{fmt}", fmt).collect()] == [
+            ("A", datetime(2024, 1, 2, 10), 1.5, 4.0, 1.0, 2.5, 70.0, None)]

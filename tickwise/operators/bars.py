@@ -153,24 +153,25 @@ def densify(means: DataFrame, minutes: int = 15, keys=(KEY,), value_cols=("close
     buckets) and the value columns with NULL replaced by ``fill``.  The grid is
     not padded beyond the observed span.
 
-    One aggregation per group gathers the span and a bucket -> values map; the
-    grid is then generated with ``posexplode(sequence(...))`` and looked up in
-    the map, so there is no join back to the means and positions need no
-    window.  A group's map holds only its observed buckets, which the calendar
-    bounds (at most 96 per day for 15-minute buckets).
+    Each observed bucket fills the gap up to the next one, so the work is linear
+    in the buckets returned.  Windows run over a group's observed buckets, which
+    the calendar bounds (at most 96 per day for 15-minute buckets).
     """
-    keys = list(keys)
-    vals = F.struct(*[F.col(c) for c in value_cols])
-    per_group = means.groupBy(*keys).agg(
-        F.min("bucket").alias("_lo"), F.max("bucket").alias("_hi"),
-        F.map_from_entries(F.collect_list(F.struct("bucket", vals))).alias("_obs"))
-    grid = per_group.select(*keys, "_obs", F.posexplode(F.sequence("_lo", "_hi", interval_minutes(minutes)))
-                            .alias("pos", "bucket"))
-    hit = F.element_at(F.col("_obs"), F.col("bucket"))
-    out_vals = [(F.coalesce(hit.getField(c), F.lit(fill)) if fill is not None else hit.getField(c)).alias(c)
-                for c in value_cols]
-    return grid.select(*keys, "bucket", F.col("pos").cast("int").alias("pos"), hit.isNotNull().alias("observed"),
-                       *out_vals)
+    keys, step = list(keys), interval_minutes(minutes)
+    series = Window.partitionBy(*keys).orderBy("bucket")
+    upto = F.greatest(F.lead("bucket").over(series) - step, F.col("bucket"))
+    gaps = means.filter("bucket is not null").select(
+        *keys, *value_cols, F.sequence("bucket", upto, step).alias("_gap"), F.col("bucket").alias("_seen"))
+    before = F.sum(F.size("_gap")).over(
+        Window.partitionBy(*keys).orderBy("_seen").rowsBetween(Window.unboundedPreceding, -1))
+    grid = gaps.withColumn("_before", F.coalesce(before, F.lit(0))) \
+        .select(*keys, *value_cols, "_before", F.posexplode("_gap").alias("_step", "bucket"))
+    observed = F.col("_step") == 0
+    values = [F.when(observed, F.col(c)).alias(c) for c in value_cols]
+    if fill is not None:
+        values = [F.coalesce(v, F.lit(fill)).alias(c) for v, c in zip(values, value_cols)]
+    return grid.select(*keys, "bucket", (F.col("_before") + F.col("_step")).cast("int").alias("pos"),
+                       observed.alias("observed"), *values)
 
 
 def pair_by_position(features: DataFrame, targets: DataFrame, x: str = "ret", y: str = "close",

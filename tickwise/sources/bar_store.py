@@ -1,55 +1,76 @@
-"""A bar table on shared storage, partitioned by ticker, with fetch upserts.
+"""A bar table on shared storage, partitioned by ticker and month, with fetch upserts.
 
-The store keeps immutable snapshots under ``<root>/snapshot=<n>``.  An
-upsert merges a vendor fetch into the latest snapshot by (ticker, ts), the
-latest ``fetched_at`` winning, and writes the next snapshot; re-applying a
-fetch yields an identical table.  Readers always read the newest snapshot,
-so a failed write never leaves a half-merged table behind.
+An upsert merges a vendor fetch by (ticker, ts), the latest ``fetched_at``
+winning, and writes only the partitions that the fetch touches, as the next
+``<root>/snapshot=<n>``.  The newest snapshot of a partition holds all of its
+bars.  Snapshots never change and count only once committed, so a failed write
+never leaves a half-merged table behind, and re-applying a fetch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.operators.bars import BAR_VALUES, merge_fetches, normalize_vendor_bars, select_symbols
 from tickwise.sources.tables import VENDOR_BARS_SCHEMA
 
+#: Names that vendor files may use instead of the plain ones.
+NUMBERED_NAMES = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4. close", "volume": "5. volume"}
+PARTITIONS = ["symbol", "month"]
+COLUMNS = ["ticker", "ts", *BAR_VALUES, "fetched_at"]
 BAR_TABLE_SCHEMA = T.StructType([
+    T.StructField("ticker", T.StringType()),
     T.StructField("ts", T.TimestampNTZType()),
     *[T.StructField(c, T.DoubleType()) for c in BAR_VALUES],
     T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("ticker", T.StringType()),
+    *[T.StructField(c, T.StringType()) for c in PARTITIONS],
 ])
-COLUMNS = ["ticker", "ts", *BAR_VALUES, "fetched_at"]
 
 
 def read_bars(spark: SparkSession, path: str, fmt: str = "parquet", symbols=None) -> DataFrame:
-    """Read landed vendor bars (parquet, CSV with header, or JSON lines) with the declared schema.
+    """Read landed vendor bars (parquet, CSV with header, or JSON lines) with the declared types.
 
     Returns the long bar table ``ticker, ts, open, high, low, close, volume,
-    fetched_at``; ``symbols`` keeps only those tickers (matched exactly).
+    fetched_at``; ``symbols`` keeps only those tickers (matched exactly).  CSV
+    and JSON files may name prices as vendors do (``1. open``); CSV columns may
+    come in any order, and a value that does not fit its type is NULL.
     """
-    reader = spark.read.schema(VENDOR_BARS_SCHEMA)
     if fmt == "csv":
-        raw = reader.option("header", True).csv(path)
+        found = spark.read.option("header", True).csv(path)
+        names = {f.name: next((n for n in (f.name, NUMBERED_NAMES.get(f.name)) if n in found.columns), None)
+                 for f in VENDOR_BARS_SCHEMA}
+        raw = found.select(*[(F.col(f"`{names[f.name]}`") if names[f.name] else F.lit(None).cast("string"))
+                             .try_cast(f.dataType).alias(f.name) for f in VENDOR_BARS_SCHEMA])
     elif fmt == "json":
-        raw = reader.json(path)
+        numbered = [T.StructField(name, T.DoubleType()) for name in NUMBERED_NAMES.values()]
+        raw = spark.read.schema(T.StructType(VENDOR_BARS_SCHEMA.fields + numbered)).json(path) \
+            .withColumns({plain: F.coalesce(plain, f"`{name}`") for plain, name in NUMBERED_NAMES.items()})
     elif fmt == "parquet":
-        raw = reader.parquet(path)
+        raw = spark.read.schema(VENDOR_BARS_SCHEMA).parquet(path)
     else:
         raise ValueError(f"unsupported bar format: {fmt}")
     return select_symbols(normalize_vendor_bars(raw), symbols)
 
 
-def write_bar_table(bars: DataFrame, path: str) -> DataFrame:
-    """Write bars partitioned by ticker and return the table read back."""
-    bars.select(*COLUMNS).write.mode("errorifexists").partitionBy("ticker").parquet(path)
-    return read_bar_table(bars.sparkSession, path)
+def _with_partitions(bars: DataFrame) -> DataFrame:
+    """Add the folder names: ticker behind an underscore, as an empty name would read back as NULL, and month."""
+    return bars.select(*COLUMNS).withColumns({
+        "symbol": F.concat(F.lit("_"), F.coalesce("ticker", F.lit(""))),
+        "month": F.coalesce(F.substring(F.col("ts").cast("string"), 1, 7), F.lit("none"))})
 
 
-def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(BAR_TABLE_SCHEMA).parquet(path).select(*COLUMNS)
+def _write(bars: DataFrame, path: str) -> None:
+    # Few files per folder; a large one is still split over tasks.
+    _with_partitions(bars).hint("rebalance", *map(F.col, PARTITIONS)) \
+        .write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(path)
+
+
+def write_bar_table(bars: DataFrame, path: str) -> DataFrame:
+    """Write bars partitioned by ticker and month and return the table read back."""
+    _write(bars, path)
+    return bars.sparkSession.read.schema(BAR_TABLE_SCHEMA).parquet(path).select(*COLUMNS)
 
 
 def _snapshots(spark: SparkSession, root: str, complete_only: bool = True) -> list[int]:
@@ -71,18 +92,39 @@ def _snapshots(spark: SparkSession, root: str, complete_only: bool = True) -> li
     return sorted(out)
 
 
+def _newest_partitions(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame | None:
+    """Bars of the newest snapshot of every partition, or of those of some months."""
+    snapshots = _snapshots(spark, root)
+    if not snapshots:
+        return None
+    bars = spark.read.schema(T.StructType(BAR_TABLE_SCHEMA.fields + [T.StructField("snapshot", T.LongType())])) \
+        .option("basePath", root).parquet(*[f"{root}/snapshot={n}" for n in snapshots])
+    if months is not None:
+        bars = bars.filter(F.col("month").isin(months))
+    if len(snapshots) == 1:
+        return bars
+    # Reads folder names and file footers only.
+    newest = bars.groupBy(*PARTITIONS).agg(F.max("snapshot").alias("snapshot"))
+    return bars.join(newest, [*PARTITIONS, "snapshot"])
+
+
 def latest_bars(spark: SparkSession, root: str) -> DataFrame | None:
-    snaps = _snapshots(spark, root)
-    return read_bar_table(spark, f"{root}/snapshot={snaps[-1]}") if snaps else None
+    """The stored bars, or None where nothing was stored yet."""
+    bars = _newest_partitions(spark, root)
+    return None if bars is None else bars.select(*COLUMNS)
 
 
 def upsert_fetch(spark: SparkSession, root: str, fetch: DataFrame) -> DataFrame:
     """Merge one fetch into the store by (ticker, ts) and return the new table."""
-    current = latest_bars(spark, root)
     incoming = fetch.select(*COLUMNS)
-    merged = merge_fetches(incoming if current is None else current.unionByName(incoming))
+    if _snapshots(spark, root):
+        touched = _with_partitions(incoming).select(*PARTITIONS).distinct()
+        # The calendar bounds the months; as literals they keep other folders from being read.
+        months = [r["month"] for r in touched.select("month").distinct().collect()]
+        current = _newest_partitions(spark, root, months).join(touched, PARTITIONS, "left_semi")
+        incoming = current.select(*COLUMNS).unionByName(incoming)
     # Number past every attempt, committed or not, so a write that died
     # halfway is never reused or read.
     attempts = _snapshots(spark, root, complete_only=False)
-    nxt = (attempts[-1] + 1) if attempts else 0
-    return write_bar_table(merged, f"{root}/snapshot={nxt}")
+    _write(merge_fetches(incoming), f"{root}/snapshot={attempts[-1] + 1 if attempts else 0}")
+    return latest_bars(spark, root)
