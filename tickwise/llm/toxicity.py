@@ -9,6 +9,7 @@ worst window; in training, that window alone answers for the document's label.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,7 +72,7 @@ class ToxicityNetwork:
         normal = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
         gates = 3 * STATE
         self.weights = {
-            "trigrams": normal(TRIGRAMS, WIDTH, scale=0.5), "words": normal(WORDS, WIDTH, scale=0.1),
+            "trigrams": normal(TRIGRAMS, WIDTH, scale=0.1), "words": normal(WORDS, WIDTH, scale=0.1),
             "enter": normal(2 * WIDTH, 2 * gates, scale=0.4), "enter_bias": np.zeros(2 * gates, np.float32),
             "forward": normal(STATE, gates, scale=0.3), "backward": normal(STATE, gates, scale=0.3),
             "attend": normal(2 * STATE, scale=0.3), "judge": normal(2 * STATE, scale=0.3),
@@ -178,16 +179,22 @@ class ToxicityNetwork:
 
 
 def train(texts: list[bytes], labels: list[int], steps: int = 500, batch: int = 64, rate: float = 0.01,
-          seed: int = 7) -> ToxicityNetwork:
+          least_documents: int = 10, stem_bytes: int = 6, seed: int = 7) -> ToxicityNetwork:
     """Fit a network by Adam, in about ``steps`` steps, so that few documents are seen more often.
 
     The first quarter takes random windows, the rest each document's worst.
+    A word is masked if fewer than ``least_documents`` texts have words with
+    its first ``stem_bytes`` bytes: rare words would let the network learn
+    single documents by heart.
     """
+    spread = Counter(stem for text in texts for stem in {word[:stem_bytes] for word in text.lower().split()})
     net, rng, batches, step = ToxicityNetwork(seed), np.random.default_rng(seed), [], 0
     order = [i for i in rng.permutation(len(texts)) if texts[i].split()]
     for start in range(0, len(order), batch):
         own, words = order[start:start + batch], WordInputs()
         windows = [words.windows(texts[i]) for i in own]
+        common = np.array([False] + [spread[word[:stem_bytes]] >= least_documents for word in words.numbers])
+        windows = [np.where(common[w], w, 0) for w in windows]
         batches.append((words.features(), windows, np.array([labels[i] for i in own], dtype=np.float32)))
     if not batches:
         net.weights["judge_bias"][:] = -5
