@@ -36,6 +36,19 @@ def test_passages_survive_insertions(spark):
     assert found == 3
 
 
+def test_every_shared_part_is_kept_once(spark):
+    quote, more = prose(60, 21), prose(60, 22)
+    texts = [f"{prose(20, 23)} {quote} {prose(20, 24)}", f"{prose(20, 25)} {quote} {more} {prose(20, 26)}",
+             f"{prose(20, 27)} {quote} {more} {prose(20, 28)}"]
+    left = {i: text.encode() for i, text in enumerate(texts, 1)}
+    rows = repeated_passages(documents(spark, [*texts, "last"])).collect()
+    for row in sorted(rows, key=lambda r: -r["start"]):
+        if not row["kept"]:
+            left[row["doc_id"]] = left[row["doc_id"]][:row["start"]] + left[row["doc_id"]][row["end"]:]
+    assert quote.encode() in left[1] and more[60:-60].encode() in left[2]
+    assert quote[60:-60].encode() not in left[2] + left[3] and more[60:-60].encode() not in left[3]
+
+
 def test_toxicity_learns_spellings(spark):
     # "grumblo..." stands for an insult with many endings.
     rng = np.random.default_rng(5)

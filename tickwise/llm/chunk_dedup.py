@@ -4,7 +4,8 @@ A gear hash rolls over the bytes of a text, and a place whose hash is the
 smallest for ``REACH`` bytes on either side ends a chunk.  Cuts depend on the
 text around them only, so text inserted before a passage leaves its chunks the
 same.  Chunks are deduplicated by digest; neighbouring chunks that all occur in
-several documents form a passage.
+several documents form a passage.  A passage is split where the first document
+that has its chunks changes, so that one copy of every part is kept.
 """
 
 from __future__ import annotations
@@ -94,10 +95,11 @@ def chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages that occur in more than one document.
 
-    Returns one row per document and passage: ``doc_id``, ``start`` and ``end`` in
-    bytes of the UTF-8 text, ``first_doc_id`` (the smallest id of a document with
-    any of its chunks) and ``kept`` (whether it is this one).  Passages of 50
-    words or more are found; up to a chunk at either end may be missing.
+    Returns one row per document and part of a passage: ``doc_id``, ``start`` and
+    ``end`` in bytes of the UTF-8 text, ``first_doc_id`` (the smallest id of a
+    document with the part's chunks) and ``kept`` (whether it is this one).  Parts
+    of one passage follow each other and differ in their first document.  Passages
+    of 50 words or more are found; up to a chunk at either end may be missing.
 
     Documents without such a passage have no row, nor have null or empty texts or
     rows without an id.  Rows that repeat an id count as one document, so a text
@@ -109,12 +111,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = materialize(chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                          .filter("first != last").select("digest", "first"), "chunk-dedup")
     found = chunks.join(shared.hint("merge"), "digest").select("doc_id", "number", "start", "end", "first").distinct()
-    # Neighbouring chunks differ from their place in the document's list by the same number.
+    # Neighbouring chunks differ from their place in the document's list by the same number, and so
+    # do neighbours with the same first document from their place among the chunks that share it.
     own = Window.partitionBy("doc_id").orderBy("number", "end")
-    runs = found.withColumn("run", F.col("number") - F.dense_rank().over(own)).groupBy("doc_id", "run") \
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first_doc_id"))
-    return runs.filter(F.col("end") - F.col("start") >= LEAST_BYTES) \
-        .select("doc_id", "start", "end", "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("kept"))
+    alike = Window.partitionBy("doc_id", "run", "first").orderBy("number", "end")
+    parts = found.withColumn("run", F.col("number") - F.dense_rank().over(own)) \
+        .withColumn("part", F.col("number") - F.dense_rank().over(alike)).groupBy("doc_id", "run", "first", "part") \
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    run = Window.partitionBy("doc_id", "run")
+    return parts.withColumn("length", F.max("end").over(run) - F.min("start").over(run)) \
+        .filter(F.col("length") >= LEAST_BYTES) \
+        .select("doc_id", "start", "end", F.col("first").alias("first_doc_id"), (F.col("doc_id") == F.col("first")).alias("kept"))
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
