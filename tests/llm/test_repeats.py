@@ -21,6 +21,17 @@ def test_repeated_lines_go(spark):
     assert drop_repeated_lines(docs.limit(0)).collect() == []
 
 
+def test_near_copies_among_lines_of_one_template(spark):
+    # Two lines of the template are 78 % similar, and 84 % if their codes begin alike.
+    template = "This item is listed in the public register of the old harbour town, as it was sent in by the member nr. "
+    code = lambda seed, n: "".join(map(chr, np.random.default_rng(seed).integers(0x4E00, 0x9000, n)))
+    first = [template + code(i, 4) + code(10_000 + i, 10) for i in range(1000)]
+    near = [template + code(i, 4) + code(20_000 + i, 10) for i in range(0, 1000, 25)]
+    rows = drop_repeated_lines(documents(spark, ["\n".join(first), "\n".join(near), "last"])).collect()
+    got = {r["doc_id"]: r["text"] for r in rows}
+    assert got[1] == "\n".join(first) and got[2] == ""
+
+
 def test_passages_survive_insertions(spark):
     found = 0
     for seed in range(3):

@@ -1,9 +1,11 @@
-"""Candidate pairs from inverted lists, and distributed union-find over links."""
+"""Candidate pairs from inverted lists, comparison in blocks, and distributed union-find over links."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,3 +81,95 @@ def elected_pairs(listed: DataFrame) -> DataFrame:
     elected = listed.groupBy("value").agg(F.min(order).alias("first"), F.max(order).alias("last")) \
         .filter("first != last").select("value", F.col("first").bitwiseXOR(F.xxhash64("value")).alias("elected"))
     return listed.join(elected, "value").filter("class != elected").select("class", "elected").distinct()
+
+
+def unsettled_groups(pairs: DataFrame, roots: DataFrame, block: int) -> DataFrame:
+    """Groups of classes that still have to be compared with each other, not just with an elected one.
+
+    ``pairs`` are those of ``elected_pairs`` and ``roots`` the components (class,
+    root) they led to.  A group is an elected class with all that were paired with
+    it, so it holds every list that elected it.  It is settled if all are in one
+    component, or if it is a single pair.  Returns (class, near, label, block,
+    blocks): the group, the component, and one of the group's blocks of about
+    ``block`` members.
+    """
+    members = pairs.select("class", F.col("elected").alias("near")) \
+        .union(pairs.select("elected", "elected").distinct()).join(roots.toDF("class", "label"), "class", "left") \
+        .select("class", "near", F.coalesce("label", "class").alias("label"))
+    unsettled = members.groupBy("near").agg(F.count("*").alias("n"), F.min("label").alias("low"),
+                                            F.max("label").alias("high")).filter("n > 2 and low != high")
+    blocks = F.ceil(F.col("n") / block).cast("int")
+    return members.join(unsettled.select("near", blocks.alias("blocks")), "near").select(
+        "class", "near", "label", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int").alias("block"), "blocks")
+
+
+def similar_pairs(sets: list[np.ndarray], sides: list[int], percent: int, labels: list | None = None) -> list[tuple[int, int]]:
+    """Pairs of sets at or above the similarity, as few as join all that belong together.
+
+    When both sides occur, only pairs across them are compared.  Sets with equal
+    labels are joined already.
+    """
+    sizes = np.array([len(s) for s in sets])
+    sides = np.array(sides)
+    across = len(set(sides.tolist())) > 1
+    joined, pairs, apart, rows = UnionFind(), [], len(sets), range(len(sets))
+    if labels is not None:
+        _, first, label, times = np.unique(labels, return_index=True, return_inverse=True, return_counts=True)
+        for i in rows:
+            joined.join(i, int(first[label[i]]))
+        # Every pair of two labels has a member outside the most frequent one.
+        apart, rows = len(first), np.flatnonzero(label != times.argmax()).tolist()
+    if apart == 1:
+        return []
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, code = np.unique(np.concatenate(sets), return_inverse=True)
+    postings = owner[np.argsort(code, kind="stable")]
+    lengths = np.bincount(code)
+    starts = np.cumsum(lengths) - lengths
+    ends, everywhere = np.cumsum(sizes), int((lengths == len(sets)).sum())
+    shared = np.bincount(owner, weights=lengths[code] > 1, minlength=len(sets))
+    able = 100 * shared >= percent * sizes  # the others have too little in common with all sets together
+    for i in rows:
+        if not able[i]:
+            continue
+        if apart == 1:
+            break
+        own = code[ends[i] - sizes[i]:ends[i]]
+        own = own[lengths[own] < len(sets)]  # what all sets have is counted once for all
+        n = lengths[own]
+        at = np.arange(n.sum()) + np.repeat(starts[own] - np.cumsum(n) + n, n)
+        common = np.bincount(postings[at], minlength=len(sets)) + everywhere
+        near = 100 * common >= percent * (sizes + sizes[i] - common)
+        if across:
+            near &= sides != sides[i]
+        for j in np.flatnonzero(near).tolist():
+            if j != i and joined.join(i, j):
+                pairs.append((i, j))
+                apart -= 1
+    return pairs
+
+
+def block_links(members: DataFrame, groups: int, percent: int, set_of: Callable[..., np.ndarray]) -> DataFrame:
+    """Links (node, root) that join the similar members of each group, every pair being compared.
+
+    ``members`` has ``node``, ``body`` (of which ``set_of`` makes the set to compare),
+    ``near`` (the group), ``block`` and ``blocks``, and maybe ``label``.  ``groups`` is
+    about the number of blocks in all: small groups share tasks.
+    """
+    kind = members.schema["node"].dataType.simpleString()
+    labelled = "label" in members.columns
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, part in rows.groupby("near", sort=False):
+            nodes, sets = part["node"].tolist(), [set_of(body) for body in part["body"]]
+            labels = part["label"].tolist() if labelled else None
+            found += [(nodes[i], nodes[j]) for i, j in similar_pairs(sets, part["block"].tolist(), percent, labels)]
+        return pd.DataFrame(found, columns=["node", "root"])
+
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    return members.select("*", other).select(
+        "node", "body", "near", "block", *["label"] * labelled,
+        F.when(F.col("blocks") == 1, F.pmod("near", F.lit(max(1, groups // 64)))).otherwise(F.col("near")).alias("task"),
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")) \
+        .groupBy("task", "low", "high").applyInPandas(links, f"node {kind}, root {kind}")

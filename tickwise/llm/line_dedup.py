@@ -3,9 +3,11 @@
 Lines are sets of 8-character shingles.  One hash per shingle, dealt over 40
 bins, gives the smallest value of each bin: a MinHash signature.  Its 10 bands
 of 4 values find over 99 in 100 pairs at the threshold.  Each band's list
-elects a line for the others to be compared with.  Exact Jaccard similarity on
-the lines' own text confirms a pair, distributed union-find joins pairs into
-components, and each component keeps the first of its lines.
+elects a line for the others to be compared with.  Where that does not join the
+whole list, as with lines made from one template, all its lines are compared
+with each other.  Exact Jaccard similarity on the lines' own text confirms a
+pair, distributed union-find joins pairs into components, and each component
+keeps the first of its lines.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.components import connected_components, elected_pairs
+from tickwise.llm.components import block_links, connected_components, elected_pairs, unsettled_groups
 from tickwise.llm.tables import materialize, read_table, with_id
 from tickwise.llm.words import MULTIPLIER, mix
 
@@ -28,6 +30,7 @@ SIMILAR = 80
 #: Shorter lines (brackets, "Yes.", list items) repeat by nature and stay.
 LEAST_CHARACTERS = 20
 LINES_AT_ONCE = 2000
+BLOCK = 2048
 
 
 def shingle_hashes(text: str) -> np.ndarray:
@@ -109,12 +112,16 @@ def pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(digests, pa.binary()), pa.array(lines, pa.string())], names=["digest", "body"])
 
 
+def line_set(line: str) -> np.ndarray:
+    return np.unique(shingle_hashes(line))
+
+
 def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, root, line, other line) -> the pairs whose shingle sets are similar enough."""
     for batch in batches:
         near = []
         for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            a, b = np.unique(shingle_hashes(a)), np.unique(shingle_hashes(b))
+            a, b = line_set(a), line_set(b)
             common = len(a) + len(b) - len(np.union1d(a, b))
             near.append(100 * common >= SIMILAR * (len(a) + len(b) - common))
         yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
@@ -145,7 +152,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     other = bodies.select(short.alias("elected"), F.col("digest").alias("root"), F.col("body").alias("other"))
     links = pairs.join(one, "class").join(other, "elected").select("node", "root", "body", "other") \
         .mapInArrow(confirm, "node binary, root binary")
-    joined = connected_components(links).withColumnRenamed("node", "digest")
+    joined = connected_components(links)
+
+    named = [F.conv(F.hex(F.substring(c, 1, 6)), 16, 10).cast("bigint") for c in ("node", "root")]
+    rest = materialize(unsettled_groups(pairs, joined.select(*named), BLOCK), "line-dedup")
+    groups = rest.select("near", "block").distinct().count()
+    more = block_links(rest.join(one, "class"), groups, SIMILAR, line_set)
+    joined = connected_components(joined.union(more)).withColumnRenamed("node", "digest")
 
     place = F.struct("doc_id", "text_key", "line")
     labelled = materialize(lines.select("digest", "doc_id", "text_key", "line").join(joined, "digest", "left")
