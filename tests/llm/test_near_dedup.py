@@ -43,5 +43,17 @@ def test_groups_equal_comparing_all_pairs(spark):
             assert row["kept"] == (row["doc_id"] == want[row["doc_id"]])
 
 
+def test_copies_made_of_common_passages(spark):
+    texts, want = [], {}
+    for pair in range(4):
+        passages = [prose(100, 1000 + 4 * pair + i) for i in range(4)]
+        want[len(texts) + 2] = len(texts) + 1
+        texts += [" ".join(passages), " ".join(passages) + " end"]
+        for passage in passages:  # each in many documents that have nothing else in common
+            texts += [f"{prose(120, 10_000 + i)} {passage} {prose(120, 20_000 + i)}" for i in range(len(texts), len(texts) + 100)]
+    rows = near_duplicates(documents(spark, texts)).filter("not kept").distinct().collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == want
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, ["a"]).limit(0)).collect() == []

@@ -8,6 +8,8 @@
    many pairs as it has members, never their square.
 3. The sketch of the union of a pair estimates its similarity.  Pairs far
    below the threshold go; the others join classes into neighbourhoods.
+   Where a list is left in several neighbourhoods, as with texts put together
+   from common passages, the sketches of all its classes are compared.
 4. Within a neighbourhood every pair of classes is compared on its full sets.
    Large neighbourhoods are compared block by block in separate tasks, and a
    task returns only links that join what was not joined yet.
@@ -22,13 +24,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.components import UnionFind, connected_components, elected_pairs
+from tickwise.llm.components import block_links, connected_components, elected_pairs, unsettled_groups
 from tickwise.llm.tables import materialize, read_table, with_id
 from tickwise.llm.words import WordHashes, shingle_set
 
@@ -36,6 +37,9 @@ SKETCH = 64
 LISTED = 16
 NEIGHBOUR = 0.4
 BLOCK = 512
+#: Sketches of two texts at the threshold have half of their hashes or more in common, give or take
+#: a few; they are compared in larger blocks, being small.
+SKETCH_PERCENT, SKETCH_BLOCK = 30, 4096
 
 
 def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,61 +67,26 @@ def set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["digest", "place", "hashes"]).filter(pa.array(own, pa.bool_()))
 
 
-def similar_pairs(sets: list[np.ndarray], sides: list[int], percent: int) -> list[tuple[int, int]]:
-    """Pairs of sets at or above the similarity, as few as join all that belong together.
-
-    When both sides occur, only pairs across them are compared.
-    """
-    sizes = np.array([len(s) for s in sets])
-    sides = np.array(sides)
-    across = len(set(sides.tolist())) > 1
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, code = np.unique(np.concatenate(sets), return_inverse=True)
-    postings = owner[np.argsort(code, kind="stable")]
-    lengths = np.bincount(code)
-    starts = np.cumsum(lengths) - lengths
-    ends, joined, pairs, apart = np.cumsum(sizes), UnionFind(), [], len(sets)
-    for i in range(len(sets)):
-        if apart == 1:
-            break
-        own = code[ends[i] - sizes[i]:ends[i]]
-        n = lengths[own]
-        at = np.arange(n.sum()) + np.repeat(starts[own] - np.cumsum(n) + n, n)
-        common = np.bincount(postings[at], minlength=len(sets))
-        near = 100 * common >= percent * (sizes + sizes[i] - common)
-        if across:
-            near &= sides != sides[i]
-        for j in np.flatnonzero(near).tolist():
-            if j != i and joined.join(i, j):
-                pairs.append((i, j))
-                apart -= 1
-    return pairs
-
-
-def link_blocks(percent: int):
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, part in rows.groupby("near", sort=False):
-            digests = part["digest"].tolist()
-            sets = [np.frombuffer(b, dtype=np.int64) for b in part["hashes"]]
-            found += [(digests[i], digests[j]) for i, j in similar_pairs(sets, part["block"].tolist(), percent)]
-        return pd.DataFrame(found, columns=["node", "root"])
-    return links
-
-
 def candidate_neighbourhoods(classes: DataFrame) -> DataFrame:
     """(class, near): the neighbourhood of each class that may have a similar one.
 
     ``classes`` has a 64-bit ``class`` and its ``sketch``.
     """
     listed = classes.select("class", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
-    pairs = elected_pairs(listed)
+    pairs = materialize(elected_pairs(listed), "near-dedup")
     other = classes.select(F.col("class").alias("elected"), F.col("sketch").alias("other"))
     union = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("sketch", "other"), union))
     near = pairs.join(classes, "class").join(other, "elected") \
         .filter(shared >= NEIGHBOUR * F.size(union)).select("class", "elected")
-    below = materialize(connected_components(near), "near-dedup")
+    joined = connected_components(near)
+    rest = materialize(unsettled_groups(pairs, joined, SKETCH_BLOCK), "near-dedup")
+    groups = rest.select("near", "block").distinct().count()
+    # Half of each hash tells the members of a group apart.
+    halves = F.transform("sketch", lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("body")
+    members = rest.join(classes.select("class", halves), "class").withColumnRenamed("class", "node")
+    more = block_links(members, groups, SKETCH_PERCENT, np.asarray)
+    below = materialize(connected_components(joined.union(more)), "near-dedup")
     return below.union(below.select("root", "root").distinct()).toDF("class", "near")
 
 
@@ -155,12 +124,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     full = texts.join(members.hint("merge"), "doc_id").select("digest", "place", "text")
     full = full.mapInArrow(set_batches, full.drop("text").schema.add("hashes", "binary"))
     full = full.dropDuplicates(["digest"]).select("digest", "hashes", "place.*")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    spread = full.select("*", other).select(
-        "digest", "hashes", "near", "block",
-        F.when(F.col("blocks") == 1, F.pmod("near", F.lit(max(1, groups // 64)))).otherwise(F.col("near")).alias("task"),
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    links = spread.groupBy("task", "low", "high").applyInPandas(link_blocks(percent), "node binary, root binary")
+    links = block_links(full.withColumnsRenamed({"digest": "node", "hashes": "body"}), groups, percent,
+                        lambda body: np.frombuffer(body, dtype=np.int64))
 
     joined = materialize(connected_components(links), "near-dedup")
     rooted = owners.join(joined.withColumnRenamed("node", "digest"), "digest", "left") \
