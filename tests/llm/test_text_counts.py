@@ -73,6 +73,13 @@ def test_shards(spark):
     assert assign_shards(docs.limit(0)).collect() == []
 
 
+def test_a_hot_text_leaves_even_shards(spark):
+    docs = spark.createDataFrame([(i, prose(50, 7 if i % 3 == 0 else i)) for i in range(3000)], "doc_id bigint, text string")
+    sizes = [r["size"] for r in assign_shards(docs, 10).groupBy("shard").agg({"size": "sum"})
+             .withColumnRenamed("sum(size)", "size").orderBy("size").collect()]
+    assert len(sizes) == 10 and sizes[-2] < 1.05 * sizes[0]
+
+
 def test_benchmark_overlap(spark):
     item = prose(20, 7)
     tests = spark.createDataFrame([(1, item), (1, item), (2, "Short one!"), (3, None), (None, "a"), (4, "...")],

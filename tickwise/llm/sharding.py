@@ -1,9 +1,11 @@
 """Even shards of documents, equal texts together.
 
-Texts are dealt by hash over an ordered row of ``GROUPS`` atomic groups.  The
-smallest capacity that lets ``shards`` consecutive runs of groups hold them all
-is found by binary search, each capacity being tried greedily, and the row is
-cut there.  The driver sees only the sizes of the groups, a fixed number.
+Texts are dealt by hash over an ordered row of ``GROUPS`` atomic groups.  Groups
+above a fair share, as of a text with very many copies, get shards of their own.
+For the others, the smallest capacity that lets the remaining shards hold them
+all as consecutive runs is found by binary search, each capacity being tried
+greedily.  The row is then cut into runs as even as this capacity allows.  The
+driver sees only the sizes of the groups, a fixed number.
 
 A shard is then a range of the hash, so documents find theirs without a join.
 Places within a shard are numbered from the partitions of a written table, a
@@ -13,7 +15,7 @@ ever sorted in one task.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +28,10 @@ ROW_BYTES = 16
 
 
 def smallest_capacity(sizes: list[int], shards: int) -> tuple[int, list[int]]:
-    """The least capacity with which ``shards`` runs hold all sizes in order, and where each run ends."""
+    """The least capacity with which ``shards`` runs hold all sizes in order, and where each run ends.
+
+    Each run takes about an equal part of what is left, within the capacity.
+    """
     if shards < 1:
         raise ValueError("there must be a shard at least")
     total = [0, *accumulate(sizes)]
@@ -42,7 +47,35 @@ def smallest_capacity(sizes: list[int], shards: int) -> tuple[int, list[int]]:
     while low < high:
         middle = (low + high) // 2
         low, high = (low, middle) if len(cuts(middle)) <= shards else (middle + 1, high)
-    return low, cuts(low) if total[-1] else []
+    if not total[-1]:
+        return low, []
+    # From the last run back: the first place from which the runs after it can hold the rest.
+    least = [len(sizes)]
+    for _ in range(shards - 1):
+        least.append(bisect_left(total, total[least[-1]] - low))
+    ends, at = [], 0
+    for left in range(shards, 0, -1):
+        if total[at] == total[-1]:
+            break
+        fair = total[at] + (total[-1] - total[at]) / left
+        end = bisect_right(total, fair) - 1
+        if end < len(sizes) and total[end + 1] - fair < fair - total[end]:
+            end += 1
+        end = max(end, least[left - 1], bisect_right(total, total[at]))  # a group at least
+        at = min(end, bisect_right(total, total[at] + low) - 1)
+        ends.append(at)
+    return low, [*ends[:-1], len(sizes)]
+
+
+def large_groups(sizes: list[int], shards: int) -> list[int]:
+    """Groups that exceed an equal part of what the larger ones leave, largest first; a shard is left for the others."""
+    found, rest = [], sum(sizes)
+    for group in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True)[:max(0, shards - 1)]:
+        if sizes[group] * (shards - len(found)) <= rest:
+            break
+        found.append(group)
+        rest -= sizes[group]
+    return found
 
 
 def text_group(text: Column) -> Column:
@@ -65,9 +98,12 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", tex
     sizes = [0] * GROUPS
     for row in sized.groupBy("part").agg(F.sum("size").alias("size")).collect():
         sizes[row["part"]] = row["size"]
-    _, ends = smallest_capacity(sizes, shards)
+    own = large_groups(sizes, shards)
+    _, ends = smallest_capacity([0 if i in own else size for i, size in enumerate(sizes)], shards - len(own))
     cut = F.array(*map(F.lit, ends or [GROUPS]))
     shard = F.size(F.filter(cut, lambda end: end <= F.col("part")))
+    for i, group in enumerate(own, 1):
+        shard = F.when(F.col("part") == group, shards - i).otherwise(shard)
     placed = materialize(sized.select("doc_id", "size", "text_crc32", shard.alias("shard"),
                                       F.monotonically_increasing_id().alias("row")), "shards")
     # The upper bits of the row number are the partition that wrote it.
