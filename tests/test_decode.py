@@ -43,7 +43,8 @@ def test_bad_values_become_null_and_row_stays(spark):
     texts = [GOOD.replace("41.75", '"abc"'), GOOD.replace('"x":2', '"x":1.5'),
              GOOD.replace('"x":2', '"x":"2"'), GOOD.replace('"s":1,', '"s":3000000000,'),
              GOOD.replace('"s":1,', '"s":"1e3",'), GOOD.replace("1773153005250000000", '"abc"'),
-             GOOD.replace('"T":"QRSX"', '"T":""'), GOOD.replace("41.75", '"NaN"')]
+             GOOD.replace('"T":"QRSX"', '"T":""'), GOOD.replace("41.75", '"NaN"'),
+             GOOD.replace("1773153005250000000", "1773153005250000000.0")]
     out = decode(spark, texts)
     assert out[0]["price"] is None
     assert out[1]["exchange_id"] == 1 and out[2]["exchange_id"] == 2
@@ -51,6 +52,7 @@ def test_bad_values_become_null_and_row_stays(spark):
     assert out[5]["date_time"] is None
     assert out[6]["ticker"] == ""
     assert out[7]["price"] is None
+    assert out[8]["date_time"] is None and out[8]["price"] == 41.75
 
 
 def test_keys_are_case_sensitive(spark):
@@ -112,8 +114,20 @@ def test_every_truncation_gives_no_stream_and_no_trade(spark):
 def test_only_whole_standard_json_decodes(spark):
     # Deliberately corrupted frames, made up for the test.
     texts = [GOOD + " junk", GOOD + GOOD, GOOD + "," + GOOD, GOOD + "]", GOOD + "],[" + GOOD,
-             GOOD.replace('"', "'"), GOOD.replace("41.75", "NaN"), "  " + GOOD + "\n"]
-    assert set(decode(spark, texts)) == {7}
+             GOOD.replace('"', "'"), GOOD.replace("41.75", "NaN"), "  " + GOOD + "\n", GOOD + ',{"a":1}] junk',
+             GOOD + f",{len(GOOD)}] junk", "[" + GOOD + "]", GOOD[:-1] + ',"loop":1,"loop":2}',
+             GOOD[:-1] + ',"loop":1,"loop":2}]']
+    assert set(decode(spark, texts)) == {7, 11}
+    reasons = {r["offset"]: r["reason"] for r in TR.quarantine_reasons(frames(spark, texts)).collect()}
+    assert reasons == dict.fromkeys(set(range(13)) - {7, 11}, "not_json")
+
+
+def test_a_quoted_payload_is_no_payload(spark):
+    # Made up for the test: the payload object as a string, with and without a repeated key in the frame.
+    quoted = '{"stream":"T.QRSX","data":"{\\"T\\":\\"QRSX\\",\\"p\\":1,\\"x\\":1,\\"s\\":1,\\"t\\":1}"}'
+    texts = [quoted, quoted[:-1] + ',"loop":1,"loop":2}']
+    assert decode(spark, texts) == {}
+    assert {r["reason"] for r in TR.quarantine_reasons(frames(spark, texts)).collect()} == {"missing_field"}
 
 
 def test_java_number_suffixes_are_not_numbers(spark):
@@ -125,3 +139,6 @@ def test_number_literal_comes_from_the_payload(spark):
     text = '{"s":1000,' + GOOD[1:].replace('"s":1,', '"s":1e3,')
     row = TR.extract_trade_fields(frames(spark, [text]), literal_numbers=True).first()
     assert row["trade_size"] == "1e3"
+    nested = GOOD.replace('"ev":"T"', '"ev":{"a":{}}').replace('"QRSX"', '"Q}{X"').replace("41.75", "4.1750e1")
+    row = TR.extract_trade_fields(frames(spark, [nested]), literal_numbers=True).first()
+    assert (row["ticker"], row["price"], row["date_time"]) == ("Q}{X", "4.1750e1", "1773153005250000000")

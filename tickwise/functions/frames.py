@@ -8,16 +8,11 @@ A trade frame looks like::
 ``data.T`` is the ticker, ``p`` the price, ``x`` the exchange id, ``s`` the
 size, ``t`` the trade time in epoch nanoseconds and ``i`` the trade id.
 
-A frame is parsed in two steps, each once per record: the envelope as a
-``map<string,string>`` (``stream`` and the payload's JSON text), then the
-payload object as a ``map<string,string>``.  Keys stay case-sensitive (``T``
+A frame is parsed once per record, as a variant.  Keys stay case-sensitive (``T``
 and ``t`` are different fields), a quoted value gives its text, a number or
 nested value its JSON text, and JSON ``null`` gives NULL.  Text that is not
-one JSON object, truncated text included, gives a NULL envelope -- and so no
-stream and no payload -- whichever fields a query reads.  (A struct schema
-would not: Spark keeps the fields parsed before a failure inside a nested
-value, and prunes a struct schema to the fields a query uses, so a truncated
-frame could show a stream in one query and none in another.)
+one whole JSON object gives a NULL frame -- and so no stream and no payload --
+whichever fields a query reads.
 """
 
 from __future__ import annotations
@@ -25,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Envelope and payload of a frame, each a JSON object read as text values.
+# A JSON object read as text values.
 OBJECT_SCHEMA = "map<string,string>"
 # Standard JSON only: no single quotes, no bare NaN or Infinity.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -51,35 +46,40 @@ def frame_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_envelope(text: Column) -> Column:
-    """Frame text -> envelope map (``stream``, ``data`` as JSON text); NULL if not one JSON object.
+def _variant(text: Column) -> Column:
+    """The text as the first of two items of a list; the second is the text's length.
 
-    The JSON reader stops after a first complete value.  As the first of two
-    items of a list, text with anything behind its object does not parse, or
-    gives another number of items.
+    The JSON reader stops after a first complete value.  Text with anything behind
+    its object closes the list early, and the length is not found in its place.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{OBJECT_SCHEMA}>", STRICT)
-    return F.when(F.size(listed) == 2, listed[0])
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.octet_length(text).cast("string"), F.lit("]")))
 
 
-def frame_from_envelope(envelope: Column) -> Column:
-    """``struct<stream, data map>`` from an envelope map; ``data`` NULL unless an object."""
-    return F.struct(envelope.getItem("stream").alias("stream"),
-                    F.from_json(envelope.getItem("data"), OBJECT_SCHEMA, STRICT).alias("data"))
+def _frame_by_maps(text: Column) -> Column:
+    """The frame without a variant, which can't hold repeated keys and drops the fraction of ``5.0``."""
+    end = F.octet_length(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end":"'), end, F.lit('"}]')), f"array<{OBJECT_SCHEMA}>", STRICT)
+    payload = F.when(text.rlike(r'"data"\s*:\s*\{'), F.from_json(listed[0]["data"], OBJECT_SCHEMA, STRICT))
+    return F.when((F.size(listed) == 2) & (listed[1]["end"] == end),
+                  F.struct(listed[0]["stream"].alias("stream"), payload.alias("data")))
 
 
-def parse_frame(text: Column) -> Column:
-    """Parse frame text into ``struct<stream, data map>`` (see :func:`with_parsed_frame`)."""
-    return frame_from_envelope(parse_envelope(text))
+def _frame(text: Column, variant: Column) -> Column:
+    # A trade time with a fraction is no time, so that fraction has to stay.
+    exact = ~text.rlike(r'"t"\s*:\s*-?[0-9]+[.eE]')
+    whole = text.rlike(r"^\s*\{") & F.coalesce(F.try_variant_get(variant, "$[1]", "bigint") == F.octet_length(text), F.lit(False))
+    found = F.struct(F.try_variant_get(variant, "$[0].stream", "string").alias("stream"),
+                     F.try_variant_get(variant, "$[0].data", OBJECT_SCHEMA).alias("data"))
+    return F.when(whole & exact, found).when(variant.isNull() | ~exact, _frame_by_maps(text))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object."""
-    return parse_envelope(text).isNotNull()
+def parse_frame(text: Column) -> Column:
+    """Frame text as ``struct<stream, data map>``; NULL if not one JSON object, ``data`` NULL if not an object."""
+    return _frame(text, _variant(text))
 
 
 def with_parsed_frame(df, text: Column, name: str = "_frame"):
-    """Add the parsed frame ``struct<stream, data map>`` as column ``name``.
+    """Add the parsed frame (see :func:`parse_frame`) as column ``name``.
 
     Each parse step runs exactly once per record: it is produced by a
     generator over a one-element array.  Catalyst may copy an ordinary column
@@ -87,9 +87,8 @@ def with_parsed_frame(df, text: Column, name: str = "_frame"):
     parse the same text once per field; a filter cannot be pushed below a
     generator's output, so here it cannot.
     """
-    env = df.select("*", F.explode(F.array(parse_envelope(text))).alias("_envelope"))
-    return env.select("*", F.explode(F.array(frame_from_envelope(F.col("_envelope")))).alias(name)) \
-        .drop("_envelope")
+    parsed = df.select("*", F.explode(F.array(_variant(text))).alias("_variant"))
+    return parsed.select("*", F.explode(F.array(_frame(text, F.col("_variant")))).alias(name)).drop("_variant")
 
 
 def payload_field(frame: Column, key: str) -> Column:
@@ -100,15 +99,14 @@ def payload_field(frame: Column, key: str) -> Column:
 def literal_number_text(text: Column, key: str, parsed: Column) -> Column:
     """The field's number exactly as written in the frame, where the parser reprinted it.
 
-    Spark's JSON reader reprints an unquoted number (``1e3`` becomes
-    ``1000.0``).  The literal is taken from the raw text -- the first bare
-    number after ``"<key>":`` within the payload -- and used only when it is numerically equal to
-    the parsed value, so it can never replace a different field's value.
-    Quoted values and everything else keep the parsed text.
+    Parsing reprints an unquoted number (``1e3`` becomes ``1000.0``).  The literal
+    is the payload's first bare number behind ``"<key>":`` that equals the parsed
+    value.  Quoted values and everything else keep the parsed text.
     """
-    lit = F.regexp_extract(text, r'"data"\s*:\s*\{[^{}]*?"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = (lit != "") & (lit.try_cast("double") == parsed.try_cast("double"))
-    return F.when(same, lit).otherwise(parsed)
+    payload = F.get(F.split(text, r'"data"\s*:', 2), F.lit(1))
+    literals = F.regexp_extract_all(payload, F.lit(r'"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(literals, lambda found: found.try_cast("double") == parsed.try_cast("double"))
+    return F.coalesce(F.get(same, F.lit(0)), parsed)
 
 
 def is_control_frame(text: Column) -> Column:

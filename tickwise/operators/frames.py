@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.frames import frame_text, is_control_frame, parse_envelope
+from tickwise.functions.frames import frame_text, is_control_frame, parse_frame
 from tickwise.functions.timecols import MICROS_PER_SECOND, floor_div
 
 RECORD_KEY = ("topic", "partition", "offset")
@@ -40,7 +40,7 @@ def distinct_records(records: DataFrame, keys=RECORD_KEY) -> DataFrame:
 
 def frame_stream(value: Column) -> Column:
     """Top-level ``stream`` of a frame; NULL for NULL, non-JSON or stream-less values."""
-    return parse_envelope(frame_text(value)).getItem("stream")
+    return parse_frame(frame_text(value)).getField("stream")
 
 
 def drop_control_frames(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.frames import (CONTROL_STREAMS, TRADE_FIELD_KEYS, TRADE_ID_KEY, frame_text,
-                                       is_json_object, literal_number_text, payload_field, with_parsed_frame)
+                                       literal_number_text, payload_field, with_parsed_frame)
 from tickwise.functions.numbers import nanos_text_to_long, nanos_to_timestamp, to_double, to_int_truncated
 from tickwise.functions.timecols import MICROS_PER_SECOND, utc_date, utc_floor
 
@@ -124,7 +124,7 @@ def classify_records(records: DataFrame) -> DataFrame:
                   | to_int_truncated(raw["trade_size"]).isNull())
     bad_time = nanos_to_timestamp(nanos_text_to_long(raw["date_time"])).isNull()
     reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(~is_json_object(text), "not_json")
+              .when(frame.isNull(), "not_json")
               .when(frame.getField("stream").isin(*CONTROL_STREAMS), "control")
               .when(missing, "missing_field")
               .when(bad_number, "bad_number")
