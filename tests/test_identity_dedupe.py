@@ -1,33 +1,19 @@
-"""The identity-dedupe rule, checked on hand-made arrivals against brute force."""
+"""The identity-dedupe rule, checked on made-up arrivals against brute force."""
 
 import random
 
-import pandas as pd
+import pytest
 
-from tickwise.streaming.dedupe import first_copies
+from tickwise.streaming.dedupe import first_within_horizon
 
 
-def brute(rows, horizon):
-    out = []
-    for i, r in enumerate(rows):
-        earlier = [e for e in rows if e[0] == r[0] and (e[1], e[2], e[3]) < (r[1], r[2], r[3])]
-        if not any(r[1] - e[1] <= horizon for e in earlier):
-            out.append(i)
-    return sorted(out)
-
-
-def test_chained_copies_and_state():
-    rng = random.Random(11)
-    rows = [(f"id{rng.randint(0, 30)}", rng.randint(0, 5000), rng.randint(0, 1), i) for i in range(400)]
-    pdf = pd.DataFrame(rows, columns=["_id", "_us", "partition", "offset"])
-    got, _ = first_copies(pdf, {}, 100)
-    assert sorted(got.tolist()) == brute(rows, 100)
-    # Split in two arrival-ordered halves: the second half sees the first through state.
-    rows.sort(key=lambda r: (r[1], r[2], r[3]))
-    a, b = rows[:200], rows[200:]
-    pa = pd.DataFrame(a, columns=pdf.columns)
-    pb = pd.DataFrame(b, columns=pdf.columns)
-    ka, latest = first_copies(pa, {}, 100)
-    kb, _ = first_copies(pb, latest.to_dict(), 100)
-    want = brute(rows, 100)
-    assert sorted(ka.tolist()) + sorted((kb + 200).tolist()) == want
+@pytest.mark.parametrize("horizon", [0, 1, 100])
+def test_first_within_horizon(spark, horizon):
+    rng = random.Random(horizon)
+    ids = [("A", 1, None), ("A", None, "7"), ("", 1, "7")]
+    rows = [(*rng.choice(ids), rng.randrange(3000), rng.randrange(2), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "ticker string, exchange_id int, trade_id string, arrived bigint, partition int, offset bigint") \
+        .selectExpr("*", "timestamp'2026-03-19 15:00:00' as date_time")
+    got = {r["offset"]: r["first"] for r in first_within_horizon(df, horizon).collect()}
+    want = {r[5]: not any(e[:3] == r[:3] and e[3:] < r[3:] and r[3] - e[3] <= horizon for e in rows) for r in rows}
+    assert got == want

@@ -4,7 +4,7 @@ import pytest
 
 from tests import oracle
 from tickwise.plans import bar_jobs, bar_sql, delivery_jobs, feed_jobs, feed_sql, regression_jobs
-from tickwise.streaming import aggregates, index
+from tickwise.streaming import aggregates, dedupe, index
 
 CASES = [
     (bar_jobs.load_bar_history, bar_sql.LOAD_BAR_HISTORY_SQL),
@@ -56,6 +56,10 @@ CASES = [
     (delivery_jobs.topic_round_trip_audit, feed_sql.TOPIC_ROUND_TRIP_AUDIT_SQL),
     (delivery_jobs.send_outcome_summary, feed_sql.SEND_OUTCOME_SUMMARY_SQL),
     (index.backfill_index_for_date, feed_sql.BACKFILL_INDEX_FOR_DATE_SQL),
+    (index.ingest_trades_to_index, feed_sql.INGEST_TRADES_TO_INDEX_SQL),
+    (index.ingest_trades_continuously, feed_sql.INGEST_TRADES_CONTINUOUSLY_SQL),
+    (dedupe.stream_trade_dedupe, feed_sql.STREAM_TRADE_DEDUPE_SQL),
+    (aggregates.stream_day_movers, feed_sql.STREAM_DAY_MOVERS_SQL),
     (aggregates.stream_minute_bars, feed_sql.STREAM_MINUTE_BARS_SQL),
     (aggregates.stream_latest_trade_per_ticker, feed_sql.STREAM_LATEST_TRADE_PER_TICKER_SQL),
     (aggregates.stream_run_date_ticker_counts, feed_sql.STREAM_RUN_DATE_TICKER_COUNTS_SQL),

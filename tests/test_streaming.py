@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -168,3 +169,66 @@ def test_records_that_arrive_hours_late_are_kept(spark):
     assert docs == rows(feed_jobs.run_date_trades(spark, data, RUN_DATE).select(*index.DOCUMENT_COLUMNS))
     assert bars == rows(feed_jobs.trade_minute_bars(spark, data))
     assert (len(docs), len(emitted), latest[0][-1], counts[0][1]) == (8, 8, 8, 8)
+
+
+def made_up_records(spark, rows):
+    """Trade records made up for the test, from (partition, offset, arrival in seconds, trade second, price)."""
+    frame = '{{"stream":"T.QRSX","data":{{"T":"QRSX","i":"{0}","x":2,"p":{1},"s":1,"t":{2}}}}}'.format
+    start = dt.datetime(2026, 3, 19, 23, 50, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame(
+        [("trades.live", p, o, start + dt.timedelta(seconds=at), 0, None,
+          frame(of, price, (int(start.timestamp()) + of) * 10**9).encode()) for p, o, at, of, price in rows],
+        "topic string, partition int, offset bigint, timestamp timestamp, timestampType int, key binary, value binary")
+
+
+def test_results_do_not_depend_on_the_split_into_batches(spark):
+    rng = random.Random(3)
+    records = [(i % 2, i // 2, rng.randrange(6000), rng.choice([0, 30, 900]), rng.randrange(1, 9)) for i in range(120)]
+    jobs = [lambda data, root: dedupe.stream_trade_dedupe(spark, data, root=root),
+            lambda data, root: index.ingest_trades_continuously(spark, data, root=root)]
+    results = []
+    for cuts in ([], [7, 60], [30, 31, 90]):
+        rng.shuffle(records)
+        data, roots = tempfile.mkdtemp(prefix="split-"), [tempfile.mkdtemp() for _ in jobs]
+        for a, b in zip([0, *cuts], [*cuts, len(records)]):
+            # Some records land again in a later batch.
+            made_up_records(spark, records[a:b] + records[max(a - 5, 0):a] + records[:2]).coalesce(1) \
+                .write.mode("append").parquet(f"{data}/feed_frames.parquet")
+            found = [rows(job(data, root)) for job, root in zip(jobs, roots)]
+        results.append(found)
+    assert results[0] == results[1] == results[2]
+    want = []
+    for r in records:
+        earlier = [e for e in records if e[3] == r[3] and (e[2], e[0], e[1]) < (r[2], r[0], r[1])]
+        if not any(r[2] - e[2] <= 600 for e in earlier):
+            want.append((r[0], r[1]))
+    assert sorted(r[:2] for r in results[0][0]) == sorted(want)
+    assert len(results[0][1]) == 120 and {str(r[0]) for r in results[0][1]} == {"2026-03-19", "2026-03-20"}
+
+
+def test_state_stays_small_without_gaps(spark):
+    data, root = tempfile.mkdtemp(prefix="gapless-"), tempfile.mkdtemp()
+    offsets = [list(range(0, 500)), list(range(700, 900)), list(range(490, 700))]
+    for part in offsets:
+        made_up_records(spark, [(p, o, o, o, 1) for p in (0, 1) for o in part]).write.mode("append").parquet(f"{data}/feed_frames.parquet")
+        docs = index.ingest_trades_continuously(spark, data, root=root)
+    assert docs.count() == docs.select("partition", "offset").distinct().count() == 1800
+    states = [rows(spark.read.parquet(f"{root}/checkpoint/seen/batch={i}").select("partition", "first", "last")) for i in range(3)]
+    assert states == [[(0, 0, 499), (1, 0, 499)], [(0, 0, 499), (0, 700, 899), (1, 0, 499), (1, 700, 899)],
+                      [(0, 0, 899), (1, 0, 899)]]
+
+
+def test_an_endless_ingest_takes_in_records_until_stopped(spark):
+    data, root = tempfile.mkdtemp(prefix="endless-"), tempfile.mkdtemp()
+    table = f"{data}/feed_frames.parquet"
+    made_up_records(spark, [(0, o, o, o, 1) for o in range(5)]).write.parquet(table)
+    source = {"format": "parquet", "path": table, "topic": "trades.live"}
+    query = index.start_dated_ingest(spark, source, root)
+    query.processAllAvailable()
+    made_up_records(spark, [(0, o, o, o + 600, 1) for o in range(5, 9)]).write.mode("append").parquet(table)
+    query.processAllAvailable()
+    query.stop()
+    made_up_records(spark, [(0, o, o, o, 1) for o in range(7, 12)]).write.mode("append").parquet(table)
+    docs = index.ingest_trades_continuously(spark, data, root=root, source=source)
+    assert sorted(r["offset"] for r in docs.collect()) == list(range(12))
+    assert {str(r["day"]) for r in docs.collect()} == {"2026-03-19", "2026-03-20"}

@@ -17,6 +17,9 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+#: Vendor bars carry the wall-clock time of this zone.
+VENDOR_ZONE = "America/New_York"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -102,3 +105,13 @@ def wall_clock_to_instant(ts, zone: str) -> Column:
     utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(ts))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, utc_wall))
+
+
+def wall_clock_minute(ts, zone: str) -> Column:
+    """Wall-clock minute (``timestamp_ntz``) of an instant in time zone ``zone``, whatever the session's zone.
+
+    When clocks go back, two hours of instants share one hour of minutes.
+    """
+    local = F.unix_micros(F.from_utc_timestamp(_col(ts), zone))
+    minutes = (local - F.pmod(local, F.lit(MICROS_PER_MINUTE))) / F.lit(MICROS_PER_MINUTE)
+    return F.timestamp_add("MINUTE", minutes.cast("int"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -72,6 +72,15 @@ def decode_trades(records: DataFrame, keep=("partition", "offset"), trade_id: bo
     return cast_trade_fields(drop_incomplete(extract_trade_fields(records, keep, trade_id)))
 
 
+def decode_records(records: DataFrame, keep=("partition", "offset"), trade_id: bool = False) -> DataFrame:
+    """Every record with typed trade fields, and ``complete``: whether :func:`decode_trades` keeps it."""
+    fields = extract_trade_fields(records, keep, trade_id)
+    complete = F.lit(True)
+    for name in TRADE_COLUMNS:
+        complete = complete & F.col(name).isNotNull()
+    return cast_trade_fields(fields.withColumn("complete", complete))
+
+
 def check_trade_schema(trades: DataFrame) -> DataFrame:
     """Fail fast unless the five trade columns have the trade types (nullability ignored)."""
     got = {f.name: f.dataType for f in trades.schema.fields}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.frames import (TRADE_FIELD_KEYS, frame_text, is_control_frame, payload_field,
                                        with_parsed_frame)
 from tickwise.functions.numbers import nanos_text_to_long, nanos_to_timestamp
-from tickwise.functions.timecols import (MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_div, millis_between,
+from tickwise.functions.timecols import (MICROS_PER_MINUTE, MICROS_PER_SECOND, VENDOR_ZONE, floor_div, millis_between,
                                          utc_date, utc_floor, wall_clock_to_instant)
 from tickwise.operators import bars as B
 from tickwise.operators import frames as FR
@@ -383,12 +383,10 @@ def trade_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
                        "trades", "first_trade", "last_trade")
 
 
-# Zone of the vendor's wall-clock bar times (the exchange's local time).
-VENDOR_TIME_ZONE = "America/New_York"
 
 
 def bar_trade_reconciliation(spark: SparkSession, data_dir: str, tolerance: float = 0.01,
-                             vendor_zone: str = VENDOR_TIME_ZONE) -> DataFrame:
+                             vendor_zone: str = VENDOR_ZONE) -> DataFrame:
     """Vendor one-minute closes against closes of bars built from the live trades.
 
     Vendor bar times are wall-clock times in ``vendor_zone`` and are turned

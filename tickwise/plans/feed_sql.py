@@ -329,9 +329,36 @@ SELECT ticker, price, exchange_id, trade_size, date_time FROM ({RUN_DATE_TRADES_
 """
 
 # Documents the stream delivers for a run date equal to the session's current date.
-INGEST_TRADES_TO_INDEX_SQL = f"""
-SELECT ticker, price, exchange_id, trade_size, date_time FROM ({DECODE_TRADES_SQL})
-WHERE CAST(timezone('UTC', date_time) AS DATE) = CAST(timezone('UTC', current_timestamp) AS DATE)
+INGEST_TRADES_TO_INDEX_SQL = BACKFILL_INDEX_FOR_DATE_SQL
+
+# Every trade with a time, at its UTC date.
+INGEST_TRADES_CONTINUOUSLY_SQL = f"""
+SELECT CAST(timezone('UTC', date_time) AS DATE) AS day, partition, "offset", ticker, price, exchange_id, trade_size, date_time
+FROM ({DECODED_TRADES_SQL}) WHERE date_time IS NOT NULL
+"""
+
+# A record stays unless the copy before it, by arrival, came at most 10 minutes earlier.
+STREAM_TRADE_DEDUPE_SQL = f"""
+WITH t AS (SELECT *, epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER (
+             PARTITION BY ticker, exchange_id, trade_id, date_time ORDER BY "timestamp", partition, "offset") AS since
+           FROM ({DECODED_TRADES_SQL}) WHERE date_time IS NOT NULL)
+SELECT partition, "offset", ticker, exchange_id, trade_id, date_time, price, trade_size FROM t
+WHERE since IS NULL OR since > 600000000
+"""
+
+# The latest trade of each New York date against the last usable vendor close of an earlier date.
+STREAM_DAY_MOVERS_SQL = f"""
+WITH t AS (SELECT *, CAST(timezone('America/New_York', date_time) AS DATE) AS day FROM ({DECODED_TRADES_SQL})
+           WHERE date_time IS NOT NULL AND price IS NOT NULL),
+latest AS (SELECT * FROM t QUALIFY row_number() OVER (
+             PARTITION BY ticker, day ORDER BY date_time DESC, partition DESC, "offset" DESC) = 1),
+bars AS (SELECT * FROM vendor_bars QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC) = 1),
+board AS (
+  SELECT ticker, day, price AS last_price, date_time AS last_trade,
+         (SELECT arg_max(b.close, b.date) FROM bars b
+          WHERE b.ticker = latest.ticker AND CAST(b.date AS DATE) < latest.day AND NOT isnan(b.close)) AS prev_close
+  FROM latest)
+SELECT *, CASE WHEN prev_close <> 0 THEN last_price / prev_close - 1 END AS change FROM board
 """
 
 # Minute bars over the trades that arrived at most 10 minutes after their trade time.

@@ -3,105 +3,74 @@
 A trade's identity is (ticker, exchange_id, trade_id, date_time), NULLs
 comparing equal.  A record is dropped when an earlier record with the same
 identity (by arrival time, then partition, then offset) arrived at most
-``horizon`` before it.  Equivalently, a record is emitted when the previous
-copy of its identity arrived more than ``horizon`` earlier, or there is none.
+``horizon`` before it, whether that one was emitted or dropped.
 
-Identities are spread over ``buckets`` hash buckets.  Each bucket's state
-holds the arrival of the latest record of every identity, and how far each
-topic partition has come.  Entries that the slowest partition has left behind by
-more than the horizon are pruned; no record is dropped because it arrived late.  Within a bucket the rule is evaluated with vectorised
-pandas operations, so the Python cost is per bucket and micro-batch, not per
-trade.
+Records may land in any order, so a decision can change when an earlier copy
+lands late.  Each batch therefore logs the decisions that are new or changed, and
+a record's latest decision holds: the result is the same however the records are
+split over batches.  Copies of a trade share its time, so the log is kept by the
+hour of the trade, and a batch reads only the hours that its own trades fall into.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickwise.functions.timecols import MICROS_PER_SECOND
+from tickwise.functions.timecols import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_div
 from tickwise.sources.storage import job_dir
 from tickwise.sources.tables import TRADE_TOPIC
 from tickwise.sources.topic import landed_stream_source
-from tickwise.streaming.common import decoded_stream, read_output, run_available
+from tickwise.streaming.common import decoded_stream, read_output, run_trades
 
 OUTPUT_COLUMNS = ["partition", "offset", "ticker", "exchange_id", "trade_id", "date_time", "price", "trade_size"]
-OUTPUT = ("partition int, offset bigint, ticker string, exchange_id int, trade_id string, "
-          "date_time timestamp, price double, trade_size int")
-STATE = "ids array<string>, last_us array<bigint>, partitions array<int>, reached array<bigint>"
 IDENTITY = ["ticker", "exchange_id", "trade_id", "date_time"]
-DEFAULT_BUCKETS = 1024
-
+DECISIONS = ("partition int, offset bigint, ticker string, exchange_id int, trade_id string, date_time timestamp, "
+             "price double, trade_size int, arrived bigint, emitted boolean, hour bigint, batch bigint")
 
-def first_copies(pdf: pd.DataFrame, previous: dict, horizon_us: int) -> tuple[np.ndarray, pd.Series]:
-    """Which rows to emit, and the latest arrival per identity.
 
-    ``pdf`` has ``_id`` (identity text), ``_us`` (arrival, microseconds),
-    ``partition`` and ``offset``; ``previous`` maps identities to the arrival of
-    their latest earlier record.
-    """
-    pdf = pdf.sort_values(["_id", "_us", "partition", "offset"], kind="mergesort")
-    prev = pdf.groupby("_id", sort=False)["_us"].shift(1)
-    first = prev.isna()
-    if previous:
-        prev = prev.where(~first, pdf["_id"].map(previous))
-    emit = (prev.isna() | ((pdf["_us"] - prev).abs() > horizon_us)).to_numpy()
-    latest = pdf.groupby("_id", sort=False)["_us"].max()
-    return pdf.index.to_numpy()[emit], latest
+def latest_decisions(log: DataFrame) -> DataFrame:
+    """One row per record, as its latest batch left it."""
+    row = F.struct(*[c for c in log.columns if c not in ("partition", "offset")])
+    return log.groupBy("partition", "offset").agg(F.max_by(row, "batch").alias("row")).select("partition", "offset", "row.*")
 
 
-def _bucket_fn(horizon_us: int):
-    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat([b for b in batches if len(b)], ignore_index=True)
-        previous, reached = {}, {}
-        if state.exists:
-            ids, last, partitions, until = state.get
-            previous, reached = dict(zip(ids, last)), dict(zip(partitions, until))
-        if len(pdf) == 0:
-            return
-        keep_index, latest = first_copies(pdf, previous, horizon_us)
-        merged = dict(previous)
-        for ident, us in latest.items():
-            us = int(us)
-            if merged.get(ident, -1) < us:
-                merged[ident] = us
-        for partition, us in pdf.groupby("partition")["_us"].max().items():
-            reached[int(partition)] = max(int(us), reached.get(int(partition), 0))
-        slowest = min(reached.values())
-        merged = {k: v for k, v in merged.items() if v >= slowest - horizon_us}
-        state.update((list(merged), [int(v) for v in merged.values()], list(reached), list(reached.values())))
-        out = pdf.loc[keep_index, OUTPUT_COLUMNS]
-        if len(out):
-            yield out
-    return run
+def first_within_horizon(records: DataFrame, horizon_us: int) -> DataFrame:
+    """Add ``first``: whether no copy arrived (``arrived``, in microseconds) at most the horizon earlier.
 
-
-def dedupe_by_identity(trades: DataFrame, horizon_minutes: float = 10, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Streaming identity dedupe; ``trades`` carries arrival ``timestamp`` and ``trade_id``."""
-    horizon_us = int(horizon_minutes * 60 * MICROS_PER_SECOND)
-    # JSON would cut a timestamp to milliseconds, so the time enters in microseconds.
-    ident = F.to_json(F.struct(*IDENTITY[:3], F.unix_micros("date_time").alias("us")))
-    t = (trades.filter(F.col("date_time").isNotNull())
-         .withColumn("_id", ident)
-         .withColumn("_us", F.unix_micros("timestamp"))
-         .withColumn("_bucket", F.pmod(F.xxhash64("_id"), F.lit(int(buckets))))
-         .select("_bucket", "_id", "_us", "timestamp", *OUTPUT_COLUMNS))
-    return t.groupBy("_bucket").applyInPandasWithState(
-        _bucket_fn(horizon_us), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+    Arrivals are cut into spans as long as the horizon.  The copy before a record is
+    in its own span, or the last one of the span before, so that no window holds all
+    copies of a trade that is sent for ever.
+    """
+    span = floor_div(F.col("arrived"), max(horizon_us, 1))
+    records = records.withColumn("_span", span)
+    ends = records.groupBy(*IDENTITY, "_span").agg(F.max("arrived").alias("arrived")) \
+        .withColumns({"_span": F.col("_span") + 1, "_end": F.lit(True)})
+    copies = Window.partitionBy(*IDENTITY, "_span").orderBy("arrived", F.col("_end").desc(), "partition", "offset")
+    before = F.lag("arrived").over(copies)
+    return records.withColumn("_end", F.lit(False)).unionByName(ends, allowMissingColumns=True) \
+        .withColumn("first", before.isNull() | (F.col("arrived") - before > horizon_us)).filter("not _end").drop("_end", "_span")
 
 
 def stream_trade_dedupe(spark: SparkSession, data_dir: str, horizon_minutes: float = 10,
-                        root: str | None = None, source: dict | None = None,
-                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                        root: str | None = None, source: dict | None = None) -> DataFrame:
     """Emit each trade once per horizon from the live stream; returns the emitted records."""
     root = root or job_dir(spark, "trade_dedupe")
     source = source or landed_stream_source(data_dir, TRADE_TOPIC, spark)
-    trades = decoded_stream(spark, source, trade_id=True)
-    run_available(dedupe_by_identity(trades, horizon_minutes, buckets), f"{root}/checkpoint",
-                  {"format": "parquet", "path": f"{root}/emitted"})
-    return read_output(spark, f"{root}/emitted", OUTPUT).select(*OUTPUT_COLUMNS)
+    horizon_us, log = int(horizon_minutes * 60 * MICROS_PER_SECOND), f"{root}/decisions"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.filter(F.col("date_time").isNotNull()).select(
+            *OUTPUT_COLUMNS, F.unix_micros("timestamp").alias("arrived"), F.lit(None).cast("boolean").alias("emitted"),
+            floor_div(F.unix_micros("date_time"), MICROS_PER_HOUR).alias("hour"))
+        # The calendar bounds the hours; as literals they keep other folders from being read.
+        hours = [r["hour"] for r in new.select("hour").distinct().collect()]
+        known = latest_decisions(read_output(spark, log, DECISIONS).filter(F.col("hour").isin(hours) & (F.col("batch") < batch_id)))
+        decided = first_within_horizon(new.unionByName(known.drop("batch")), horizon_us)
+        (decided.filter(~F.col("emitted").eqNullSafe(F.col("first")))
+         .withColumns({"emitted": F.col("first"), "batch": F.lit(batch_id)}).drop("first")
+         .hint("rebalance", F.col("hour"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(log))
+
+    run_trades(decoded_stream(spark, source, trade_id=True), f"{root}/checkpoint", write, source.get("format") == "kafka")
+    return latest_decisions(read_output(spark, log, DECISIONS)).filter("emitted").select(*OUTPUT_COLUMNS)

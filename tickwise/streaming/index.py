@@ -1,12 +1,13 @@
-"""Trade ingest into a search-index folder, as a stream and as a dated batch backfill.
-
-The stream reads the trade topic with the declared envelope schema,
-decodes it (dropping records that lack a required field before any cast),
-checks the trade column types before the query starts, keeps trades whose
-UTC trade date is the run date, and appends one document per record.  The
-run date is fixed when the job starts, so a long-running job does not change
-its filter at midnight.  Offsets and the sink's commit log live in the
-checkpoint, so a restart resumes where the last committed batch ended.
+"""Trade ingest into a search index, as streams and as a dated batch backfill.
+
+A stream reads the trade topic with the declared envelope schema, decodes it
+(dropping records that lack a required field before any cast), checks the trade
+column types before the query starts, and writes one document per record.
+Offsets, and what each batch has seen, live in the checkpoint.  A batch writes
+its documents into folders of its own, so a restart repeats and skips nothing.
+
+Two jobs share this: one keeps the trades of a run date fixed when it starts, the
+other runs without end and delivers every trade to the index of its own date.
 """
 
 from __future__ import annotations
@@ -16,62 +17,97 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.timecols import utc_date
 from tickwise.operators import frames as FR
 from tickwise.operators import trades as TR
 from tickwise.sources.storage import job_dir
 from tickwise.sources.tables import FEED_FRAMES_SCHEMA, TRADE_TOPIC, table_path
 from tickwise.sources.topic import landed_stream_source
-from tickwise.streaming.common import decoded_stream, read_output, run_available
+from tickwise.streaming.common import decoded_stream, read_output, run_trades
 
 DOCUMENT_COLUMNS = list(TR.TRADE_COLUMNS)
+DEFAULT_RUN_DATE = dt.date(2026, 3, 19)
+DATED_DOCUMENTS = ("partition int, offset bigint, ticker string, price double, exchange_id int, trade_size int, "
+                   "date_time timestamp, day date, batch bigint")
+
 
+def index_stream(spark: SparkSession, source: dict) -> DataFrame:
+    """Decoded records of the topic stream, schema checked."""
+    records = decoded_stream(spark, source)
+    TR.check_trade_schema(records.select(*DOCUMENT_COLUMNS))
+    return records
 
-def session_date(spark: SparkSession) -> dt.date:
-    """The session's current date, read once."""
-    return spark.range(1).select(F.current_date()).first()[0]
 
+def write_documents(documents: DataFrame, sink: dict, batch_id: int) -> None:
+    """Write one batch of documents to an index sink.
 
-def index_stream(spark: SparkSession, source: dict, run_date) -> DataFrame:
-    """Run-date documents from the topic stream, schema checked."""
-    trades = decoded_stream(spark, source)
-    TR.check_trade_schema(trades.select(*DOCUMENT_COLUMNS))
-    return TR.on_run_date(trades, run_date).select(*DOCUMENT_COLUMNS)
+    ``sink`` is ``{"format": ..., "path": ..., "options": ...}``.  Parquet and JSON go into a
+    folder of the batch, which a replayed batch replaces.  Other formats, such as a
+    search-index connector on the classpath, are appended to.
+    """
+    fmt = sink.get("format", "parquet")
+    writer = documents.write.format(fmt).options(**sink.get("options", {}))
+    if fmt in ("parquet", "json"):
+        writer.mode("overwrite").save(f"{sink['path']}/batch={batch_id}")
+    else:
+        writer.mode("append").save(*[sink["path"]] if sink.get("path") else [])
 
 
-def write_index(documents: DataFrame, sink: dict, checkpoint: str, available_now: bool = True):
-    """Append documents to an index sink, checkpointed; returns the streaming query.
+def write_index(records: DataFrame, run_date, sink: dict, checkpoint: str, once_per_offset: bool = False,
+                until_stopped: bool = False):
+    """Deliver the run date's trades of an :func:`index_stream` to an index sink; returns the streaming query."""
+    def write(trades: DataFrame, batch_id: int) -> None:
+        write_documents(TR.on_run_date(trades, run_date).select(*DOCUMENT_COLUMNS), sink, batch_id)
 
-    ``sink`` is ``{"format": ..., "path": ..., "options": ...}``: a folder format
-    such as parquet or json, ``console`` for inspection, or a search-index
-    connector's format when it is on the classpath.  With ``available_now`` the
-    call processes what is available and waits; otherwise the query keeps running.
-    """
-    return run_available(documents, checkpoint, sink, trigger_once=available_now)
+    return run_trades(records, checkpoint, write, once_per_offset, until_stopped)
 
 
-def ingest_trades_to_index(spark: SparkSession, data_dir: str, run_date=None, index_dir: str | None = None,
+def ingest_trades_to_index(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE, index_dir: str | None = None,
                            checkpoint: str | None = None, source: dict | None = None,
                            sink: dict | None = None) -> DataFrame:
-    """Stream the trade topic into the run date's index folder and return the documents.
+    """Stream the trade topic into the run date's index and return the documents.
 
-    ``sink`` defaults to a parquet folder; a search-index connector is a
-    ``{"format": ..., "options": ...}`` sink with the same append semantics.
+    A live run passes the date on which it starts.  ``sink`` defaults to a parquet
+    folder (see :func:`write_documents`).
     """
-    run_date = run_date or session_date(spark)
     base = job_dir(spark, "index")
-    index_dir = index_dir or f"{base}/documents"
-    checkpoint = checkpoint or f"{base}/checkpoint"
+    sink = sink or {"format": "parquet", "path": index_dir or f"{base}/documents"}
     source = source or landed_stream_source(data_dir, TRADE_TOPIC, spark)
-    target = sink or {"format": "parquet", "path": index_dir}
-    write_index(index_stream(spark, source, run_date), target, checkpoint)
-    if sink and sink.get("path"):
-        return spark.read.format(sink.get("format", "parquet")).schema(TR.TRADE_SCHEMA) \
-            .options(**sink.get("options", {})).load(sink["path"]).select(*DOCUMENT_COLUMNS)
-    return read_index(spark, index_dir)
+    write_index(index_stream(spark, source), run_date, sink, checkpoint or f"{base}/checkpoint",
+                source.get("format") == "kafka")
+    if sink.get("format", "parquet") == "parquet":
+        return read_output(spark, sink["path"], TR.TRADE_SCHEMA).select(*DOCUMENT_COLUMNS)
+    return spark.read.format(sink["format"]).schema(TR.TRADE_SCHEMA).options(**sink.get("options", {})) \
+        .load(*[sink["path"]] if sink.get("path") else []).select(*DOCUMENT_COLUMNS)
+
 
+def start_dated_ingest(spark: SparkSession, source: dict, root: str, until_stopped: bool = True):
+    """Deliver every trade to the index of its own UTC date, ``<root>/documents/day=<date>``; returns the query.
 
-def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
-    return read_output(spark, index_dir, TR.TRADE_SCHEMA).select(*DOCUMENT_COLUMNS)
+    The query takes in records as they arrive until it is stopped, across midnights, and
+    however late a trade comes.  Started again on the same ``root``, on whatever day, it
+    goes on where it ended.
+    """
+    def write(trades: DataFrame, batch_id: int) -> None:
+        # Only the folders of this batch are replaced, each within the index of its date.
+        (trades.filter(F.col("date_time").isNotNull())
+         .select("partition", "offset", *DOCUMENT_COLUMNS, utc_date("date_time").alias("day"), F.lit(batch_id).alias("batch"))
+         .hint("rebalance", F.col("day"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch").parquet(f"{root}/documents"))
+
+    return run_trades(index_stream(spark, source), f"{root}/checkpoint", write, source.get("format") == "kafka", until_stopped)
+
+
+def ingest_trades_continuously(spark: SparkSession, data_dir: str, root: str | None = None,
+                               source: dict | None = None) -> DataFrame:
+    """Bring the dated indexes up to date with the topic and return their documents.
+
+    This processes what has arrived; :func:`start_dated_ingest` does the same without end.
+    """
+    root = root or job_dir(spark, "dated_index")
+    start_dated_ingest(spark, source or landed_stream_source(data_dir, TRADE_TOPIC, spark), root, until_stopped=False)
+    return read_output(spark, f"{root}/documents", DATED_DOCUMENTS).select("day", "partition", "offset", *DOCUMENT_COLUMNS)
 
 
 def backfill_documents(records: DataFrame, run_date) -> DataFrame:
@@ -92,7 +128,7 @@ def write_date_partition(docs: DataFrame, index_root: str, run_date) -> None:
      .partitionBy("trade_date").parquet(index_root))
 
 
-def backfill_index_for_date(spark: SparkSession, data_dir: str, run_date=dt.date(2026, 3, 19),
+def backfill_index_for_date(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
                             index_root: str | None = None) -> DataFrame:
     """Rebuild one past date's index documents from the landed topic, in batch.
 
