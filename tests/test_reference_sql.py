@@ -3,7 +3,7 @@
 import pytest
 
 from tests import oracle
-from tickwise.plans import bar_jobs, bar_sql, delivery_jobs, feed_jobs, feed_sql, regression_jobs
+from tickwise.plans import bar_jobs, bar_sql, delivery_jobs, feed_jobs, feed_sql, market_jobs, regression_jobs
 from tickwise.streaming import aggregates, dedupe, index
 
 CASES = [
@@ -24,6 +24,10 @@ CASES = [
     (regression_jobs.ols_fitted_values, bar_sql.OLS_FITTED_VALUES_SQL),
     (regression_jobs.next_day_regression_all_day_pairs, bar_sql.NEXT_DAY_REGRESSION_ALL_DAY_PAIRS_SQL),
     (regression_jobs.forecast_next_day_closes, bar_sql.FORECAST_NEXT_DAY_CLOSES_SQL),
+    (regression_jobs.backtest_next_day_forecast, bar_sql.BACKTEST_NEXT_DAY_FORECAST_SQL),
+    (market_jobs.most_correlated_symbols, bar_sql.MOST_CORRELATED_SYMBOLS_SQL),
+    (feed_jobs.complete_bar_history, feed_sql.COMPLETE_BAR_HISTORY_SQL),
+    (feed_jobs.audit_run_subscriptions, feed_sql.AUDIT_RUN_SUBSCRIPTIONS_SQL),
     (feed_jobs.next_day_regression_from_trades, bar_sql.NEXT_DAY_REGRESSION_FROM_TRADES_SQL),
     (feed_jobs.extract_trade_fields, feed_sql.EXTRACT_TRADE_FIELDS_SQL),
     (feed_jobs.frame_trade_times, feed_sql.FRAME_TRADE_TIMES_SQL),

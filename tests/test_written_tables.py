@@ -4,9 +4,11 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickwise.plans import bar_jobs, feed_jobs
+from tickwise.plans.bar_jobs import import_exports
 from tickwise.sources.bar_store import latest_bars, read_bars, upsert_fetch
 
 
@@ -70,3 +72,36 @@ def test_numbered_vendor_names_load_from_csv_and_json(spark):
     for fmt in ("csv", "json"):
         assert [tuple(r) for r in read_bars(spark, f"{folder}/bars.{fmt}", fmt).collect()] == [
             ("A", datetime(2024, 1, 2, 10), 1.5, 4.0, 1.0, 2.5, 70.0, None)]
+    read_bars(spark, f"{folder}/bars.csv", "csv").withColumnsRenamed({"ts": "date", "close": "4. close"}) \
+        .write.parquet(f"{folder}/numbered")
+    assert read_bars(spark, f"{folder}/numbered").first()["close"] == 2.5
+
+
+def test_a_missing_price_column_is_named(spark):
+    folder = tempfile.mkdtemp(prefix="vendor-")
+    rows = spark.sql("SELECT 'A' ticker, timestamp_ntz'2024-01-02 10:00' date, 1D open, 1D high, 1D low, 7D volume")
+    rows.write.parquet(f"{folder}/parquet")
+    rows.write.option("header", True).csv(f"{folder}/csv")
+    for fmt in ("parquet", "csv"):
+        with pytest.raises(ValueError, match="close"):
+            read_bars(spark, f"{folder}/{fmt}", fmt)
+
+
+def write_export(root, ticker, fetched, text):
+    os.makedirs(folder := f"{root}/symbol=_{ticker}/fetched={fetched}")
+    with open(f"{folder}/export.csv", "w") as f:
+        f.write(text)
+
+
+def test_vendor_exports(spark):
+    # Exports made up for the test; the second has its columns in another order, the third no rows.
+    root = tempfile.mkdtemp(prefix="exports-")
+    write_export(root, "A", 1000000, "date,1. open,2. high,3. low,4. close,5. volume\n"
+                 "2024-01-02 10:00:00,1.5,4,1,2.5,70\n2024-01-02 10:01:00,1.5,4,1,,NaN\n")
+    write_export(root, "A", 2000000, "5. volume,4. close,date,1. open,2. high,3. low\r\n71,2.6,2024-01-02T10:00:00,1.5,4,1\r\n")
+    write_export(root, "", 1000000, "date,1. open,2. high,3. low,4. close,5. volume\n")
+    got = sorted((r["ticker"], f"{r['ts']:%H:%M}", r["close"], str(r["volume"])) for r in import_exports(spark, root).collect())
+    assert got == [("A", "10:00", 2.6, "71.0"), ("A", "10:01", None, "nan")]
+    write_export(root, "B", 1000000, "date,1. open,2. high,3. low,5. volume\n2024-01-02 10:00:00,1,1,1,1\n")
+    with pytest.raises(Exception, match="4. close"):
+        import_exports(spark, root)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,10 +104,29 @@ def ols_coefficients(pairs: DataFrame, keys=("ticker",), alpha: float = 0.05) ->
                        (F.col("estimate") + F.col("_q") * F.col("std_err")).alias("ci_high"))
 
 
-def design_matrix(pairs: DataFrame, x: str = "x", y: str = "y", keys=("ticker",)) -> DataFrame:
-    """Regression input: keys, ``pos``, feature and target as double, and a constant column."""
-    return pairs.select(*keys, "pos", F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
-                        F.lit(1.0).alias("const"))
+def design_matrix(rows: DataFrame, x="x", y: str = "y", keys=("ticker", "pos")) -> DataFrame:
+    """Regression input: keys, feature or features and target ``y`` as double, and a constant column."""
+    features = [x] if isinstance(x, str) else list(x)
+    return rows.select(*keys, *[F.col(c).cast("double").alias(c) for c in features], F.col(y).cast("double").alias("y"),
+                       F.lit(1.0).alias("const"))
+
+
+def ridge_fit(design: DataFrame, features, penalty: float = 1.0) -> dict[str, float]:
+    """Coefficients of one linear model over all rows of a design matrix, ``const`` included.
+
+    Spark sums up the products of columns in one pass; only these few numbers reach
+    the driver.  ``penalty`` counts as so many rows on which each feature, at its
+    usual size, had no effect.  Without rows, every coefficient is 0.
+    """
+    names = [*features, "const"]
+    columns = [*names, "y"]
+    sums = design.agg(F.count(F.lit(1)).alias("n"), *[
+        F.sum(F.col(a) * F.col(b)).alias(f"{i},{j}") for i, a in enumerate(columns) for j, b in enumerate(columns) if i <= j]).first()
+    if not sums["n"]:
+        return dict.fromkeys(names, 0.0)
+    products = np.array([[sums[f"{min(i, j)},{max(i, j)}"] for j in range(len(columns))] for i in range(len(columns))])
+    left = products[:-1, :-1] * (1 + np.eye(len(names)) * penalty / sums["n"])
+    return dict(zip(names, np.linalg.lstsq(left, products[:-1, -1], rcond=1e-10)[0].tolist()))
 
 
 def ols_fitted(pairs: DataFrame, fit: DataFrame, keys=("ticker",)) -> DataFrame:

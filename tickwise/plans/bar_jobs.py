@@ -14,6 +14,7 @@ from tickwise.operators import bars as B
 from tickwise.sources.bar_store import read_bars, upsert_fetch, write_bar_table
 from tickwise.sources.tables import read_table, table_path
 from tickwise.sources.storage import job_dir
+from tickwise.sources.vendor_exports import read_exports
 
 OHLCV = list(B.BAR_VALUES)
 
@@ -48,6 +49,14 @@ def merge_bar_fetches(spark: SparkSession, data_dir: str, store_dir: str | None
     return upsert_fetch(spark, store_dir or job_dir(spark, "bar_store"), vendor_bars(spark, data_dir))
 
 
+def import_exports(spark: SparkSession, exports: str, store_dir: str | None = None) -> DataFrame:
+    """Import raw vendor exports (see :mod:`tickwise.sources.vendor_exports`) into the bar table and return it.
+
+    One bar per (ticker, ts), from the latest fetch.  An export that lacks a column fails the job.
+    """
+    return upsert_fetch(spark, store_dir or job_dir(spark, "bar_store"), read_exports(spark, exports))
+
+
 def profile_bar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and, per column of the vendor table, its type and non-NULL count."""
     raw = read_table(spark, data_dir, "vendor_bars")

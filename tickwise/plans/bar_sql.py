@@ -221,3 +221,31 @@ c AS (
   FROM g WHERE fetches > 1)
 SELECT * FROM c WHERE len(changed) > 0
 """
+
+# Every pair of tickers over the 15-minute buckets in which both have a return.
+MOST_CORRELATED_SYMBOLS_SQL = f"""
+WITH r AS (SELECT ticker, bucket, ret FROM ({RESAMPLE_15MIN_MEANS_SQL}) WHERE ret IS NOT NULL),
+pairs AS (
+  SELECT a.ticker, b.ticker AS peer, count(*) AS buckets, corr(a.ret, b.ret) AS corr
+  FROM r a JOIN r b ON a.bucket = b.bucket AND a.ticker <> b.ticker
+  GROUP BY ALL HAVING count(*) >= 30 AND min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY corr DESC, peer) AS rank FROM pairs)
+SELECT ticker, rank, peer, buckets, corr FROM ranked WHERE rank <= 10
+"""
+
+# Forecasts against the mean closes of the next trading date, by bucket position.
+BACKTEST_NEXT_DAY_FORECAST_SQL = f"""
+WITH bars AS (SELECT *, CAST(ts AS DATE) AS day FROM ({MERGED_BARS_SQL})),
+dates AS (SELECT day AS fitted_on, lead(day) OVER (ORDER BY day) AS day FROM (SELECT DISTINCT day FROM bars)),
+means AS (SELECT ticker, day, time_bucket(INTERVAL 15 MINUTE, ts) AS bucket, avg(close) FILTER (NOT isnan(close)) AS actual
+          FROM bars GROUP BY ALL),
+placed AS (SELECT *, date_diff('minute', min(bucket) OVER (PARTITION BY ticker, day), bucket) // 15 AS pos FROM means),
+last AS (SELECT ticker, day AS fitted_on, arg_max(close, ts) AS last_close FROM bars
+         WHERE close IS NOT NULL AND NOT isnan(close) GROUP BY ALL)
+SELECT f.ticker, count(DISTINCT p.day) AS days, count(*) AS forecasts, sqrt(avg((predicted_close - actual) ^ 2)) AS rmse,
+       sqrt(avg((last_close - actual) ^ 2)) AS baseline_rmse
+FROM ({FORECAST_NEXT_DAY_CLOSES_SQL}) f JOIN dates d USING (fitted_on)
+JOIN placed p ON p.ticker = f.ticker AND p.day = d.day AND p.pos = f.pos AND p.actual IS NOT NULL
+LEFT JOIN last l ON l.ticker = f.ticker AND l.fitted_on = f.fitted_on
+GROUP BY f.ticker
+"""

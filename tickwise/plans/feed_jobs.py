@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tickwise.functions.frames import (TRADE_FIELD_KEYS, frame_text, is_control_frame, payload_field,
                                        with_parsed_frame)
 from tickwise.functions.numbers import nanos_text_to_long, nanos_to_timestamp
-from tickwise.functions.timecols import (MICROS_PER_MINUTE, MICROS_PER_SECOND, VENDOR_ZONE, floor_div, millis_between,
-                                         utc_date, utc_floor, wall_clock_to_instant)
+from tickwise.functions.timecols import (MICROS_PER_MINUTE, MICROS_PER_SECOND, VENDOR_ZONE, bucket_start, floor_div,
+                                         millis_between, utc_date, utc_floor, wall_clock_minute, wall_clock_to_instant)
 from tickwise.operators import bars as B
 from tickwise.operators import frames as FR
 from tickwise.operators import regression as R
@@ -462,3 +462,46 @@ def approx_heavy_hitter_tickers(spark: SparkSession, data_dir: str, share: float
     total = counts.agg(F.sum("est_trades").alias("_n"))  # one row
     return counts.crossJoin(F.broadcast(total)).filter(F.col("est_trades") >= F.lit(share) * F.col("_n")) \
         .select("ticker", "est_trades")
+
+
+def complete_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor bars, completed with bars built from live trades in minutes for which the vendor has none.
+
+    Trades are grouped by the vendor's wall-clock minute, daylight saving included.
+    A vendor bar counts whatever its values, and values are never mixed in one row.
+    """
+    vendor = merged_bars(spark, data_dir).select("ticker", "ts", *B.BAR_VALUES, F.lit("vendor").alias("source"))
+    t = decoded_trades(spark, data_dir).filter(F.col("date_time").isNotNull() & F.col("price").isNotNull())
+    built = B.ohlcv(t, wall_clock_minute("date_time", VENDOR_ZONE)).select(
+        "ticker", F.col("_bucket").alias("ts"), "open", "high", "low", "close", F.col("volume").cast("double").alias("volume"),
+        F.lit("trades").alias("source"))
+    taken = vendor.select("ticker", bucket_start(vendor, "ts", 1).alias("ts")).distinct()
+    return vendor.unionByName(built.join(taken, ["ticker", "ts"], "left_anti"))
+
+
+def audit_run_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per capture run and channel: whether it was requested, confirmed by the feed, and delivered trades.
+
+    A confirmation is a control frame that lists the run's channels.  Frames are
+    reduced to their channels before they are matched to the runs' windows.
+    """
+    parsed = with_parsed_frame(trade_records(spark, data_dir).select("partition", "offset", "timestamp", "value"),
+                               frame_text(F.col("value")))
+    frame = F.col("_frame")
+    listed = F.when(frame.getField("stream") == "listening", F.from_json(payload_field(frame, "streams"), "array<string>"))
+    records = parsed.select("partition", "offset", "timestamp",
+                            F.when(_complete(frame), frame.getField("stream")).alias("delivered"), listed.alias("confirmed"))
+    records = FR.distinct_records(records.filter("delivered is not null or confirmed is not null"), RECORD)
+    runs = read_table(spark, data_dir, "capture_runs")
+    inside = FR.frames_in_runs(records, runs).drop("streams")
+
+    delivered = inside.filter("delivered is not null").groupBy("run_id", F.col("delivered").alias("stream")).agg(
+        F.count(F.lit(1)).alias("trades"), F.min("timestamp").alias("first_arrival"), F.max("timestamp").alias("last_arrival"))
+    confirmed = inside.select("run_id", F.explode("confirmed").alias("stream"), F.lit(True).alias("confirmed"))
+    requested = runs.select("run_id", F.explode("streams").alias("stream"), F.lit(True).alias("requested"))
+    channels = delivered.unionByName(confirmed, allowMissingColumns=True).unionByName(requested, allowMissingColumns=True)
+    return channels.filter(F.col("stream").isNotNull()).groupBy("run_id", "stream").agg(
+        F.coalesce(F.max("requested"), F.lit(False)).alias("requested"),
+        F.coalesce(F.max("confirmed"), F.lit(False)).alias("confirmed"),
+        F.coalesce(F.sum("trades"), F.lit(0)).cast("long").alias("trades"),
+        F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival"))

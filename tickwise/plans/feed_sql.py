@@ -388,3 +388,39 @@ FROM ({DECODED_TRADES_SQL})
 WHERE date_time IS NOT NULL AND price IS NOT NULL AND trade_size IS NOT NULL
 GROUP BY ALL
 """
+
+# Vendor bars, and bars of live trades in New York minutes that hold no vendor bar.
+COMPLETE_BAR_HISTORY_SQL = f"""
+WITH vendor AS (SELECT ticker, date AS ts, open, high, low, close, volume FROM vendor_bars
+                QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC) = 1),
+t AS (SELECT *, date_trunc('minute', timezone('America/New_York', date_time)) AS ts FROM ({DECODED_TRADES_SQL})
+      WHERE date_time IS NOT NULL AND price IS NOT NULL),
+built AS (SELECT ticker, ts, arg_min(price, (date_time, partition, "offset")) AS open, max(price) AS high, min(price) AS low,
+                 arg_max(price, (date_time, partition, "offset")) AS close, CAST(sum(trade_size) AS DOUBLE) AS volume
+          FROM t GROUP BY ticker, ts)
+SELECT *, 'vendor' AS source FROM vendor
+UNION ALL
+SELECT *, 'trades' AS source FROM built b
+WHERE NOT EXISTS (SELECT 1 FROM vendor v WHERE v.ticker = b.ticker AND date_trunc('minute', v.ts) = b.ts)
+"""
+
+# Channels that a run asked for, that the feed confirmed, or that delivered trades.
+AUDIT_RUN_SUBSCRIPTIONS_SQL = f"""
+WITH inside AS (
+  SELECT run_id, r.* FROM ({TRADE_RECORDS_SQL}) r JOIN capture_runs c
+    ON r."timestamp" >= started_at AND r."timestamp" < started_at + to_seconds(window_seconds)),
+frames AS (SELECT *, try(decode(value)) AS v FROM inside),
+json AS (SELECT * FROM frames WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'),
+trades AS (SELECT run_id, json_extract_string(v, '$.stream') AS stream, "timestamp" FROM json
+           JOIN ({DECODED_TRADES_SQL}) d USING (partition, "offset", "timestamp")),
+all_channels AS (
+  SELECT run_id, stream, false AS requested, false AS confirmed, "timestamp" FROM trades
+  UNION ALL
+  SELECT run_id, unnest(CAST(json_extract(v, '$.data.streams') AS VARCHAR[])), false, true, NULL FROM json
+  WHERE json_extract_string(v, '$.stream') = 'listening'
+  UNION ALL
+  SELECT run_id, unnest(streams), true, false, NULL FROM capture_runs)
+SELECT run_id, stream, bool_or(requested) AS requested, bool_or(confirmed) AS confirmed, count("timestamp") AS trades,
+       min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
+FROM all_channels WHERE stream IS NOT NULL GROUP BY run_id, stream
+"""

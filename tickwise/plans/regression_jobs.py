@@ -134,6 +134,16 @@ def next_day_regression_all_day_pairs(spark: SparkSession, data_dir: str) -> Dat
         .select("ticker", "feature_day", "target_day", "n", "slope", "intercept", "r2")
 
 
+def forecasts(bars: DataFrame, grids: DataFrame) -> DataFrame:
+    """Predicted closes for the date after each fitted pair of dates, from the daily grids of ``bars``."""
+    pairs = all_day_pairs_from_grids(bars, grids)
+    fits = R.ols_fit(pairs, keys=("ticker", "feature_day", "target_day")).filter(F.col("slope").isNotNull())
+    g = grids.select("ticker", F.col("day").alias("target_day"), "pos", "bucket", "ret")
+    return (g.join(fits.select("ticker", "target_day", "slope", "intercept"), ["ticker", "target_day"])
+            .select("ticker", F.col("target_day").alias("fitted_on"), "pos", "bucket", "ret",
+                    (F.col("intercept") + F.col("slope") * F.col("ret")).alias("predicted_close")))
+
+
 def forecast_next_day_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted 15-minute mean closes for the date after each fitted pair.
 
@@ -141,11 +151,30 @@ def forecast_next_day_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     prediction is for the trading date after d2, bucket by position.
     """
     bars = merged_bars(spark, data_dir)
-    returns = B.simple_returns(bars)
-    grids = cut_lineage(daily_grids(returns))
-    pairs = all_day_pairs_from_grids(bars, grids)
-    fits = R.ols_fit(pairs, keys=("ticker", "feature_day", "target_day")).filter(F.col("slope").isNotNull())
-    g = grids.select("ticker", F.col("day").alias("target_day"), "pos", "bucket", "ret")
-    return (g.join(fits.select("ticker", "target_day", "slope", "intercept"), ["ticker", "target_day"])
-            .select("ticker", F.col("target_day").alias("fitted_on"), "pos", "bucket", "ret",
-                    (F.col("intercept") + F.col("slope") * F.col("ret")).alias("predicted_close")))
+    return forecasts(bars, cut_lineage(daily_grids(B.simple_returns(bars))))
+
+
+def backtest_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error of the next-day regression on the closes that followed, per ticker, beside a baseline.
+
+    The baseline predicts the last close of the day on which the forecast was made.
+    Buckets without a close are not scored.
+    """
+    bars = cut_lineage(merged_bars(spark, data_dir))
+    # A ticker's first bar has no return, but its close counts.
+    means = B.resample_mean(B.simple_returns(bars, drop_first=False), 15, ("close",))
+    seen = B.densify(means.withColumn("day", calendar_day(means, "bucket")), 15, keys=("ticker", "day"),
+                     value_cols=("close",), fill=None)
+    actual = seen.filter(F.col("close").isNotNull()).select("ticker", "day", "pos", F.col("close").alias("actual"))
+    dates = consecutive_dates(bars).select(F.col("feature_day").alias("fitted_on"), F.col("target_day").alias("day"))
+    last = bars.filter(F.col("close").isNotNull() & ~F.isnan("close")) \
+        .groupBy("ticker", calendar_day(bars, "ts").alias("fitted_on")).agg(F.max_by("close", "ts").alias("last_close"))
+    scored = forecasts(bars, cut_lineage(daily_grids(B.simple_returns(bars)))) \
+        .join(dates, "fitted_on").join(actual, ["ticker", "day", "pos"]).join(last, ["ticker", "fitted_on"], "left")
+
+    def error(prediction: str) -> F.Column:
+        return F.sqrt(F.avg(F.pow(F.col(prediction) - F.col("actual"), 2)))
+
+    return scored.groupBy("ticker").agg(
+        F.count_distinct("day").alias("days"), F.count(F.lit(1)).alias("forecasts"),
+        error("predicted_close").alias("rmse"), error("last_close").alias("baseline_rmse"))

@@ -29,26 +29,38 @@ BAR_TABLE_SCHEMA = T.StructType([
 ])
 
 
+def _by_name(found: DataFrame) -> DataFrame:
+    """The declared columns of vendor rows, under plain or numbered names; a missing one is an error.
+
+    Only ``fetched_at`` may be absent, in files of a single fetch.
+    """
+    columns = []
+    for field in VENDOR_BARS_SCHEMA:
+        name = next((n for n in (field.name, NUMBERED_NAMES.get(field.name)) if n in found.columns), None)
+        if name is None and field.name != "fetched_at":
+            raise ValueError(f"column missing in vendor bars: {field.name}; found: {', '.join(found.columns)}")
+        value = F.lit(None) if name is None else F.col(f"`{name}`")
+        columns.append(value.try_cast(field.dataType).alias(field.name))
+    return found.select(*columns)
+
+
 def read_bars(spark: SparkSession, path: str, fmt: str = "parquet", symbols=None) -> DataFrame:
     """Read landed vendor bars (parquet, CSV with header, or JSON lines) with the declared types.
 
     Returns the long bar table ``ticker, ts, open, high, low, close, volume,
-    fetched_at``; ``symbols`` keeps only those tickers (matched exactly).  CSV
-    and JSON files may name prices as vendors do (``1. open``); CSV columns may
-    come in any order, and a value that does not fit its type is NULL.
+    fetched_at``; ``symbols`` keeps only those tickers (matched exactly).  Files may
+    name prices as vendors do (``1. open``), and parquet and CSV columns may come in
+    any order; one that is missing there fails the call, naming the column.  JSON rows
+    may leave out NULL values.  CSV text that does not fit its type is NULL.
     """
     if fmt == "csv":
-        found = spark.read.option("header", True).csv(path)
-        names = {f.name: next((n for n in (f.name, NUMBERED_NAMES.get(f.name)) if n in found.columns), None)
-                 for f in VENDOR_BARS_SCHEMA}
-        raw = found.select(*[(F.col(f"`{names[f.name]}`") if names[f.name] else F.lit(None).cast("string"))
-                             .try_cast(f.dataType).alias(f.name) for f in VENDOR_BARS_SCHEMA])
+        raw = _by_name(spark.read.option("header", True).csv(path))
     elif fmt == "json":
         numbered = [T.StructField(name, T.DoubleType()) for name in NUMBERED_NAMES.values()]
         raw = spark.read.schema(T.StructType(VENDOR_BARS_SCHEMA.fields + numbered)).json(path) \
             .withColumns({plain: F.coalesce(plain, f"`{name}`") for plain, name in NUMBERED_NAMES.items()})
     elif fmt == "parquet":
-        raw = spark.read.schema(VENDOR_BARS_SCHEMA).parquet(path)
+        raw = _by_name(spark.read.parquet(path))
     else:
         raise ValueError(f"unsupported bar format: {fmt}")
     return select_symbols(normalize_vendor_bars(raw), symbols)
