@@ -1,6 +1,7 @@
 """Repeated lines and passages, and toxicity."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from tickwise.llm.chunk_dedup import repeated_passages
@@ -12,15 +13,43 @@ def test_repeated_lines_go(spark):
     line = prose(40, 11)
     near = line.replace(line.split()[20], "changed")
     texts = [*ODD_TEXTS[:7], f"{line}\nshort\n\n{prose(30, 12)}", f"{prose(30, 13)}\n{near}\nshort\n", f"  {line}  "]
-    docs = documents(spark, texts)
+    docs = documents(spark, texts).withColumnsRenamed({"kept": "_place"}).withColumn("_lines", F.lit(1)) \
+        .withColumn("source url", F.lit(2))
     rows = drop_repeated_lines(docs).collect()
-    assert len(rows) == docs.count() and rows[0].asDict().keys() == {"doc_id", "text", "kept"}
+    assert len(rows) == docs.count() and list(rows[0].asDict()) == docs.columns and all(r["_place"] == "x" for r in rows)
     got = {r["doc_id"]: r["text"] for r in rows}
     assert [got[i + 1] for i in range(8)] == texts[:8]
-    assert got[9] == f"{prose(30, 13)}\nshort\n" and got[10] == ""
+    assert got[9] == f"{prose(30, 13)}\n" and got[10] == ""
     assert drop_repeated_lines(docs.limit(0)).collect() == []
 
 
+def test_lines_equal_all_pairs(spark):
+    # Lines of 1 to 60 characters, some of them changed a little, against comparing every pair.
+    rng = np.random.default_rng(8)
+    lines = ["".join(rng.choice(list("abcde f"), int(n))) for n in rng.integers(1, 60, 150)]
+    lines += [line[:-1] + "x" for line in lines[::3]] + [line[:9] + "y" + line[10:] for line in lines[::4]] + lines[::5]
+    rng.shuffle(lines)
+    texts = ["\n".join(lines[i::20]) for i in range(20)]
+    own = [(doc, n, line.strip()) for doc, text in enumerate(texts, 1) for n, line in enumerate(text.split("\n")) if line.strip()]
+    sets = [{line[i:i + 8] for i in range(len(line) - 7)} or {line} for _, _, line in own]
+    group = list(range(len(own)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 80 * len(a | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    gone = {own[i][:2] for i, g in enumerate(group) if g != i}
+    want = {doc: "\n".join(line for n, line in enumerate(text.split("\n")) if (doc, n) not in gone) for doc, text in enumerate(texts, 1)}
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id int, text string")
+    assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()} == want
+
+
+def test_passages_of_very_short_words(spark):
+    letters = " ".join(np.random.default_rng(6).choice(list("abcdefghijklmnopqrstuvwxyz"), 80))
+    texts = [f"{prose(40, 1)} {letters} {prose(40, 2)}", f"{prose(40, 3)} {letters} {prose(40, 4)}", "last"]
+    assert {r["doc_id"] for r in repeated_passages(documents(spark, texts)).collect()} == {1, 2}
+
+
 def test_near_copies_among_lines_of_one_template(spark):
     # Two lines of the template are 78 % similar, and 84 % if their codes begin alike.
     template = "This item is listed in the public register of the old harbour town, as it was sent in by the member nr. "

@@ -23,10 +23,12 @@ from tickwise.llm.tables import materialize, read_table, with_id
 #: Chunks have over 20 bytes and about 41 on average.  Where a text repeats itself at a shorter
 #: distance, each repeat is a chunk of its own, or several are, of 8 bytes together.
 REACH, LEAST_CHUNK = 20, 8
-#: Shorter stretches than this (about 25 words) are no passages but turns of phrase.
-LEAST_BYTES = 170
+#: Stretches both shorter and of fewer words are no passages but turns of phrase.
+LEAST_BYTES, LEAST_WORDS = 170, 30
 ROWS_AT_ONCE = 100_000
 
+#: Whether each byte is part of a word, and not ASCII white space.
+WORD_BYTE = np.array([not bytes([b]).isspace() for b in range(256)])
 GEAR = np.random.default_rng(2016).integers(0, 2**32, size=256, dtype=np.uint32)
 
 
@@ -60,10 +62,16 @@ def chunk_ends(text: bytes) -> np.ndarray:
     return np.append(cuts, n)
 
 
+def word_starts(text: bytes) -> np.ndarray:
+    """Number of words that begin before each place of a text."""
+    inside = WORD_BYTE[np.frombuffer(text, dtype=np.uint8)]
+    return np.append(0, np.cumsum(inside & ~np.append(False, inside[:-1])))
+
+
 def chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) -> a row for each chunk: id, number, start, end and digest."""
+    """(id, text) -> a row for each chunk: id, number, start, end, words that begin in it, and digest."""
     for batch in batches:
-        ends, digests, owners = [], [], []
+        ends, words, digests, owners = [], [], [], []
 
         def chunks() -> pa.RecordBatch:
             sizes = np.array(list(map(len, ends)), dtype=np.int64)
@@ -72,14 +80,16 @@ def chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                     pa.array(number.astype(np.int32)),
                                     pa.array(np.concatenate([np.append(0, e[:-1]) for e in ends]).astype(np.int32)),
                                     pa.array(np.concatenate(ends).astype(np.int32)),
+                                    pa.array(np.concatenate(words).astype(np.int32)),
                                     pa.array(np.array(digests, dtype=np.uint64).view(np.int64))],
-                                   names=["doc_id", "number", "start", "end", "digest"])
+                                   names=["doc_id", "number", "start", "end", "words", "digest"])
 
         for i, text in enumerate(batch.column(1)):
             text = text.as_py() or b""
             if not len(cuts := chunk_ends(text)):
                 continue
             ends.append(cuts)
+            words.append(np.diff(word_starts(text)[cuts], prepend=0))
             owners.append(i)
             start = 0
             for end in cuts.tolist():
@@ -87,7 +97,7 @@ def chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 start = end
             if len(digests) >= ROWS_AT_ONCE:
                 yield chunks()
-                ends, digests, owners = [], [], []
+                ends, words, digests, owners = [], [], [], []
         if ends:
             yield chunks()
 
@@ -99,7 +109,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``end`` in bytes of the UTF-8 text, ``first_doc_id`` (the smallest id of a
     document with the part's chunks) and ``kept`` (whether it is this one).  Parts
     of one passage follow each other and differ in their first document.  Passages
-    of 50 words or more are found; up to a chunk at either end may be missing.
+    of 50 words or more are found; up to a chunk at either end may be missing, so that
+    words of one or two letters have to be about twice as many.
 
     Documents without such a passage have no row, nor have null or empty texts or
     rows without an id.  Rows that repeat an id count as one document, so a text
@@ -107,20 +118,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text")).dropna()
     chunks = materialize(texts.mapInArrow(
-        chunk_batches, with_id(texts, "number int, start int, end int, digest bigint")), "chunk-dedup")
+        chunk_batches, with_id(texts, "number int, start int, end int, words int, digest bigint")), "chunk-dedup")
     shared = materialize(chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                          .filter("first != last").select("digest", "first"), "chunk-dedup")
-    found = chunks.join(shared.hint("merge"), "digest").select("doc_id", "number", "start", "end", "first").distinct()
+    found = chunks.join(shared.hint("merge"), "digest").select("doc_id", "number", "start", "end", "words", "first").distinct()
     # Neighbouring chunks differ from their place in the document's list by the same number, and so
     # do neighbours with the same first document from their place among the chunks that share it.
     own = Window.partitionBy("doc_id").orderBy("number", "end")
     alike = Window.partitionBy("doc_id", "run", "first").orderBy("number", "end")
     parts = found.withColumn("run", F.col("number") - F.dense_rank().over(own)) \
         .withColumn("part", F.col("number") - F.dense_rank().over(alike)).groupBy("doc_id", "run", "first", "part") \
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
     run = Window.partitionBy("doc_id", "run")
     return parts.withColumn("length", F.max("end").over(run) - F.min("start").over(run)) \
-        .filter(F.col("length") >= LEAST_BYTES) \
+        .withColumn("words", F.sum("words").over(run)) \
+        .filter((F.col("length") >= LEAST_BYTES) | (F.col("words") >= LEAST_WORDS)) \
         .select("doc_id", "start", "end", F.col("first").alias("first_doc_id"), (F.col("doc_id") == F.col("first")).alias("kept"))
 
 

@@ -13,6 +13,7 @@ keeps the first of its lines.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import block_links, connected_components, elected_pairs, unsettled_groups
-from tickwise.llm.tables import materialize, read_table, with_id
+from tickwise.llm.tables import free_name, materialize, read_table, with_id
 from tickwise.llm.words import MULTIPLIER, mix
 
 SHINGLE = 8
 BANDS, BAND_ROWS = 10, 4
 SIMILAR = 80
-#: Shorter lines (brackets, "Yes.", list items) repeat by nature and stay.
-LEAST_CHARACTERS = 20
 LINES_AT_ONCE = 2000
 BLOCK = 2048
 
@@ -67,9 +66,9 @@ def band_hashes(lines: list[str]) -> np.ndarray:
 
 
 def comparable_lines(text: str | None) -> Iterator[tuple[int, str]]:
-    """(number, trimmed line) of the lines that may count as repeated."""
+    """(number, trimmed line) of the lines that aren't blank."""
     for number, line in enumerate((text or "").split("\n")):
-        if len(line := line.strip()) >= LEAST_CHARACTERS:
+        if line := line.strip():
             yield number, line
 
 
@@ -84,8 +83,9 @@ def sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         def signed() -> pa.RecordBatch:
             ids, keys, numbers, lines = zip(*rows)
-            bands = band_hashes(list(lines))
-            lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())
+            long = [len(line) >= SHINGLE for line in lines]  # shorter lines have no bands, only equals
+            bands = band_hashes([line for line in lines if len(line) >= SHINGLE])
+            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(long) * BANDS).astype(np.int32), bands.ravel())
             return pa.record_batch([pa.array(ids, batch.schema.field(0).type), pa.array(keys, pa.int64()),
                                     pa.array(numbers, pa.int32()), pa.array(map(digest, lines), pa.binary()), lists],
                                    names=["doc_id", "text_key", "line", "digest", "bands"])
@@ -116,13 +116,18 @@ def line_set(line: str) -> np.ndarray:
     return np.unique(shingle_hashes(line))
 
 
+@lru_cache(maxsize=10_000)
+def shingles(line: str) -> frozenset[str]:
+    return frozenset(line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1))
+
+
 def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, root, line, other line) -> the pairs whose shingle sets are similar enough."""
     for batch in batches:
         near = []
         for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            a, b = line_set(a), line_set(b)
-            common = len(a) + len(b) - len(np.union1d(a, b))
+            a, b = shingles(a), shingles(b)
+            common = len(a & b)
             near.append(100 * common >= SIMILAR * (len(a) + len(b) - common))
         yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
@@ -173,19 +178,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The documents, all columns, without repeated lines in their text.
 
     A line repeats if 80 % of its 8-character shingles are those of a line that
-    comes earlier by id and line number, over any chain of such lines.  Blank
-    lines and lines of under 20 characters stay.  Rows stay even if all their
-    lines go.  A null text stays null; a row without an id stays as it is.  Rows
-    that repeat both id and text are treated alike.
+    comes earlier by id and line number, over any chain of such lines.  Lines of
+    under 8 characters repeat if they are equal.  Blank lines stay.  Rows stay even
+    if all their lines go.  A null text stays null; a row without an id stays as it
+    is.  Rows that repeat both id and text are treated alike.
     """
-    gone = repeated_lines(docs, id_col, text_col).select(F.struct(
-        F.col("doc_id").alias("id"), F.col("text_key").alias("key")).alias("_place"), F.col("lines").alias("_lines"))
-    kept = F.array_join(F.filter(F.split(F.col(text_col), "\n", -1),
-                                 lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    place = F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("key"))
-    return docs.withColumn("_place", place).join(gone.hint("merge"), "_place", "left") \
-        .withColumn(text_col, F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(kept)) \
-        .select(*docs.columns)
+    gone = repeated_lines(docs, id_col, text_col)
+    place, lines = free_name(docs), free_name(docs) + "lines"
+    gone = gone.select(F.struct(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).alias(place), F.col("lines").alias(lines))
+    kept = F.array_join(F.filter(F.split(F.col(text_col), "\n", -1), lambda _, i: ~F.array_contains(lines, i)), "\n")
+    own = F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("key"))
+    return docs.withColumn(place, own).join(gone.hint("merge"), place, "left") \
+        .withColumn(text_col, F.when(F.col(lines).isNull(), F.col(text_col)).otherwise(kept)).drop(place, lines)
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

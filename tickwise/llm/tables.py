@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tickwise.sources.storage import job_dir
 
@@ -23,6 +24,11 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_id(docs: DataFrame, columns: str) -> str:
-    """A schema that starts with the ``doc_id`` of ``docs``."""
-    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}"
+def with_id(docs: DataFrame, columns: str) -> StructType:
+    """A schema that starts with the ``doc_id`` of ``docs``, whatever its type."""
+    return StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *StructType.fromDDL(columns)])
+
+
+def free_name(df: DataFrame) -> str:
+    """A name that no column of ``df`` has."""
+    return "_" * (1 + max(map(len, df.columns), default=0))

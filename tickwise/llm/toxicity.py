@@ -246,14 +246,16 @@ def score_toxicity(docs: DataFrame, network: ToxicityNetwork, id_col: str = "doc
     Scores run from 0 to 1; texts that are null or have no words score 0.  Null
     and repeated ids stay as they are; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    shared = docs.sparkSession.sparkContext.broadcast(network.weights)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ToxicityNetwork()
+        own.weights = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 rows = batch.slice(start, 512)
-                yield pa.record_batch([rows.column(0), pa.array(shared.value.score(rows.column(1).to_pylist()),
+                yield pa.record_batch([rows.column(0), pa.array(own.score(rows.column(1).to_pylist()),
                                                                 pa.float64())], names=["doc_id", "score"])
 
     return texts.mapInArrow(score, with_id(texts, "score double"))
