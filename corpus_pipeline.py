@@ -13,41 +13,58 @@ from tickwise.llm.byte_pairs import tokenize
 from tickwise.llm.decontaminate import benchmark_overlap
 from tickwise.llm.line_dedup import drop_repeated_lines
 from tickwise.llm.near_dedup import near_duplicates
-from tickwise.llm.tables import materialize, read_table
+from tickwise.llm.tables import free_name, materialize, read_table
 from tickwise.llm.toxicity import fit_toxicity, held_out, score_toxicity
 
 
+#: A text with a character other than ASCII white space.
+HAS_WORDS = r"[^\x20\x09-\x0D]"
+
+
 def whole_rows(docs: DataFrame) -> DataFrame:
     """Documents with the entire row as id: per-document operators then carry it along, without a join."""
-    return docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    return docs.select(F.struct("*").alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that score under one half for toxicity."""
+    """Documents that score under one half for toxicity; null and blank texts score 0 and stay."""
     labels = read_table(spark, data_dir, "labels").filter(~held_out(5, 0))
     return score_toxicity(whole_rows(docs), fit_toxicity(docs, labels)).filter("score < 0.5").select("doc_id.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without lines that an earlier document or line has."""
-    changed = drop_repeated_lines(docs)
+    """Documents without lines that an earlier document or line has.
+
+    Those that lose their last word that way are copies throughout, and go.  Null and
+    blank texts stay.
+    """
+    had = free_name(docs)
+    changed = drop_repeated_lines(docs.withColumn(had, F.coalesce(F.col("text").rlike(HAS_WORDS), F.lit(False))))
+    changed = changed.filter(~F.col(had) | F.col("text").rlike(HAS_WORDS)).drop(had)
     return changed.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in docs.columns else changed
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay."""
-    gone = materialize(near_duplicates(docs).filter("not kept").select("doc_id").distinct(), "pipeline")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Texts without words are in no group and stay.  Rows that share an id are judged by
+    their own texts; only those that also share the text stay or go together.
+    """
+    row, place = free_name(docs), free_name(docs) + "place"
+    placed = docs.select(F.struct("*").alias(row), "text", F.struct(
+        F.col("doc_id").alias("id"), F.xxhash64("text").alias("key")).alias(place))
+    gone = near_duplicates(placed, place).filter("not kept").select(F.col("doc_id").alias(place)).distinct()
+    return placed.join(materialize(gone, "pipeline"), place, "left_anti").select(f"{row}.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which under a twentieth is benchmark text."""
+    """Documents of which under a twentieth is benchmark text; null and blank texts stay."""
     found = benchmark_overlap(whole_rows(docs), read_table(spark, data_dir, "benchmark"))
     return found.filter("not contaminated").select("doc_id.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, and whether decoding them gives its text again."""
+    """Token ids of each document, and whether decoding them gives its text again; a null text has none."""
     tokens = tokenize(whole_rows(docs))
     return tokens.select("doc_id.doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids",
                          (F.coalesce("doc_id.text", F.lit("")).cast("binary") == F.col("decoded")).alias("exact"))
