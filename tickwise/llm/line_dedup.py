@@ -116,7 +116,7 @@ def line_set(line: str) -> np.ndarray:
     return np.unique(shingle_hashes(line))
 
 
-@lru_cache(maxsize=10_000)
+@lru_cache(maxsize=8)  # pairs with the same elected line follow each other, and lines may be long
 def shingles(line: str) -> frozenset[str]:
     return frozenset(line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1))
 
