@@ -143,8 +143,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = materialize(texts.mapInArrow(
         sign_lines, with_id(texts, "text_key bigint, line int, digest binary, bands array<bigint>")), "line-dedup")
     short = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("bigint").alias("class")
-    distinct = lines.select("digest", "bands").dropDuplicates(["digest"])
-    pairs = materialize(elected_pairs(distinct.select(short, F.explode("bands").alias("value"))), "line-dedup")
+    pairs = materialize(elected_pairs(lines.select(short, F.explode("bands").alias("value"))), "line-dedup")
 
     compared = pairs.select("class").union(pairs.select("elected")).distinct()
     places = lines.select("digest", "doc_id", "text_key").groupBy("digest") \
