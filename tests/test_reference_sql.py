@@ -3,8 +3,8 @@
 import pytest
 
 from tests import oracle
-from tickwise.plans import bar_jobs, bar_sql, delivery_jobs, feed_jobs, feed_sql, market_jobs, regression_jobs
-from tickwise.streaming import aggregates, dedupe, index
+from tickwise.plans import bar_jobs, bar_sql, delivery_jobs, feed_jobs, feed_sql, market_jobs, regression_jobs, tape_jobs
+from tickwise.streaming import aggregates, alerts, dedupe, index
 
 CASES = [
     (bar_jobs.load_bar_history, bar_sql.LOAD_BAR_HISTORY_SQL),
@@ -55,6 +55,9 @@ CASES = [
     (feed_jobs.bar_trade_reconciliation, bar_sql.BAR_TRADE_RECONCILIATION_SQL),
     (feed_jobs.watchlist_activity, feed_sql.WATCHLIST_ACTIVITY_SQL),
     (feed_jobs.profile_trade_columns, feed_sql.PROFILE_TRADE_COLUMNS_SQL),
+    (feed_jobs.discover_feed_schema, feed_sql.DISCOVER_FEED_SCHEMA_SQL),
+    (tape_jobs.build_trade_tape, feed_sql.TRADE_TAPE_SQL),
+    (tape_jobs.separate_misprints, feed_sql.SEPARATE_MISPRINTS_SQL),
     (delivery_jobs.duplicate_frame_report, feed_sql.DUPLICATE_FRAME_REPORT_SQL),
     (delivery_jobs.lost_acked_records, feed_sql.LOST_ACKED_RECORDS_SQL),
     (delivery_jobs.topic_round_trip_audit, feed_sql.TOPIC_ROUND_TRIP_AUDIT_SQL),
@@ -63,6 +66,7 @@ CASES = [
     (index.ingest_trades_to_index, feed_sql.INGEST_TRADES_TO_INDEX_SQL),
     (index.ingest_trades_continuously, feed_sql.INGEST_TRADES_CONTINUOUSLY_SQL),
     (dedupe.stream_trade_dedupe, feed_sql.STREAM_TRADE_DEDUPE_SQL),
+    (alerts.stream_price_alerts, feed_sql.STREAM_PRICE_ALERTS_SQL),
     (aggregates.stream_day_movers, feed_sql.STREAM_DAY_MOVERS_SQL),
     (aggregates.stream_minute_bars, feed_sql.STREAM_MINUTE_BARS_SQL),
     (aggregates.stream_latest_trade_per_ticker, feed_sql.STREAM_LATEST_TRADE_PER_TICKER_SQL),

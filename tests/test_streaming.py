@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tickwise.plans import bar_jobs, feed_jobs
 from tickwise.sources.bar_store import latest_bars, upsert_fetch
-from tickwise.streaming import aggregates, dedupe, index
+from tickwise.streaming import aggregates, alerts, dedupe, index
+from tickwise.streaming.index_repair import repair_index
 
 RUN_DATE = dt.date(2026, 3, 19)
 
@@ -232,3 +233,51 @@ def test_an_endless_ingest_takes_in_records_until_stopped(spark):
     docs = index.ingest_trades_continuously(spark, data, root=root, source=source)
     assert sorted(r["offset"] for r in docs.collect()) == list(range(12))
     assert {str(r["day"]) for r in docs.collect()} == {"2026-03-19", "2026-03-20"}
+
+
+def test_alerts_do_not_depend_on_the_split_into_batches(spark):
+    rng = random.Random(8)
+    # Trades around two midnights' hours, some of them over ten minutes late.
+    records = [(i % 2, i // 2, of + rng.choice([0, 5, 400, 700]), of, rng.choice([1000, 1001, 1002, 1004, 996]))
+               for i, of in enumerate(rng.randrange(0, 4000, 20) for _ in range(150))]
+    timely = [r for r in records if r[2] - r[3] <= 600]
+    want = {}
+    for r in timely:
+        before = [e[4] for e in timely if r[3] - 300 <= e[3] < r[3]]
+        if before:
+            rise, fall = want.get(r[3] // 60, (-1, 1))
+            want[r[3] // 60] = max(rise, r[4] / min(before) - 1), min(fall, r[4] / max(before) - 1)
+    want = {m: v for m, v in want.items() if round(v[0], 9) >= 0.003 or round(v[1], 9) <= -0.003}
+    start = dt.datetime(2026, 3, 19, 23, 50)
+    for cuts in ([], [40, 41, 110]):
+        rng.shuffle(records)
+        data, root = tempfile.mkdtemp(prefix="alerts-"), tempfile.mkdtemp()
+        for a, b in zip([0, *cuts], [*cuts, len(records)]):
+            made_up_records(spark, records[a:b] + records[max(a - 5, 0):a]).coalesce(1).write.mode("append").parquet(f"{data}/feed_frames.parquet")
+            found = alerts.stream_price_alerts(spark, data, root=root)
+        got = {int((r["minute"] - start).total_seconds()) // 60: (r["rise"], r["fall"]) for r in found.collect()}
+        assert got == want and len(want) > 10
+        log = spark.read.parquet(f"{root}/alerts")
+        assert log.count() == log.select("minute", "rise", "fall").distinct().count()
+        assert rows(alerts.stream_price_alerts(spark, data, root=root)) == rows(found)
+        assert spark.read.parquet(f"{root}/alerts").count() == log.count()
+
+
+def test_repaired_index_holds_the_right_documents(spark):
+    day = dt.datetime(2026, 3, 19, 12)
+    # Documents made up for the test, as (ticker, price, exchange, size, time).
+    one, two, three = ("A", 1.0, 1, None, day), ("A", None, 1, 2, day), ("a", 1.0, 1, 2, day + dt.timedelta(days=1))
+    gone, dateless = ("B", 1.0, 1, 1, day + dt.timedelta(days=2)), ("C", 1.0, 1, 1, None)
+    schema = "ticker string, price double, exchange_id int, trade_size int, date_time timestamp"
+    root = tempfile.mkdtemp(prefix="index-") + "/index"
+    right = spark.createDataFrame([one, one, two, three, dateless], schema)
+    spark.createDataFrame([one, one, one, three, gone, dateless], schema).withColumn("trade_date", F.to_date("date_time")) \
+        .write.partitionBy("trade_date").parquet(root)
+    untouched = {f for f in os.listdir(f"{root}/trade_date=2026-03-20")}
+    changes = rows(repair_index(right, root))
+    assert changes == rows(spark.createDataFrame([(*one, 3, 2), (*two, 0, 1), (*gone, 1, 0), (*dateless, 1, 0)],
+                                                 schema + ", found bigint, expected bigint"))
+    assert rows(spark.read.parquet(root).drop("trade_date")) == rows(spark.createDataFrame([one, one, two, three], schema))
+    assert {f for f in os.listdir(f"{root}/trade_date=2026-03-20")} == untouched
+    assert repair_index(right, root).count() == 0
+    assert repair_index(right, root + "-new").count() == 3

@@ -23,6 +23,7 @@ from tickwise.operators import frames as FR
 from tickwise.operators import regression as R
 from tickwise.operators import sequences as SQ
 from tickwise.operators import trades as TR
+from tickwise.operators.feed_schema import field_paths
 from tickwise.plans.bar_jobs import day_pairs, merged_bars
 from tickwise.sources.storage import cut_lineage, job_dir
 from tickwise.sources.tables import CHECK_TOPIC, TRADE_TOPIC, read_table
@@ -273,6 +274,11 @@ def quarantine_bad_frames(spark: SparkSession, data_dir: str, output_dir: str |
     return spark.read.parquet(f"{out}/quarantine").select("partition", "offset", "value_text", "reason")
 
 
+def discover_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field path that the live feed sends, with its types, how often and since when."""
+    return field_paths(trade_records(spark, data_dir))
+
+
 def run_date_trades(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Decoded trades whose UTC trade date is the run date."""
     return TR.on_run_date(decode_trades(spark, data_dir), run_date)

@@ -424,3 +424,55 @@ SELECT run_id, stream, bool_or(requested) AS requested, bool_or(confirmed) AS co
        min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
 FROM all_channels WHERE stream IS NOT NULL GROUP BY run_id, stream
 """
+
+# All trades in one order, with the wait since the trade before on the same UTC date.
+TRADE_TAPE_SQL = f"""
+SELECT row_number() OVER (ORDER BY date_time, ticker, exchange_id NULLS FIRST, trade_id NULLS FIRST) - 1 AS seq,
+       ticker, exchange_id, trade_id, date_time, price, trade_size,
+       coalesce(epoch_us(date_time) - epoch_us(lag(date_time) OVER (
+         PARTITION BY CAST(timezone('UTC', date_time) AS DATE)
+         ORDER BY date_time, ticker, exchange_id NULLS FIRST, trade_id NULLS FIRST)), 0) AS wait_us
+FROM ({DEDUPE_TRADES_SQL})
+"""
+
+# Each trade against the median of up to 20 trades around it.
+SEPARATE_MISPRINTS_SQL = f"""
+WITH near AS (
+  SELECT *, list(price) OVER (
+    PARTITION BY ticker, CAST(timezone('UTC', date_time) AS DATE)
+    ORDER BY date_time, exchange_id NULLS FIRST, trade_id NULLS FIRST
+    ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING EXCLUDE CURRENT ROW) AS around
+  FROM ({DEDUPE_TRADES_SQL}) WHERE isfinite(price) AND price > 0),
+middle AS (SELECT *, list_aggregate(around, 'median') AS typical FROM near)
+SELECT ticker, exchange_id, trade_id, date_time, price, typical,
+       coalesce(round(abs(price - typical), 6)
+                > round(10 * list_aggregate(list_transform(around, lambda x: abs(x - typical)), 'median') + 0.02, 6), false) AS misprint
+FROM middle
+"""
+
+# Minutes with a price 0.3 % off the lowest or highest of the five minutes before it.
+STREAM_PRICE_ALERTS_SQL = f"""
+WITH t AS (SELECT *, epoch_us(date_time) AS us FROM ({DECODED_TRADES_SQL})
+           WHERE date_time IS NOT NULL AND isfinite(price) AND price > 0
+             AND epoch_us("timestamp") - epoch_us(date_time) <= 600000000),
+moves AS (SELECT *, price / min(price) OVER w - 1 AS up, price / max(price) OVER w - 1 AS down FROM t
+          WINDOW w AS (PARTITION BY ticker ORDER BY us RANGE BETWEEN 300000000 PRECEDING AND 1 PRECEDING))
+SELECT ticker, timezone('UTC', date_trunc('minute', timezone('UTC', date_time))) AS minute, max(up) AS rise, min(down) AS fall
+FROM moves GROUP BY ALL HAVING round(max(up), 9) >= 0.003 OR round(min(down), 9) <= -0.003
+"""
+
+# Every path inside the frames that are JSON objects.
+DISCOVER_FEED_SCHEMA_SQL = f"""
+WITH RECURSIVE frames AS (SELECT partition, "offset", "timestamp", try(decode(value)) AS v FROM ({TRADE_RECORDS_SQL})),
+inside AS (
+  SELECT partition, "offset", "timestamp", '' AS path, CAST(v AS JSON) AS item, 'OBJECT' AS kind
+  FROM frames WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'
+  UNION ALL
+  SELECT partition, "offset", "timestamp",
+         CASE WHEN kind = 'ARRAY' THEN i.path || '[]' WHEN i.path = '' THEN e.key ELSE i.path || '.' || e.key END, e.value, e.type
+  FROM inside i, json_each(item) e WHERE kind IN ('OBJECT', 'ARRAY'))
+SELECT path, CASE WHEN kind IN ('UBIGINT', 'BIGINT', 'HUGEINT') THEN 'integer' WHEN kind = 'DOUBLE' THEN 'number'
+                  WHEN kind = 'VARCHAR' THEN 'string' ELSE lower(kind) END AS type,
+       count(DISTINCT (partition, "offset")) AS frames, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM inside WHERE path <> '' GROUP BY ALL
+"""

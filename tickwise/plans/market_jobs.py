@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.timecols import calendar_day
 from tickwise.operators.correlation import closest_series
+from tickwise.operators.factors import common_factors
 from tickwise.operators.regression import design_matrix, ridge_fit
 from tickwise.plans.bar_jobs import merged_bars, resample_15min_means
 from tickwise.sources.storage import cut_lineage
@@ -19,12 +20,21 @@ LARGEST_RETURN = 0.2
 FEATURES = ("last_return", "week_return", "market_return")
 
 
-def most_correlated_symbols(spark: SparkSession, data_dir: str, k: int = 10, min_buckets: int = 30) -> DataFrame:
-    """For each symbol, the ``k`` others whose 15-minute returns move most closely with its own."""
+def bucket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15-minute mean returns as series: ``ticker``, ``bucket`` (minutes since 1970), ``value``."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    returns = resample_15min_means(spark, data_dir).select(
+    return resample_15min_means(spark, data_dir).select(
         "ticker", F.timestamp_diff("MINUTE", epoch, F.col("bucket")).alias("bucket"), F.col("ret").alias("value"))
-    return closest_series(cut_lineage(returns), k, min_buckets)
+
+
+def most_correlated_symbols(spark: SparkSession, data_dir: str, k: int = 10, min_buckets: int = 30) -> DataFrame:
+    """For each symbol, the ``k`` others whose 15-minute returns move most closely with its own."""
+    return closest_series(cut_lineage(bucket_returns(spark, data_dir)), k, min_buckets)
+
+
+def market_factors(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` common movements behind all symbols' 15-minute returns, and how strongly each symbol follows them."""
+    return common_factors(bucket_returns(spark, data_dir), k)
 
 
 def day_returns(bars: DataFrame) -> DataFrame:
