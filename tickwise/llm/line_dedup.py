@@ -29,6 +29,8 @@ SHINGLE = 8
 BANDS, BAND_ROWS = 10, 4
 SIMILAR = 80
 LINES_AT_ONCE = 2000
+#: Columns of fixed width, which Spark can group without sorting.
+BAND_COLUMNS = [f"band{i}" for i in range(BANDS)]
 BLOCK = 2048
 
 
@@ -77,18 +79,22 @@ def digest(line: str) -> bytes:
 
 
 def sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text key, text) -> a row for each comparable line, with its digest and bands."""
+    """(id, text key, text) -> a row for each comparable line, with its digest, its digest's ends as numbers, and bands."""
     for batch in batches:
         rows: list[tuple] = []
 
         def signed() -> pa.RecordBatch:
             ids, keys, numbers, lines = zip(*rows)
-            long = [len(line) >= SHINGLE for line in lines]  # shorter lines have no bands, only equals
-            bands = band_hashes([line for line in lines if len(line) >= SHINGLE])
-            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(long) * BANDS).astype(np.int32), bands.ravel())
+            short = np.array([len(line) < SHINGLE for line in lines])  # these have no bands, only equals
+            bands = np.zeros((len(lines), BANDS), dtype=np.int64)
+            bands[~short] = band_hashes([line for line in lines if len(line) >= SHINGLE])
+            digests = [digest(line) for line in lines]
+            halves = np.frombuffer(b"".join(digests), dtype=">u8").astype(np.uint64).reshape(-1, 2)
             return pa.record_batch([pa.array(ids, batch.schema.field(0).type), pa.array(keys, pa.int64()),
-                                    pa.array(numbers, pa.int32()), pa.array(map(digest, lines), pa.binary()), lists],
-                                   names=["doc_id", "text_key", "line", "digest", "bands"])
+                                    pa.array(numbers, pa.int32()), pa.array(digests, pa.binary()),
+                                    pa.array((halves[:, 0] >> np.uint64(16)).view(np.int64)), pa.array(halves[:, 1].view(np.int64)),
+                                    *(pa.array(column, mask=short) for column in bands.T)],
+                                   names=["doc_id", "text_key", "line", "digest", "class", "tail", *BAND_COLUMNS])
 
         for own, key, text in zip(*(batch.column(i) for i in range(3))):
             own, key = own.as_py(), key.as_py()
@@ -141,10 +147,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(text_col)).alias("text_key"),
                         F.col(text_col).cast("string").alias("text")).dropna()
     lines = materialize(texts.mapInArrow(
-        sign_lines, with_id(texts, "text_key bigint, line int, digest binary, bands array<bigint>")), "line-dedup")
+        sign_lines, with_id(texts, "text_key bigint, line int, digest binary, class bigint, tail bigint, "
+                            + ", ".join(f"{band} bigint" for band in BAND_COLUMNS))), "line-dedup")
     short = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("bigint").alias("class")
-    distinct = lines.select("digest", "bands").dropDuplicates(["digest"])
-    pairs = materialize(elected_pairs(distinct.select(short, F.explode("bands").alias("value"))), "line-dedup")
+    distinct = lines.filter(F.col(BAND_COLUMNS[0]).isNotNull()).groupBy("class", "tail").agg(*[F.first(band).alias(band) for band in BAND_COLUMNS])
+    pairs = materialize(elected_pairs(distinct.select("class", F.explode(F.array(*BAND_COLUMNS)).alias("value"))), "line-dedup")
 
     compared = pairs.select("class").union(pairs.select("elected")).distinct()
     places = lines.select("digest", "doc_id", "text_key").groupBy("digest") \
