@@ -1,11 +1,13 @@
 """Repeated lines and passages, and toxicity."""
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from tickwise.llm.chunk_dedup import repeated_passages
-from tickwise.llm.line_dedup import drop_repeated_lines
+from tickwise.llm.line_dedup import alike, drop_repeated_lines
 from tickwise.llm.toxicity import fit_toxicity, score_toxicity, train
 
 
@@ -103,3 +105,16 @@ def test_toxicity_learns_spellings(spark):
     assert len(rows) == docs.count() and all(0 <= r["score"] <= 1 for r in rows)
     none = fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert score_toxicity(docs, none).filter("score >= 0.5").count() == 0
+
+
+def test_alike_equals_jaccard():
+    rng = random.Random(4)
+    verdicts = []
+    for _ in range(3000):
+        line = "".join(rng.choice("ab c") for _ in range(rng.randrange(8, 120))) * rng.choice([1, 1, 3])
+        cut = rng.randrange(len(line))
+        other = (line[:cut] + "".join(rng.choice("ab c") for _ in range(rng.randrange(20))) + line[cut + rng.randrange(9):]).ljust(8, "x")
+        a, b = ({x[i:i + 8] for i in range(len(x) - 7)} for x in (line, other))
+        verdicts.append(100 * len(a & b) >= 80 * len(a | b))
+        assert alike(line, other) == verdicts[-1]
+    assert 300 < sum(verdicts) < 2700

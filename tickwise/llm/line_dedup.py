@@ -127,14 +127,24 @@ def shingles(line: str) -> frozenset[str]:
     return frozenset(line[i:i + SHINGLE] for i in range(len(line) - SHINGLE + 1))
 
 
+def alike(line: str, other: str) -> bool:
+    """Whether the exact similarity of two lines is at the threshold or above."""
+    b = shingles(other)
+    # At the threshold, a line has most of the other's shingles and few that the other lacks.
+    if 100 * (len(line) - SHINGLE + 1) < SIMILAR * len(b):
+        return False
+    some = {line[i:i + SHINGLE] for i in range(0, len(line) - SHINGLE + 1, 3)}
+    if SIMILAR * len(some - b) > (100 - SIMILAR) * len(b):
+        return False
+    a = shingles(line)
+    common = len(a & b)
+    return 100 * common >= SIMILAR * (len(a) + len(b) - common)
+
+
 def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, root, line, other line) -> the pairs whose shingle sets are similar enough."""
     for batch in batches:
-        near = []
-        for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            a, b = shingles(a), shingles(b)
-            common = len(a & b)
-            near.append(100 * common >= SIMILAR * (len(a) + len(b) - common))
+        near = [alike(a, b) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
         yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
 
