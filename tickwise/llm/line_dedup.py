@@ -160,7 +160,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         sign_lines, with_id(texts, "text_key bigint, line int, digest binary, class bigint, tail bigint, "
                             + ", ".join(f"{band} bigint" for band in BAND_COLUMNS))), "line-dedup")
     short = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("bigint").alias("class")
-    distinct = lines.filter(F.col(BAND_COLUMNS[0]).isNotNull()).groupBy("class", "tail").agg(*[F.first(band).alias(band) for band in BAND_COLUMNS])
+    # Stated here, the filter is the same wherever the lines are read, and Spark deals them out once.
+    distinct = lines.filter(F.col("class").isNotNull() & F.col(BAND_COLUMNS[0]).isNotNull()).groupBy("class", "tail") \
+        .agg(*[F.first(band).alias(band) for band in BAND_COLUMNS])
     pairs = materialize(elected_pairs(distinct.select("class", F.explode(F.array(*BAND_COLUMNS)).alias("value"))), "line-dedup")
 
     compared = pairs.select("class").union(pairs.select("elected")).distinct()
