@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from tickwise.llm.chunk_dedup import repeated_passages
-from tickwise.llm.line_dedup import alike, drop_repeated_lines
+from tickwise.llm.line_dedup import alike, alike_pairs, drop_repeated_lines, spans
+from tickwise.llm.tables import SHUFFLE_CLEANUP, materialize
 from tickwise.llm.toxicity import fit_toxicity, score_toxicity, train
 
 
@@ -118,3 +119,23 @@ def test_alike_equals_jaccard():
         verdicts.append(100 * len(a & b) >= 80 * len(a | b))
         assert alike(line, other) == verdicts[-1]
     assert 300 < sum(verdicts) < 2700
+
+
+def test_pairs_at_once_equal_single_pairs():
+    rng = random.Random(5)
+    lines = ["".join(rng.choice("ab ç🙂") for _ in range(rng.randrange(8, 90))) for _ in range(700)]
+    others = [(line[:(cut := rng.randrange(len(line)))] + "x" * rng.randrange(3) + line[cut:]) for line in lines]
+    lines[300] *= 4000
+    parts = spans(lines)
+    assert [i for part in parts for i in range(700)[part]] == list(range(700)) and all(len(lines[part]) <= 256 for part in parts)
+    got = [near for part in parts for near in alike_pairs(lines[part], others[part]).tolist()]
+    assert got == [alike(a, b) for a, b in zip(lines, others)] and 100 < sum(got) < 600
+
+
+def test_shuffled_rows_go_once_a_table_is_written(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {name for f in disk.getAllFiles().mkString("\n").split("\n") if (name := f.split("/")[-1]).startswith("shuffle_")}
+    before, setting = shuffles(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    counts = materialize(spark.range(5000).selectExpr("id % 700 AS k").groupBy("k").count(), "test-shuffles")
+    assert shuffles() <= before and spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+    assert counts.count() == 700

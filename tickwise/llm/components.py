@@ -122,8 +122,10 @@ def similar_pairs(sets: list[np.ndarray], sides: list[int], percent: int, labels
     if apart == 1:
         return []
     owner = np.repeat(np.arange(len(sets)), sizes)
-    _, code = np.unique(np.concatenate(sets), return_inverse=True)
-    postings = owner[np.argsort(code, kind="stable")]
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, postings, code = values[order], owner[order], np.empty_like(order)
+    code[order] = np.cumsum(np.append(False, values[1:] != values[:-1])[:len(values)])
     lengths = np.bincount(code)
     starts = np.cumsum(lengths) - lengths
     ends, everywhere = np.cumsum(sizes), int((lengths == len(sets)).sum())

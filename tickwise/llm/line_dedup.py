@@ -29,6 +29,8 @@ SHINGLE = 8
 BANDS, BAND_ROWS = 10, 4
 SIMILAR = 80
 LINES_AT_ONCE = 2000
+#: Hashes of so many lines, or characters, fit the processor's cache.
+LINES_HASHED, CHARS_HASHED = 256, 100_000
 #: Columns of fixed width, which Spark can group without sorting.
 BAND_COLUMNS = [f"band{i}" for i in range(BANDS)]
 BLOCK = 2048
@@ -44,6 +46,14 @@ def shingle_hashes(text: str) -> np.ndarray:
     return mix(h)
 
 
+def spans(lines: list[str]) -> list[slice]:
+    """Runs of lines to hash at once; a longer line than fits is in one with few others."""
+    sizes = np.fromiter(map(len, lines), dtype=np.int64, count=len(lines))
+    run = np.cumsum(sizes) // CHARS_HASHED + np.arange(len(lines)) // LINES_HASHED
+    ends = [*(np.flatnonzero(np.diff(run)) + 1).tolist(), len(lines)]
+    return [slice(a, b) for a, b in zip([0, *ends], ends) if a < b]
+
+
 def band_hashes(lines: list[str]) -> np.ndarray:
     """A row of ``BANDS`` values for each line of ``SHINGLE`` characters or more."""
     bins = BANDS * BAND_ROWS
@@ -54,7 +64,8 @@ def band_hashes(lines: list[str]) -> np.ndarray:
     h = shingle_hashes("".join(lines))[places]
     none = np.uint32(0xFFFFFFFF)
     least = np.full(len(lines) * bins, none, dtype=np.uint32)
-    np.minimum.at(least, owner * bins + ((h >> np.uint64(40)) % np.uint64(bins)).astype(np.int64), h.astype(np.uint32))
+    high = (h >> np.uint64(40)).astype(np.uint32)
+    np.minimum.at(least, owner * bins + (high - high // np.uint32(bins) * np.uint32(bins)), h.astype(np.uint32))
     least = least.reshape(-1, bins)
     # A bin without shingles borrows from the next that has some.
     filled, steps = least.copy(), 0
@@ -87,7 +98,9 @@ def sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, keys, numbers, lines = zip(*rows)
             short = np.array([len(line) < SHINGLE for line in lines])  # these have no bands, only equals
             bands = np.zeros((len(lines), BANDS), dtype=np.int64)
-            bands[~short] = band_hashes([line for line in lines if len(line) >= SHINGLE])
+            long = [line for line in lines if len(line) >= SHINGLE]
+            if long:
+                bands[~short] = np.concatenate([band_hashes(long[span]) for span in spans(long)])
             digests = [digest(line) for line in lines]
             halves = np.frombuffer(b"".join(digests), dtype=">u8").astype(np.uint64).reshape(-1, 2)
             return pa.record_batch([pa.array(ids, batch.schema.field(0).type), pa.array(keys, pa.int64()),
@@ -118,8 +131,21 @@ def pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(digests, pa.binary()), pa.array(lines, pa.string())], names=["digest", "body"])
 
 
+def distinct_sorted(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(values[1:] != values[:-1], True)] if len(values) else values
+
+
 def line_set(line: str) -> np.ndarray:
-    return np.unique(shingle_hashes(line))
+    return distinct_sorted(shingle_hashes(line))
+
+
+def numbered_shingles(lines: list[str]) -> np.ndarray:
+    """Distinct (line, shingle) of up to 256 lines: the line's number in 8 bits, then 56 bits of the hash."""
+    sizes = np.fromiter(map(len, lines), dtype=np.int64, count=len(lines)) - SHINGLE + 1
+    owner = np.repeat(np.arange(len(lines)), sizes)
+    h = shingle_hashes("".join(lines))[np.arange(len(owner)) + owner * (SHINGLE - 1)]
+    return distinct_sorted(owner.astype(np.uint64) << np.uint64(56) | h >> np.uint64(8))
 
 
 @lru_cache(maxsize=8)  # pairs with the same elected line follow each other, and lines may be long
@@ -141,11 +167,27 @@ def alike(line: str, other: str) -> bool:
     return 100 * common >= SIMILAR * (len(a) + len(b) - common)
 
 
+def alike_pairs(lines: list[str], others: list[str]) -> np.ndarray:
+    """``alike`` for each of up to 256 pairs, by hashes; where chance could decide, by the text."""
+    a, b = numbered_shingles(lines), numbered_shingles(others)
+    both = np.sort(np.concatenate([a, b]))
+    count = lambda found: np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=len(lines))
+    common = count(both[1:][both[1:] == both[:-1]])
+    above = 100 * common - SIMILAR * (count(both) - common)
+    near = above >= 0
+    # Two shingles with one hash move this by 100 + SIMILAR at most.
+    for i in np.flatnonzero(np.abs(above) <= 100 + SIMILAR).tolist():
+        near[i] = alike(lines[i], others[i])
+    return near
+
+
 def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, root, line, other line) -> the pairs whose shingle sets are similar enough."""
     for batch in batches:
-        near = [alike(a, b) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-        yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+        lines, others = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+        for span in spans([max(pair, key=len) for pair in zip(lines, others)]):
+            near = alike_pairs(lines[span], others[span])
+            yield batch.select([0, 1]).slice(span.start, len(near)).filter(pa.array(near))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
